@@ -4,24 +4,41 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-ORDERS_DDL = (
-    "order_id BIGINT, user_id BIGINT, eval_set STRING, order_number BIGINT, "
-    "order_dow BIGINT, order_hour_of_day BIGINT, days_since_prior_order DOUBLE"
+
+
+
+def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, data_type) for name, data_type in fields])
+
+
+_LONG, _DOUBLE, _STRING = T.LongType(), T.DoubleType(), T.StringType()
+ORDERS_SCHEMA = _struct(
+    ("order_id", _LONG),
+    ("user_id", _LONG),
+    ("eval_set", _STRING),
+    ("order_number", _LONG),
+    ("order_dow", _LONG),
+    ("order_hour_of_day", _LONG),
+    ("days_since_prior_order", _DOUBLE),
+)
+ORDER_LINES_SCHEMA = _struct(
+    ("order_id", _LONG), ("product_id", _LONG), ("add_to_cart_order", _LONG), ("reordered", _LONG)
+)
+PRODUCTS_SCHEMA = _struct(
+    ("product_id", _LONG), ("product_name", _STRING), ("aisle_id", _LONG), ("department_id", _LONG)
 )
-ORDER_LINES_DDL = "order_id BIGINT, product_id BIGINT, add_to_cart_order BIGINT, reordered BIGINT"
-PRODUCTS_DDL = "product_id BIGINT, product_name STRING, aisle_id BIGINT, department_id BIGINT"
-AISLES_DDL = "aisle_id BIGINT, aisle STRING"
-DEPARTMENTS_DDL = "department_id BIGINT, department STRING"
+AISLES_SCHEMA = _struct(("aisle_id", _LONG), ("aisle", _STRING))
+DEPARTMENTS_SCHEMA = _struct(("department_id", _LONG), ("department", _STRING))
 
 # Delivered CSV files name their table by base name; these are the declared
 # column layouts, read by position.
-CSV_TABLE_SCHEMAS: dict[str, str] = {
-    "orders": ORDERS_DDL,
-    "order_products__prior": ORDER_LINES_DDL,
-    "order_products__train": ORDER_LINES_DDL,
-    "products": PRODUCTS_DDL,
-    "aisles": AISLES_DDL,
-    "departments": DEPARTMENTS_DDL,
+CSV_TABLE_SCHEMAS: dict[str, T.StructType] = {
+    "orders": ORDERS_SCHEMA,
+    "order_products__prior": ORDER_LINES_SCHEMA,
+    "order_products__train": ORDER_LINES_SCHEMA,
+    "products": PRODUCTS_SCHEMA,
+    "aisles": AISLES_SCHEMA,
+    "departments": DEPARTMENTS_SCHEMA,
 }
 
 # The 24 model features in vector order: user-product, user, product, then

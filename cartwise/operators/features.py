@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.columns import ratio
 from cartwise.schemas import FEATURE_TABLE_SCHEMA
+from cartwise.session import materialize
 from cartwise.sources.tables import OrderTables, prior_orders, target_orders
 
 
@@ -286,9 +287,17 @@ def reorder_rate(train_lines: DataFrame) -> DataFrame:
 
 @dataclass
 class FeatureBuild:
-    """All feature frames of one set of input tables, each built once and shared lazily."""
+    """All feature frames of one set of input tables, each built once and shared lazily.
+
+    The user-product grain feeds three branches (user-product, user and
+    product features).  Column pruning shapes each branch differently, so
+    Spark would otherwise scan, join and shuffle the line table once per
+    branch; with ``materialize_grain`` the grain is written once and read
+    back by all three.
+    """
 
     tables: OrderTables
+    materialize_grain: bool = True
 
     @cached_property
     def user_stats(self) -> DataFrame:
@@ -300,7 +309,8 @@ class FeatureBuild:
 
     @cached_property
     def grain(self) -> DataFrame:
-        return line_grain(self.tables.orders, self.tables.prior_lines)
+        grain = line_grain(self.tables.orders, self.tables.prior_lines)
+        return materialize(grain, "user-product-grain") if self.materialize_grain else grain
 
     @cached_property
     def pair_stats(self) -> DataFrame:

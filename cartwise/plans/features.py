@@ -104,9 +104,15 @@ def stored_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshot(spark, feature_table_dir(spark, data_dir))
 
 
-def feature_rows(spark: SparkSession, data_dir: str, eval_set: str | None = None) -> DataFrame:
-    """The stored feature table (built now), optionally one eval set only."""
-    table = store_feature_table(spark, data_dir)
+def feature_rows(spark: SparkSession, data_dir: str, eval_set: str | None = None, stored: bool = False) -> DataFrame:
+    """The feature table, optionally one eval set only.
+
+    With ``stored`` the table is written as a new snapshot first and read
+    back, which cuts the lineage before iterative work such as model fitting;
+    otherwise it stays one lazy plan that Catalyst optimises with the
+    caller's own filters and projections.
+    """
+    table = store_feature_table(spark, data_dir) if stored else build(spark, data_dir).table
     return table.where(F.col("eval_set") == eval_set) if eval_set else table
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwise.operators import baskets, evaluation, model, prep
 from cartwise.operators import features as feat
-from cartwise.plans.features import FEATURE_CTES, build, feature_rows
+from cartwise.plans.features import FEATURE_CTES, build, feature_rows, stored_feature_table
 from cartwise.plans.scoring import BASKET_SCHEMA, basket_export_dir
 from cartwise.schemas import FEATURE_TABLE_COLUMNS, FEATURES
 from cartwise.sources.csv_export import read_csv, write_csv
@@ -42,12 +42,12 @@ def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.where(F.col("side") == "fit").select("user_id", prep.fold_of().alias("fold"))
 
 
-def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_rows(spark, data_dir, "train")
+def train_rows(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
+    return feature_rows(spark, data_dir, "train", stored=stored)
 
 
-def fit_and_validation_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return prep.split_by_user(train_rows(spark, data_dir))
+def fit_and_validation_rows(spark: SparkSession, data_dir: str, stored: bool = False) -> tuple[DataFrame, DataFrame]:
+    return prep.split_by_user(train_rows(spark, data_dir, stored=stored))
 
 
 def feature_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,14 +126,14 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reorder_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the default tree model on fit users; probabilities for validation candidates."""
-    fit, validation = fit_and_validation_rows(spark, data_dir)
+    fit, validation = fit_and_validation_rows(spark, data_dir, stored=True)
     fitted = model.train_model(fit)
     return model.score(fitted, model.with_label(validation)).select("order_id", "product_id", "label", "probability")
 
 
 def grid_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean three-fold AUC of each of the eight tree settings on fit users."""
-    fit, _ = fit_and_validation_rows(spark, data_dir)
+    fit, _ = fit_and_validation_rows(spark, data_dir, stored=True)
     return model.cross_validate(fit)
 
 
@@ -151,17 +151,17 @@ def _chosen(metrics: DataFrame):
 
 def refit_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the best setting on all train rows and score every test candidate."""
-    train = train_rows(spark, data_dir)
+    train = train_rows(spark, data_dir, stored=True)
     fit, _ = prep.split_by_user(train)
     best = model.setting_of(_chosen(model.cross_validate(fit)))
     fitted = model.train_model(train, best)
-    test = feature_rows(spark, data_dir, "test")
+    test = stored_feature_table(spark, data_dir).where(F.col("eval_set") == "test")
     return model.score(fitted, test).select("order_id", "product_id", "user_id", "probability")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gain share of each feature in the model refitted on all train rows with the best setting."""
-    train = train_rows(spark, data_dir)
+    train = train_rows(spark, data_dir, stored=True)
     fit, _ = prep.split_by_user(train)
     best = model.setting_of(_chosen(model.cross_validate(fit)))
     return model.feature_importances(spark, model.train_model(train, best))
@@ -191,7 +191,7 @@ def tune_threshold(spark: SparkSession, train: DataFrame, rate: DataFrame):
 
 def holdout_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Threshold with the best pooled F1 on validation users, with its precision, recall and the CV AUC."""
-    train = train_rows(spark, data_dir)
+    train = train_rows(spark, data_dir, stored=True)
     rate = feat.reorder_rate(build(spark, data_dir).tables.train_lines)
     _, chosen, best = tune_threshold(spark, train, rate)
     return spark.createDataFrame(
@@ -215,7 +215,7 @@ def holdout_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reorder_basket_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: features, search, threshold, refit, baskets for every test order, written as CSV."""
-    table = feature_rows(spark, data_dir)
+    table = feature_rows(spark, data_dir, stored=True)
     train = table.where(F.col("eval_set") == "train")
     test = table.where(F.col("eval_set") == "test")
     rate = feat.reorder_rate(build(spark, data_dir).tables.train_lines)

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 TABLE_ROOT_CONF = "spark.cartwise.tableRoot"
 
@@ -50,3 +51,17 @@ def dataset_root(spark: SparkSession, data_dir: str) -> str:
     tag = hashlib.md5(clean.encode("utf-8")).hexdigest()[:10]
     name = posixpath.basename(clean) or "data"
     return posixpath.join(table_root(spark), f"{name}-{tag}")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and return it read back.
+
+    Used where several branches of one job reuse an expensive intermediate:
+    the work runs once, the lineage is cut (a lost executor re-reads files
+    instead of recomputing the joins), and each reader still gets column
+    pruning and filter pushdown from the Parquet scan.
+    """
+    spark = df.sparkSession
+    path = posixpath.join(checkpoint_dir(spark).rstrip("/"), "cartwise-materialized", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

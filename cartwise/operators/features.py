@@ -293,14 +293,19 @@ class FeatureBuild:
     product features).  Column pruning shapes each branch differently, so
     Spark would otherwise scan, join and shuffle the line table once per
     branch; with ``materialize_grain`` the grain is written once and read
-    back by all three.
+    back by all three.  ``known_grain`` and ``known_user_stats`` supply
+    grains kept from an earlier run (see the incremental refresh).
     """
 
     tables: OrderTables
     materialize_grain: bool = True
+    known_grain: DataFrame | None = None
+    known_user_stats: DataFrame | None = None
 
     @cached_property
     def user_stats(self) -> DataFrame:
+        if self.known_user_stats is not None:
+            return self.known_user_stats
         return user_order_stats(self.tables.orders)
 
     @cached_property
@@ -309,6 +314,8 @@ class FeatureBuild:
 
     @cached_property
     def grain(self) -> DataFrame:
+        if self.known_grain is not None:
+            return self.known_grain
         grain = line_grain(self.tables.orders, self.tables.prior_lines)
         return materialize(grain, "user-product-grain") if self.materialize_grain else grain
 

@@ -97,6 +97,18 @@ def reorder_pipeline(setting: TreeSetting = TreeSetting(), cols: list[str] = FEA
     return Pipeline(stages=[LowerMedianImputer(inputCols=cols), assembler(cols), tree_classifier(setting)])
 
 
+def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
+    """Give small training sets at least ``per_core`` partitions per core.
+
+    Tree fitting runs one task per partition for each of its many passes;
+    a small stored table read back as a handful of files would leave most
+    cores idle.  Large inputs already have enough partitions and are left
+    as they are, so no shuffle is added at scale.
+    """
+    wanted = df.sparkSession.sparkContext.defaultParallelism * per_core
+    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
+
+
 def with_label(df: DataFrame) -> DataFrame:
     """Integer ``label`` copied from ``reordered``."""
     return df.withColumn("label", F.col("reordered").cast("int"))
@@ -104,7 +116,11 @@ def with_label(df: DataFrame) -> DataFrame:
 
 def train_model(df: DataFrame, setting: TreeSetting = TreeSetting()) -> PipelineModel:
     """Fit fill, assembly and trees on labelled rows."""
-    return reorder_pipeline(setting).fit(with_label(df))
+    rows = spread(with_label(df)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return reorder_pipeline(setting).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def positive_probability(df: DataFrame, column: str = "probability") -> DataFrame:
@@ -133,7 +149,7 @@ def cross_validate(
     fit_rows: DataFrame,
     grid: list[TreeSetting] = GRID,
     folds: int = NUM_FOLDS,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Mean area under ROC over user-grouped folds for each setting of ``grid``.
 
@@ -143,22 +159,30 @@ def cross_validate(
     rows = with_label(fit_rows).withColumn("fold", fold_of("user_id", folds=folds))
     scores: dict[int, list[float]] = {i: [] for i in range(len(grid))}
     vectors = assembler()
+    # Each row belongs to the fitting part of every fold but its own: learn
+    # all folds' fill values in one pass over rows exploded into those parts.
+    parts = rows.withColumn(
+        "fitting_part", F.explode(F.filter(F.array(*[F.lit(k) for k in range(folds)]), lambda k: k != F.col("fold")))
+    )
+    fold_fills: dict[int, dict[str, float]] = {k: {} for k in range(folds)}
+    for r in lower_medians(parts, group="fitting_part").collect():
+        fold_fills[r["fitting_part"]][r["feature"]] = float(r["fill"])
     for k in range(folds):
         fit_part = rows.where(F.col("fold") != k)
         held_out = rows.where(F.col("fold") == k)
-        fills = fill_values(lower_medians(fit_part))
-        train = vectors.transform(fill_nulls(fit_part, fills)).select("label", "features")
+        fills = fold_fills[k]
+        train = spread(vectors.transform(fill_nulls(fit_part, fills)).select("label", "features"))
         test = vectors.transform(fill_nulls(held_out, fills)).select("label", "features")
         train.persist(StorageLevel.MEMORY_AND_DISK)
         test.persist(StorageLevel.MEMORY_AND_DISK)
         try:
 
             def evaluate(index: int) -> tuple[int, float | None]:
-                model = tree_classifier(grid[index]).fit(train)
-                scored = positive_probability(model.transform(test))
-                auc = area_under_roc(scored, "probability", "label").first()["auc"]
-                return index, auc
+                fitted = tree_classifier(grid[index]).fit(train)
+                scored = positive_probability(fitted.transform(test))
+                return index, area_under_roc(scored, "probability", "label").first()["auc"]
 
+            # Each thread fits one setting and scores it, so scoring overlaps other fits.
             with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
                 for index, auc in pool.map(evaluate, range(len(grid))):
                     scores[index].append(auc)

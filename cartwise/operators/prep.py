@@ -58,29 +58,36 @@ def feature_values(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(F.inline(packed)).where(F.col("value").isNotNull())
 
 
-def lower_medians(df: DataFrame, cols: list[str] = FEATURES, buckets: int = 64) -> DataFrame:
+def lower_medians(df: DataFrame, cols: list[str] = FEATURES, buckets: int = 64, group: str | None = None) -> DataFrame:
     """``(feature, fill)``: the lower median of each column's non-NULL values, 0 when there are none.
 
     The lower median is the smallest value v with at least half of the
     values at or below v (so 1, 2, 3, 10 give 2).  Values are reduced to
     distinct ``(feature, value)`` counts, then exact running counts find the
-    first value whose cumulative count reaches half.
+    first value whose cumulative count reaches half.  With ``group`` the
+    medians are computed per value of that column in the same pass, and the
+    result carries it as a leading column.
     """
-    counts = feature_values(df, cols).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    ranked = running_totals(counts, ["feature"], "value", ["n"], buckets=buckets)
-    totals = counts.groupBy("feature").agg(F.sum("n").alias("m"))
+    keys = [group] if group else []
+    packed = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols])
+    values = df.select(*keys, F.inline(packed)).where(F.col("value").isNotNull())
+    counts = values.groupBy(*keys, "feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_totals(counts, keys + ["feature"], "value", ["n"], buckets=buckets)
+    totals = counts.groupBy(*keys, "feature").agg(F.sum("n").alias("m"))
     medians = (
-        ranked.join(totals, "feature")
+        ranked.join(totals, keys + ["feature"])
         .where(F.col("cum_n") * 2 >= F.col("m"))
-        .groupBy("feature")
+        .groupBy(*keys, "feature")
         .agg(F.min("value").alias("fill"))
     )
     spark = df.sparkSession
     names = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "feature STRING, position INT")
+    if group:
+        names = df.select(group).distinct().crossJoin(F.broadcast(names))
     return (
-        names.join(medians, "feature", "left")
-        .select("feature", F.coalesce(F.col("fill"), F.lit(0.0)).alias("fill"), "position")
-        .orderBy("position")
+        names.join(medians, keys + ["feature"], "left")
+        .select(*keys, "feature", F.coalesce(F.col("fill"), F.lit(0.0)).alias("fill"), "position")
+        .orderBy(*keys, "position")
         .drop("position")
     )
 

@@ -52,3 +52,34 @@ def running_totals(
             *[(F.col(f"_off_{v}") + F.sum(v).over(inside)).alias(f"cum_{v}") for v in value_cols],
         )
     )
+
+
+def blocked_running_sum(
+    df: DataFrame,
+    key_cols: list[str],
+    order_cols: list[str],
+    value_col: str,
+    out_col: str,
+    block_size: int = 1024,
+) -> DataFrame:
+    """Add ``out_col``: the running sum of ``value_col`` per key in ``order_cols`` order (rows frame).
+
+    The first order column must be a whole number.  Rows are cut into blocks
+    of ``block_size`` consecutive values of it; a window adds up each block,
+    and the sums of earlier blocks come from per-block totals.  A key with
+    very many rows is thus spread over many tasks, while an ordinary key is
+    one block.
+    """
+    block = F.floor(F.col(order_cols[0]) / block_size).cast("long")
+    blocked = df.withColumn("_block", block)
+    keys = key_cols + ["_block"]
+    inside = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = blocked.groupBy(*keys).agg(F.sum(value_col).alias("_block_total"))
+    before = Window.partitionBy(*key_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, F.coalesce(F.sum("_block_total").over(before), F.lit(0)).alias("_offset"))
+    return (
+        blocked.withColumn("_inside", F.sum(value_col).over(inside))
+        .join(offsets, keys)
+        .withColumn(out_col, F.col("_offset") + F.col("_inside"))
+        .drop("_block", "_inside", "_offset")
+    )

@@ -15,10 +15,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import ratio
+from cartwise.functions.running import blocked_running_sum
 from cartwise.schemas import FEATURE_TABLE_SCHEMA
 from cartwise.session import materialize
 from cartwise.sources.tables import OrderTables, prior_orders, target_orders
@@ -39,17 +40,17 @@ def user_order_stats(orders: DataFrame) -> DataFrame:
 def orders_on_timeline(orders: DataFrame) -> DataFrame:
     """All orders; history orders get ``days_since_first_order``, the running sum of their gaps.
 
-    Unknown gaps count as 0.  Target orders take part in the window only as
-    zeros, so one pass over a user's orders serves every eval set.
+    Unknown gaps count as 0.  Target orders take part in the running sum
+    only as zeros, so one pass over a user's orders serves every eval set.
+    The sum runs over blocks of order numbers, so even a user with an
+    enormous history is spread over several tasks.
     """
     is_prior = F.col("eval_set") == "prior"
-    running = (
-        Window.partitionBy("user_id")
-        .orderBy("order_number", "order_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     gap = F.when(is_prior, F.coalesce(F.col("days_since_prior_order"), F.lit(0.0))).otherwise(F.lit(0.0))
-    return orders.withColumn("days_since_first_order", F.when(is_prior, F.sum(gap).over(running)))
+    summed = blocked_running_sum(
+        orders.withColumn("_gap", gap), ["user_id"], ["order_number", "order_id"], "_gap", "_day"
+    )
+    return summed.withColumn("days_since_first_order", F.when(is_prior, F.col("_day"))).drop("_gap", "_day")
 
 
 def order_timeline(orders: DataFrame) -> DataFrame:

@@ -48,3 +48,19 @@ def test_planted_signal_is_learnt(spark):
     assert auc > 0.9
     metrics = model.cross_validate(fit, grid=model.GRID[:2]).collect()
     assert len(metrics) == 2 and all(0.8 < r["avg_auc"] <= 1 for r in metrics)
+
+
+def test_blocked_running_sum_matches_a_plain_window(spark):
+    # Made-up rows: one key with many rows spanning several blocks, one small key, repeated order values.
+    from pyspark.sql import Window
+
+    from cartwise.functions.running import blocked_running_sum
+
+    rows = [(1, n, n % 7, float(n % 5)) for n in range(1, 3000)] + [(2, 1, 0, 4.0), (2, 1, 1, 2.0), (2, 3, 0, 1.5)]
+    df = spark.createDataFrame(rows, "k INT, n INT, tie INT, v DOUBLE")
+    got = blocked_running_sum(df, ["k"], ["n", "tie"], "v", "s", block_size=100)
+    w = Window.partitionBy("k").orderBy("n", "tie").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = df.withColumn("s", F.sum("v").over(w))
+    assert sorted(map(tuple, got.select("k", "n", "tie", "s").collect())) == sorted(
+        map(tuple, want.select("k", "n", "tie", "s").collect())
+    )

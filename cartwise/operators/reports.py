@@ -74,6 +74,30 @@ def orders_by_weekday_hour(orders: DataFrame) -> DataFrame:
     )
 
 
+def reorder_rate_by_gap(hist_with_gap: DataFrame) -> DataFrame:
+    """Per days-since-prior-order value of the history order (NULL its own group): orders, lines, reorder ratio."""
+    return hist_with_gap.groupBy("days_since_prior_order").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("lines"),
+        reorder_ratio().alias("reorder_ratio"),
+    )
+
+
+def department_basket_share(hist: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
+    """Per department: history baskets holding at least one of its products, and their share of all baskets."""
+    baskets_total = hist.agg(F.count_distinct("order_id").alias("_all"))
+    per_department = (
+        hist.join(products.select("product_id", "department_id"), "product_id")
+        .groupBy("department_id")
+        .agg(F.count_distinct("order_id").alias("baskets"))
+    )
+    return (
+        per_department.crossJoin(F.broadcast(baskets_total))
+        .join(departments.select("department_id", "department"), "department_id", "left")
+        .select("department_id", "department", "baskets", ratio("baskets", "_all").alias("basket_share"))
+    )
+
+
 def basket_size_by_user(hist: DataFrame) -> DataFrame:
     """Per user: number of history baskets and their smallest, largest and mean distinct-product size."""
     sizes = hist.groupBy("user_id", "order_id").agg(F.count_distinct("product_id").alias("size"))

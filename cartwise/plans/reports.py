@@ -72,6 +72,20 @@ def orders_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.orders_by_weekday_hour(_orders(spark, data_dir))
 
 
+def reorder_rate_by_days_since_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the reorder share of a history order's lines varies with the days since the user's previous order."""
+    orders = _orders(spark, data_dir)
+    placed = orders.where(F.col("eval_set") == "prior").select("order_id", "days_since_prior_order")
+    return reports.reorder_rate_by_gap(_lines(spark, data_dir, "order_products_prior").join(placed, "order_id"))
+
+
+def department_basket_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of history baskets that hold at least one product of each department."""
+    return reports.department_basket_share(
+        _history(spark, data_dir), _products(spark, data_dir), read_table(spark, data_dir, "departments")
+    )
+
+
 def basket_size_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: count and size range of history baskets."""
     return reports.basket_size_by_user(_history(spark, data_dir))
@@ -240,6 +254,18 @@ ORDERS_BY_WEEKDAY_HOUR_SQL = (
     "SELECT order_dow, order_hour_of_day, count(*) AS orders, count(DISTINCT user_id) AS users "
     "FROM user_orders GROUP BY order_dow, order_hour_of_day"
 )
+REORDER_RATE_BY_DAYS_SINCE_PRIOR_SQL = _over_history(
+    f"""SELECT o.days_since_prior_order, count(DISTINCT h.order_id) AS orders, count(*) AS lines,
+  sum(h.reordered) / nullif(count(h.reordered), 0) AS reorder_ratio
+FROM history h JOIN user_orders o USING (order_id) GROUP BY o.days_since_prior_order"""
+)
+DEPARTMENT_BASKET_SHARE_SQL = _over_history(
+    """SELECT s.department_id, d.department, s.baskets, s.baskets / (SELECT count(DISTINCT order_id) FROM history) AS basket_share
+FROM (
+  SELECT p.department_id, count(DISTINCT h.order_id) AS baskets
+  FROM history h JOIN products p USING (product_id) GROUP BY p.department_id
+) s LEFT JOIN departments d ON d.department_id = s.department_id"""
+)
 BASKET_SIZE_BY_USER_SQL = _over_history(
     """SELECT user_id, count(*) AS baskets, min(size) AS min_size, max(size) AS max_size, avg(size) AS mean_size
 FROM (SELECT user_id, order_id, count(DISTINCT product_id) AS size FROM history GROUP BY user_id, order_id)

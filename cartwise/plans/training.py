@@ -7,6 +7,8 @@ input of every model job, so model fitting starts from a short, cut lineage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,28 +174,40 @@ def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.probability_calibration(reorder_model_fit(spark, data_dir))
 
 
-def tune_threshold(spark: SparkSession, train: DataFrame, rate: DataFrame):
+def best_threshold_for(fitted, validation: DataFrame, rate: DataFrame):
+    """Score validation rows with ``fitted`` and return the F1-best threshold row (raises when none)."""
+    scored = model.score(fitted, model.with_label(validation))
+    histogram = evaluation.score_histogram(scored, "probability", "label")
+    best = evaluation.best_threshold(evaluation.threshold_curve(histogram, rate)).first()
+    if best is None:
+        raise ValueError("no threshold has a defined F1 on the validation users")
+    return best
+
+
+def tune_threshold(spark: SparkSession, train: DataFrame, rate: DataFrame, refit_all: bool = False):
     """Search on fit users, score validation users, choose the F1-best threshold.
 
-    Returns ``(metrics, best grid row, best threshold row)``.
+    Returns ``(metrics, best grid row, best threshold row, final model)``;
+    with ``refit_all`` the final model on all train rows is fitted alongside
+    the fit-user model (both need only the chosen setting), else it is None.
     """
     fit, validation = prep.split_by_user(train)
     metrics = model.cross_validate(fit)
     chosen = _chosen(metrics)
-    fitted = model.train_model(fit, model.setting_of(chosen))
-    scored = model.score(fitted, model.with_label(validation))
-    histogram = evaluation.score_histogram(scored, "probability", "label")
-    best = evaluation.best_threshold(evaluation.threshold_curve(histogram, rate)).first()
-    if best is None:
-        raise ValueError("no threshold has a defined F1 on the validation users")
-    return metrics, chosen, best
+    setting = model.setting_of(chosen)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        on_fit = pool.submit(model.train_model, fit, setting)
+        on_all = pool.submit(model.train_model, train, setting) if refit_all else None
+        best = best_threshold_for(on_fit.result(), validation, rate)
+        final = on_all.result() if on_all is not None else None
+    return metrics, chosen, best, final
 
 
 def holdout_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Threshold with the best pooled F1 on validation users, with its precision, recall and the CV AUC."""
     train = train_rows(spark, data_dir, stored=True)
     rate = feat.reorder_rate(build(spark, data_dir).tables.train_lines)
-    _, chosen, best = tune_threshold(spark, train, rate)
+    _, chosen, best, _ = tune_threshold(spark, train, rate)
     return spark.createDataFrame(
         [
             (
@@ -219,8 +233,7 @@ def reorder_basket_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     train = table.where(F.col("eval_set") == "train")
     test = table.where(F.col("eval_set") == "test")
     rate = feat.reorder_rate(build(spark, data_dir).tables.train_lines)
-    _, chosen, best = tune_threshold(spark, train, rate)
-    final = model.train_model(train, model.setting_of(chosen))
+    _, _, best, final = tune_threshold(spark, train, rate, refit_all=True)
     scored = model.score(final, test).select("order_id", "product_id", "probability")
     result = baskets.complete_baskets(scored, baskets.predicted_baskets(scored, float(best["threshold"])))
     out = basket_export_dir(spark, data_dir, "predicted_baskets")

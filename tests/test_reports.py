@@ -13,6 +13,8 @@ CASES = [
     (reports.order_gap_distribution, reports.ORDER_GAP_DISTRIBUTION_SQL),
     (reports.orders_by_weekday_hour, reports.ORDERS_BY_WEEKDAY_HOUR_SQL),
     (reports.basket_size_by_user, reports.BASKET_SIZE_BY_USER_SQL),
+    (reports.reorder_rate_by_days_since_prior, reports.REORDER_RATE_BY_DAYS_SINCE_PRIOR_SQL),
+    (reports.department_basket_share, reports.DEPARTMENT_BASKET_SHARE_SQL),
     (reports.reorder_share_by_order_number, reports.REORDER_SHARE_BY_ORDER_NUMBER_SQL),
     (reports.user_product_purchase_intervals, reports.USER_PRODUCT_PURCHASE_INTERVALS_SQL),
     (reports.staple_products_per_user, reports.STAPLE_PRODUCTS_PER_USER_SQL),

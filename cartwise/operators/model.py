@@ -150,13 +150,16 @@ def cross_validate(
     grid: list[TreeSetting] = GRID,
     folds: int = NUM_FOLDS,
     parallelism: int = 8,
+    fold_by: tuple[str, ...] = ("user_id",),
 ) -> DataFrame:
     """Mean area under ROC over user-grouped folds for each setting of ``grid``.
 
-    Returns ``(grid_index, min_instances_per_node, max_depth, step_size, avg_auc)``.
+    ``fold_by`` names the columns whose hash picks the fold; the default
+    keeps each user's rows in one fold.  Returns ``(grid_index,
+    min_instances_per_node, max_depth, step_size, avg_auc)``.
     """
     spark = fit_rows.sparkSession
-    rows = with_label(fit_rows).withColumn("fold", fold_of("user_id", folds=folds))
+    rows = with_label(fit_rows).withColumn("fold", fold_of(folds=folds, fold_by=fold_by))
     scores: dict[int, list[float]] = {i: [] for i in range(len(grid))}
     vectors = assembler()
     # Each row belongs to the fitting part of every fold but its own: learn

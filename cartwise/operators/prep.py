@@ -39,9 +39,16 @@ def split_by_user(
     return df.where(inside), df.where(~inside)
 
 
-def fold_of(user: str = "user_id", seed: int = FOLD_SEED, folds: int = NUM_FOLDS) -> F.Column:
-    """Cross-validation fold of a user, independent of the hold-out split (different seed)."""
-    return F.pmod(seeded_hash32(user, seed), F.lit(folds)).cast("int")
+def fold_of(user: str = "user_id", seed: int = FOLD_SEED, folds: int = NUM_FOLDS,
+            fold_by: tuple[str, ...] | None = None) -> F.Column:
+    """Cross-validation fold of a user, independent of the hold-out split (different seed).
+
+    ``fold_by`` names other key columns to hash instead, for example
+    ``("user_id", "product_id")`` for folds by row.
+    """
+    keys = fold_by or (user,)
+    key = F.col(keys[0]) if len(keys) == 1 else F.concat_ws(":", *[F.col(k).cast("string") for k in keys])
+    return F.pmod(seeded_hash32(key, seed), F.lit(folds)).cast("int")
 
 
 def null_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:

@@ -64,3 +64,21 @@ def test_blocked_running_sum_matches_a_plain_window(spark):
     assert sorted(map(tuple, got.select("k", "n", "tie", "s").collect())) == sorted(
         map(tuple, want.select("k", "n", "tie", "s").collect())
     )
+
+
+def test_folds_keep_users_whole_and_split_evenly(spark, data_root):
+    from cartwise.plans import training
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    folds = training.fold_assignment(spark, data_dir)
+    sizes = [r["count"] for r in folds.groupBy("fold").count().collect()]
+    assert len(sizes) == 3 and min(sizes) > 0.25 * sum(sizes)
+    split = training.user_holdout_split(spark, data_dir)
+    fit_share = split.where(F.col("side") == "fit").count() / split.count()
+    assert 0.7 < fit_share < 0.9
+    # The same user always lands on the same side, however the rows are partitioned.
+    shuffled = split.repartition(7).select("user_id", prep.holdout_side().alias("again"))
+    assert shuffled.join(split, "user_id").where(F.col("again") != F.col("side")).count() == 0
+    rows = spark.createDataFrame([(1, 10), (1, 11), (2, 10)], "user_id BIGINT, product_id BIGINT")
+    by_row = rows.select(prep.fold_of(fold_by=("user_id", "product_id")).alias("f")).collect()
+    assert all(0 <= r["f"] < 3 for r in by_row)

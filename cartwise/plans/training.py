@@ -7,6 +7,8 @@ input of every model job, so model fitting starts from a short, cut lineage.
 
 from __future__ import annotations
 
+import hashlib
+import posixpath
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,9 @@ from cartwise.operators import features as feat
 from cartwise.plans.features import FEATURE_CTES, build, feature_rows, stored_feature_table
 from cartwise.plans.scoring import BASKET_SCHEMA, basket_export_dir
 from cartwise.schemas import FEATURE_TABLE_COLUMNS, FEATURES
+from cartwise.session import dataset_root
 from cartwise.sources.csv_export import read_csv, write_csv
+from cartwise.sources.snapshots import latest_version, read_snapshot, store_table
 
 
 def split_by_eval_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,10 +137,35 @@ def reorder_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(fitted, model.with_label(validation)).select("order_id", "product_id", "label", "probability")
 
 
+def rows_fingerprint(df: DataFrame) -> str:
+    """Order-independent fingerprint of a table's rows: the row count and the sum of 64-bit row hashes."""
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return f"{row['n']}-{row['h']}"
+
+
+def model_search(spark: SparkSession, data_dir: str, fit: DataFrame) -> DataFrame:
+    """Cross-validated grid metrics for ``fit``, stored per content fingerprint and reused while it holds.
+
+    The search is the costliest step of every model job.  Its result is
+    kept under the dataset root, keyed by the fit rows' fingerprint, the
+    grid and the fold count, so jobs over unchanged rows share one search
+    and any change to the rows starts a new one.
+    """
+    key_text = f"{rows_fingerprint(fit)}|{model.GRID}|{prep.NUM_FOLDS}|{prep.FOLD_SEED}"
+    key = hashlib.md5(key_text.encode("utf-8")).hexdigest()
+    table_dir = posixpath.join(dataset_root(spark, data_dir), "model_search", key)
+    if latest_version(spark, table_dir) is not None:
+        return read_snapshot(spark, table_dir)
+    return store_table(model.cross_validate(fit), table_dir)
+
+
 def grid_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean three-fold AUC of each of the eight tree settings on fit users."""
     fit, _ = fit_and_validation_rows(spark, data_dir, stored=True)
-    return model.cross_validate(fit)
+    return model_search(spark, data_dir, fit)
 
 
 def best_grid_setting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +184,7 @@ def refit_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the best setting on all train rows and score every test candidate."""
     train = train_rows(spark, data_dir, stored=True)
     fit, _ = prep.split_by_user(train)
-    best = model.setting_of(_chosen(model.cross_validate(fit)))
+    best = model.setting_of(_chosen(model_search(spark, data_dir, fit)))
     fitted = model.train_model(train, best)
     test = stored_feature_table(spark, data_dir).where(F.col("eval_set") == "test")
     return model.score(fitted, test).select("order_id", "product_id", "user_id", "probability")
@@ -165,7 +194,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gain share of each feature in the model refitted on all train rows with the best setting."""
     train = train_rows(spark, data_dir, stored=True)
     fit, _ = prep.split_by_user(train)
-    best = model.setting_of(_chosen(model.cross_validate(fit)))
+    best = model.setting_of(_chosen(model_search(spark, data_dir, fit)))
     return model.feature_importances(spark, model.train_model(train, best))
 
 
@@ -184,7 +213,7 @@ def best_threshold_for(fitted, validation: DataFrame, rate: DataFrame):
     return best
 
 
-def tune_threshold(spark: SparkSession, train: DataFrame, rate: DataFrame, refit_all: bool = False):
+def tune_threshold(spark: SparkSession, data_dir: str, train: DataFrame, rate: DataFrame, refit_all: bool = False):
     """Search on fit users, score validation users, choose the F1-best threshold.
 
     Returns ``(metrics, best grid row, best threshold row, final model)``;
@@ -192,7 +221,7 @@ def tune_threshold(spark: SparkSession, train: DataFrame, rate: DataFrame, refit
     the fit-user model (both need only the chosen setting), else it is None.
     """
     fit, validation = prep.split_by_user(train)
-    metrics = model.cross_validate(fit)
+    metrics = model_search(spark, data_dir, fit)
     chosen = _chosen(metrics)
     setting = model.setting_of(chosen)
     with ThreadPoolExecutor(max_workers=2) as pool:
@@ -207,7 +236,7 @@ def holdout_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Threshold with the best pooled F1 on validation users, with its precision, recall and the CV AUC."""
     train = train_rows(spark, data_dir, stored=True)
     rate = feat.reorder_rate(build(spark, data_dir).tables.train_lines)
-    _, chosen, best, _ = tune_threshold(spark, train, rate)
+    _, chosen, best, _ = tune_threshold(spark, data_dir, train, rate)
     return spark.createDataFrame(
         [
             (
@@ -233,7 +262,7 @@ def reorder_basket_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     train = table.where(F.col("eval_set") == "train")
     test = table.where(F.col("eval_set") == "test")
     rate = feat.reorder_rate(build(spark, data_dir).tables.train_lines)
-    _, _, best, final = tune_threshold(spark, train, rate, refit_all=True)
+    _, _, best, final = tune_threshold(spark, data_dir, train, rate, refit_all=True)
     scored = model.score(final, test).select("order_id", "product_id", "probability")
     result = baskets.complete_baskets(scored, baskets.predicted_baskets(scored, float(best["threshold"])))
     out = basket_export_dir(spark, data_dir, "predicted_baskets")

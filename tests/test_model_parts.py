@@ -82,3 +82,19 @@ def test_folds_keep_users_whole_and_split_evenly(spark, data_root):
     rows = spark.createDataFrame([(1, 10), (1, 11), (2, 10)], "user_id BIGINT, product_id BIGINT")
     by_row = rows.select(prep.fold_of(fold_by=("user_id", "product_id")).alias("f")).collect()
     assert all(0 <= r["f"] < 3 for r in by_row)
+
+
+def test_model_search_is_stored_per_row_fingerprint(spark, data_root):
+    import time
+
+    from cartwise.plans import training
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    fit, _ = training.fit_and_validation_rows(spark, data_dir, stored=True)
+    first = sorted(map(tuple, training.model_search(spark, data_dir, fit).collect()))
+    start = time.perf_counter()
+    again = sorted(map(tuple, training.model_search(spark, data_dir, fit).collect()))
+    assert again == first and time.perf_counter() - start < 30
+    changed = fit.withColumn("upf_perc_all_orders", F.when(F.col("order_id") == F.lit(fit.first()["order_id"]), F.lit(0.123)).otherwise(F.col("upf_perc_all_orders")))
+    assert training.rows_fingerprint(changed) != training.rows_fingerprint(fit)
+    assert training.rows_fingerprint(fit.repartition(5)) == training.rows_fingerprint(fit)

@@ -27,3 +27,17 @@ CASES = [
 def test_feature_jobs_match_reference_sql(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_filters_reach_the_scan_and_columns_are_pruned(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    plan = _plan(jobs.user_order_stats(spark, data_dir))
+    assert "PushedFilters: [IsNotNull(eval_set), EqualTo(eval_set,prior)]" in plan
+    assert "order_hour_of_day" not in plan and "received_at" not in plan
+    fb = jobs.build(spark, data_dir)
+    products_scan = [line for line in _plan(fb.product_stats).splitlines() if "product_name" in line]
+    assert products_scan == []

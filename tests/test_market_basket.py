@@ -113,3 +113,18 @@ def test_approx_buyers_and_gap_quantiles(spark, data_root):
         target = r["p"] * n
         assert r["value"] in values
         assert lo - 0.001 * n <= target + 1 and hi + 0.001 * n >= target
+
+
+def test_chunked_pairs_equal_all_pairs_of_each_basket(spark):
+    # Made-up baskets: one far larger than the chunk size, one small, one single item.
+    from cartwise.operators import itemsets
+
+    rows = [(1, p) for p in range(1, 41)] + [(2, 5), (2, 9), (2, 11)] + [(3, 7)]
+    items = spark.createDataFrame(rows, "order_id BIGINT, product_id BIGINT")
+    got = sorted(map(tuple, itemsets.chunked_pairs(items, chunk_items=6).collect()))
+    want = sorted(
+        (order, a, b)
+        for order in (1, 2, 3)
+        for a, b in itertools.combinations(sorted(p for o, p in rows if o == order), 2)
+    )
+    assert got == want

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.operators.itemsets import basket_arrays
+from cartwise.operators.itemsets import CHUNK_ITEMS
 
 GAP_QUANTILES = [0.25, 0.5, 0.75, 0.9]
 
@@ -37,28 +37,64 @@ def approx_quantiles(df: DataFrame, column: str, probabilities: list[float] = GA
     )
 
 
-PAIR_SUMMARY_SCHEMA = "product_a BIGINT, product_b BIGINT, count BIGINT, pairs BIGINT, baskets BIGINT, pruned BOOLEAN"
+PAIR_SUMMARY_SCHEMA = "product_a BIGINT, product_b BIGINT, count BIGINT, pairs BIGINT, pruned BOOLEAN"
 _CHUNK_PAIRS = 1 << 20
 
 
-def _basket_pairs(items: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs a < b of one basket's distinct items, in chunks of about a million pairs."""
-    arr = np.unique(np.asarray(items, dtype=np.int64))
-    n = len(arr)
-    start = 0
-    while start < n - 1:
-        rows = max(1, _CHUNK_PAIRS // max(1, n - start))
-        stop = min(n - 1, start + rows)
-        firsts = [np.full(n - i - 1, arr[i]) for i in range(start, stop)]
-        seconds = [arr[i + 1 :] for i in range(start, stop)]
-        yield np.concatenate(firsts), np.concatenate(seconds)
-        start = stop
+def chunk_pair_rows(items: DataFrame, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
+    """Per basket, one row per pair of its chunks ``(items_a, items_b)`` with chunk a <= chunk b.
+
+    Baskets are cut into hash chunks of about ``chunk_items`` products, so
+    every row holds two bounded arrays whatever the basket's size.
+    """
+    sizes = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("_m"))
+    chunks = F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(chunk_items))).cast("int")
+    sized = items.join(sizes, "order_id").withColumn("_chunks", chunks)
+    sets = (
+        sized.withColumn("_c", F.pmod(F.hash("product_id"), F.col("_chunks")))
+        .groupBy("order_id", "_c", "_chunks")
+        .agg(F.collect_list("product_id").alias("items"))
+    )
+    left = sets.select(
+        "order_id",
+        F.col("_c").alias("_ca"),
+        F.explode(F.sequence(F.col("_c"), F.col("_chunks") - 1)).alias("_cb"),
+        F.col("items").alias("items_a"),
+    )
+    right = sets.select("order_id", F.col("_c").alias("_cb"), F.col("items").alias("items_b"))
+    return left.join(right, ["order_id", "_cb"]).select(
+        (F.col("_ca") == F.col("_cb")).alias("same"), "items_a", "items_b"
+    )
+
+
+def _pairs_of(same: bool, items_a, items_b) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs a < b within one chunk, or across two disjoint chunks, in slices of about a million."""
+    a = np.unique(np.asarray(items_a, dtype=np.int64))
+    if same:
+        n = len(a)
+        start = 0
+        while start < n - 1:
+            rows = max(1, _CHUNK_PAIRS // max(1, n - start))
+            stop = min(n - 1, start + rows)
+            firsts = [np.full(n - i - 1, a[i]) for i in range(start, stop)]
+            seconds = [a[i + 1 :] for i in range(start, stop)]
+            yield np.concatenate(firsts), np.concatenate(seconds)
+            start = stop
+        return
+    b = np.unique(np.asarray(items_b, dtype=np.int64))
+    if len(b) == 0:
+        return
+    step = max(1, _CHUNK_PAIRS // len(b))
+    for start in range(0, len(a), step):
+        x = np.repeat(a[start : start + step], len(b))
+        y = np.tile(b, len(a[start : start + step]))
+        yield np.minimum(x, y), np.maximum(x, y)
 
 
 def _summarise(capacity: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
-        pairs = baskets = 0
+        pairs = 0
         pruned = False
         pending_a: list[np.ndarray] = []
         pending_b: list[np.ndarray] = []
@@ -79,9 +115,8 @@ def _summarise(capacity: int):
             pending_a, pending_b, pending = [], [], 0
 
         for pdf in batches:
-            for items in pdf["items"]:
-                baskets += 1
-                for a, b in _basket_pairs(items):
+            for same, items_a, items_b in zip(pdf["same"], pdf["items_a"], pdf["items_b"]):
+                for a, b in _pairs_of(bool(same), items_a, items_b):
                     pending_a.append(a)
                     pending_b.append(b)
                     pending += len(a)
@@ -89,16 +124,15 @@ def _summarise(capacity: int):
                     if pending >= _CHUNK_PAIRS:
                         flush()
         flush()
-        index = counts.index
+        empty = pd.Series([], dtype="int64")
         body = pd.DataFrame(
             {
-                "product_a": index.get_level_values(0).astype("int64") if len(counts) else pd.Series([], dtype="int64"),
-                "product_b": index.get_level_values(1).astype("int64") if len(counts) else pd.Series([], dtype="int64"),
+                "product_a": counts.index.get_level_values(0).astype("int64") if len(counts) else empty,
+                "product_b": counts.index.get_level_values(1).astype("int64") if len(counts) else empty,
                 "count": counts.to_numpy(dtype="int64"),
             }
-        )
+        ).astype({"product_a": "Int64", "product_b": "Int64", "count": "Int64"})
         body["pairs"] = pd.Series([None] * len(body), dtype="Int64")
-        body["baskets"] = pd.Series([None] * len(body), dtype="Int64")
         body["pruned"] = pd.Series([None] * len(body), dtype="boolean")
         totals = pd.DataFrame(
             {
@@ -106,28 +140,28 @@ def _summarise(capacity: int):
                 "product_b": pd.Series([None], dtype="Int64"),
                 "count": pd.Series([None], dtype="Int64"),
                 "pairs": [pairs],
-                "baskets": [baskets],
                 "pruned": [pruned],
             }
         )
-        yield pd.concat([body.astype({"product_a": "Int64", "product_b": "Int64", "count": "Int64"}), totals])
+        yield pd.concat([body, totals])
 
     return run
 
 
-def approx_top_pairs(items: DataFrame, top: int = 100, capacity: int = 200_000) -> DataFrame:
+def approx_top_pairs(
+    items: DataFrame, top: int = 100, capacity: int = 200_000, chunk_items: int = CHUNK_ITEMS
+) -> DataFrame:
     """Most co-bought pairs from one pass with at most ``capacity`` counters per task.
 
-    Each partition keeps a Misra-Gries summary of its pairs: counts are
-    lower bounds, short of the truth by at most ``pairs / (capacity + 1)``
-    per partition.  Summaries are merged with a grouped sum.  Also returns
-    the guaranteed bound as ``max_error`` on every row.
+    Each partition keeps a Misra-Gries summary of the pairs it sees: counts
+    are lower bounds, short of the truth by at most ``pairs / (capacity + 1)``
+    per partition.  Summaries are merged with a grouped sum, and the
+    guaranteed bound is returned as ``max_error`` on every row.
     """
-    summaries = basket_arrays(items).mapInPandas(_summarise(capacity), PAIR_SUMMARY_SCHEMA)
+    summaries = chunk_pair_rows(items, chunk_items).mapInPandas(_summarise(capacity), PAIR_SUMMARY_SCHEMA)
     summaries = summaries.persist()
     totals = summaries.where(F.col("product_a").isNull()).agg(
         F.sum(F.when(F.col("pruned"), F.col("pairs") / (capacity + 1)).otherwise(0.0)).alias("max_error"),
-        F.sum("baskets").alias("baskets"),
     )
     merged = (
         summaries.where(F.col("product_a").isNotNull())
@@ -136,5 +170,5 @@ def approx_top_pairs(items: DataFrame, top: int = 100, capacity: int = 200_000)
     )
     best = merged.orderBy(F.desc("est_orders"), "product_a", "product_b").limit(top)
     return best.crossJoin(F.broadcast(totals)).select(
-        "product_a", "product_b", "est_orders", F.ceil("max_error").cast("long").alias("max_error"), "baskets"
+        "product_a", "product_b", "est_orders", F.ceil("max_error").cast("long").alias("max_error")
     )

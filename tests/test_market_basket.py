@@ -128,3 +128,17 @@ def test_chunked_pairs_equal_all_pairs_of_each_basket(spark):
         for a, b in itertools.combinations(sorted(p for o, p in rows if o == order), 2)
     )
     assert got == want
+
+
+def test_estimator_is_exact_with_room_and_chunked_baskets(spark):
+    # Made-up baskets: a large one cut into many chunks plus small overlapping ones.
+    from cartwise.operators import approx
+
+    rows = [(1, p) for p in range(1, 31)] + [(2, 1), (2, 2), (2, 3)] + [(3, 2), (3, 3)] + [(4, 9)]
+    items = spark.createDataFrame(rows, "order_id BIGINT, product_id BIGINT").repartition(3)
+    exact = Counter(
+        pair for order in (1, 2, 3, 4) for pair in itertools.combinations(sorted(p for o, p in rows if o == order), 2)
+    )
+    got = approx.approx_top_pairs(items, top=1000, capacity=10_000, chunk_items=4).collect()
+    assert {(r["product_a"], r["product_b"]): r["est_orders"] for r in got} == dict(exact)
+    assert all(r["max_error"] == 0 for r in got)

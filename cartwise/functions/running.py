@@ -83,3 +83,34 @@ def blocked_running_sum(
         .withColumn(out_col, F.col("_offset") + F.col("_inside"))
         .drop("_block", "_inside", "_offset")
     )
+
+
+def blocked_previous(
+    df: DataFrame,
+    key_cols: list[str],
+    order_col: str,
+    value_col: str,
+    out_col: str,
+    block_size: int = 1024,
+) -> DataFrame:
+    """Add ``out_col``: ``value_col`` of the key's previous row in ``order_col`` order (NULL for the first).
+
+    ``order_col`` must be a whole number, unique within a key.  Rows are cut
+    into blocks of ``block_size`` consecutive values; inside a block a
+    window looks one row back, and a block's first row takes the last value
+    of the key's previous non-empty block from a small per-block table.  A
+    key with very many rows is thus spread over many tasks.
+    """
+    blocked = df.withColumn("_block", F.floor(F.col(order_col) / block_size).cast("long"))
+    keys = key_cols + ["_block"]
+    inside = Window.partitionBy(*keys).orderBy(order_col)
+    ends = blocked.groupBy(*keys).agg(F.max_by(value_col, order_col).alias("_last"))
+    earlier = Window.partitionBy(*key_cols).orderBy("_block")
+    carried = ends.select(*keys, F.lag("_last").over(earlier).alias("_carried"))
+    return (
+        blocked.withColumn("_inside", F.lag(value_col).over(inside))
+        .withColumn("_first", F.row_number().over(inside) == 1)
+        .join(carried, keys)
+        .withColumn(out_col, F.when(F.col("_first"), F.col("_carried")).otherwise(F.col("_inside")))
+        .drop("_block", "_inside", "_first", "_carried")
+    )

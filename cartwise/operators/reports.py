@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import hash_fraction_below, ratio
+from cartwise.functions.running import blocked_previous, running_totals
 from cartwise.sources.tables import prior_orders
 
 
@@ -144,6 +145,39 @@ def purchase_intervals(hist_on_timeline: DataFrame) -> DataFrame:
     )
 
 
+def repurchase_cycle(hist_on_timeline: DataFrame, products: DataFrame, buckets: int = 16) -> DataFrame:
+    """Per catalogued product: repeat purchases and the exact median and mean days since the same user's last one.
+
+    A purchase is a distinct (user, product, history order); its gap is the
+    day-line distance to the user's previous purchase of the product.  The
+    previous purchase comes from a blocked look-back and the median from
+    exact running counts over distinct (product, gap) values, so neither a
+    heavy buyer nor a popular product lands in one task.
+    """
+    purchases = (
+        hist_on_timeline.join(products.select("product_id"), "product_id", "left_semi")
+        .groupBy("user_id", "product_id", "order_number")
+        .agg(F.min("days_since_first_order").alias("day"))
+    )
+    gaps = (
+        blocked_previous(purchases, ["user_id", "product_id"], "order_number", "day", "previous_day")
+        .where(F.col("previous_day").isNotNull())
+        .select("product_id", (F.col("day") - F.col("previous_day")).alias("gap"))
+    )
+    counts = gaps.groupBy("product_id", "gap").agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_totals(counts, ["product_id"], "gap", ["n"], buckets=buckets)
+    per_product = counts.groupBy("product_id").agg(
+        F.sum("n").alias("repurchases"), (F.sum(F.col("gap") * F.col("n")) / F.sum("n")).alias("mean_gap_days")
+    )
+    medians = (
+        ranked.join(per_product, "product_id")
+        .where(F.col("cum_n") * 2 >= F.col("repurchases"))
+        .groupBy("product_id")
+        .agg(F.min("gap").alias("median_gap_days"))
+    )
+    return per_product.join(medians, "product_id").select("product_id", "repurchases", "median_gap_days", "mean_gap_days")
+
+
 def staple_products(upf: DataFrame, user_stats: DataFrame, products: DataFrame,
                     min_orders: int = 4, min_share: float = 0.5) -> DataFrame:
     """Products in at least ``min_share`` of a user's history orders, for users with ``min_orders`` or more."""

@@ -103,6 +103,13 @@ def user_product_purchase_intervals(spark: SparkSession, data_dir: str) -> DataF
     return reports.purchase_intervals(on_line)
 
 
+def product_repurchase_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: how many days users typically wait before buying it again (exact median and mean)."""
+    fb = build(spark, data_dir)
+    on_line = fb.tables.prior_lines.join(fb.timeline, "order_id")
+    return reports.repurchase_cycle(on_line, fb.tables.products)
+
+
 def staple_products_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products in at least half of a user's history orders, for users with four or more."""
     fb = build(spark, data_dir)
@@ -289,6 +296,20 @@ steps AS (
 )
 SELECT user_id, product_id, count(*) AS purchases, avg(order_gap) AS mean_order_gap, avg(day_gap) AS mean_day_gap
 FROM steps GROUP BY user_id, product_id HAVING count(*) >= 2"""
+PRODUCT_REPURCHASE_CYCLE_SQL = f"""WITH {FEATURE_CTES},
+purchases AS (
+  SELECT t.user_id, op.product_id, t.order_number, min(t.days_since_first_order) AS day
+  FROM order_products_prior op JOIN order_timeline t USING (order_id)
+  WHERE op.product_id IN (SELECT product_id FROM products)
+  GROUP BY 1, 2, 3
+),
+gaps AS (
+  SELECT product_id, day - lag(day) OVER (PARTITION BY user_id, product_id ORDER BY order_number) AS gap
+  FROM purchases
+)
+SELECT product_id, count(*) AS repurchases, CAST(quantile_disc(gap, 0.5) AS DOUBLE) AS median_gap_days,
+  avg(gap) AS mean_gap_days
+FROM gaps WHERE gap IS NOT NULL GROUP BY product_id"""
 STAPLE_PRODUCTS_PER_USER_SQL = f"""WITH {FEATURE_CTES}
 SELECT upf.user_id, upf.product_id, upf.upf_perc_all_orders AS share, upf.upf_last_order_number AS last_order_number
 FROM user_product_features upf JOIN user_order_stats u USING (user_id)

@@ -98,3 +98,18 @@ def test_model_search_is_stored_per_row_fingerprint(spark, data_root):
     changed = fit.withColumn("upf_perc_all_orders", F.when(F.col("order_id") == F.lit(fit.first()["order_id"]), F.lit(0.123)).otherwise(F.col("upf_perc_all_orders")))
     assert training.rows_fingerprint(changed) != training.rows_fingerprint(fit)
     assert training.rows_fingerprint(fit.repartition(5)) == training.rows_fingerprint(fit)
+
+
+def test_blocked_previous_matches_lag(spark):
+    # Made-up rows: one key spanning many blocks with gaps in the numbering, and a one-row key.
+    from pyspark.sql import Window
+
+    from cartwise.functions.running import blocked_previous
+
+    rows = [(1, n, float(n * 3 % 11)) for n in range(1, 700, 3)] + [(2, 5, 1.0)]
+    df = spark.createDataFrame(rows, "k INT, n INT, v DOUBLE")
+    got = blocked_previous(df, ["k"], "n", "v", "p", block_size=50)
+    want = df.withColumn("p", F.lag("v").over(Window.partitionBy("k").orderBy("n")))
+    assert sorted(map(tuple, got.select("k", "n", "p").collect()), key=lambda r: (r[0], r[1])) == sorted(
+        map(tuple, want.select("k", "n", "p").collect()), key=lambda r: (r[0], r[1])
+    )

@@ -178,6 +178,24 @@ def repurchase_cycle(hist_on_timeline: DataFrame, products: DataFrame, buckets:
     return per_product.join(medians, "product_id").select("product_id", "repurchases", "median_gap_days", "mean_gap_days")
 
 
+def reorder_propensity(target_lines: DataFrame, hist: DataFrame) -> DataFrame:
+    """Per user with a known target basket: its reorder share next to the user's history reorder share.
+
+    ``target_lines`` are train lines carrying the target order's ``user_id``;
+    ``hist`` are history lines with ``user_id``.  Shares are sums of the
+    reorder flag over non-NULL flags.
+    """
+    target = target_lines.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("target_lines"), reorder_ratio().alias("target_reorder_share")
+    )
+    history = hist.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("history_lines"), reorder_ratio().alias("history_reorder_share")
+    )
+    return target.join(history, "user_id", "left").select(
+        "user_id", "target_lines", "target_reorder_share", "history_lines", "history_reorder_share"
+    )
+
+
 def staple_products(upf: DataFrame, user_stats: DataFrame, products: DataFrame,
                     min_orders: int = 4, min_share: float = 0.5) -> DataFrame:
     """Products in at least ``min_share`` of a user's history orders, for users with ``min_orders`` or more."""

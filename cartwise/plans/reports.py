@@ -110,6 +110,14 @@ def product_repurchase_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repurchase_cycle(on_line, fb.tables.products)
 
 
+def user_reorder_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per train user: how much of the target basket was reordered, against the user's history reorder share."""
+    orders = _orders(spark, data_dir)
+    targets = orders.where(F.col("eval_set") == "train").select("order_id", "user_id")
+    target_lines = _lines(spark, data_dir, "order_products_train").join(targets, "order_id")
+    return reports.reorder_propensity(target_lines, _history(spark, data_dir))
+
+
 def staple_products_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products in at least half of a user's history orders, for users with four or more."""
     fb = build(spark, data_dir)
@@ -310,6 +318,16 @@ gaps AS (
 SELECT product_id, count(*) AS repurchases, CAST(quantile_disc(gap, 0.5) AS DOUBLE) AS median_gap_days,
   avg(gap) AS mean_gap_days
 FROM gaps WHERE gap IS NOT NULL GROUP BY product_id"""
+USER_REORDER_PROPENSITY_SQL = _over_history(
+    f"""SELECT t.user_id, t.target_lines, t.target_reorder_share, h.history_lines, h.history_reorder_share
+FROM (
+  SELECT o.user_id, count(*) AS target_lines, {RATIO} AS target_reorder_share
+  FROM order_products_train l JOIN user_orders o ON o.order_id = l.order_id AND o.eval_set = 'train'
+  GROUP BY o.user_id
+) t LEFT JOIN (
+  SELECT user_id, count(*) AS history_lines, {RATIO} AS history_reorder_share FROM history GROUP BY user_id
+) h USING (user_id)"""
+)
 STAPLE_PRODUCTS_PER_USER_SQL = f"""WITH {FEATURE_CTES}
 SELECT upf.user_id, upf.product_id, upf.upf_perc_all_orders AS share, upf.upf_last_order_number AS last_order_number
 FROM user_product_features upf JOIN user_order_stats u USING (user_id)

@@ -19,6 +19,7 @@ CASES = [
     (reports.user_product_purchase_intervals, reports.USER_PRODUCT_PURCHASE_INTERVALS_SQL),
     (reports.staple_products_per_user, reports.STAPLE_PRODUCTS_PER_USER_SQL),
     (reports.product_repurchase_cycle, reports.PRODUCT_REPURCHASE_CYCLE_SQL),
+    (reports.user_reorder_propensity, reports.USER_REORDER_PROPENSITY_SQL),
     (reports.user_sample, reports.USER_SAMPLE_SQL),
     (reports.duplicate_line_report, reports.DUPLICATE_LINE_REPORT_SQL),
     (reports.dedup_order_lines, reports.DEDUP_ORDER_LINES_SQL),

@@ -213,6 +213,11 @@ def best_threshold_for(fitted, validation: DataFrame, rate: DataFrame):
     return best
 
 
+def model_lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed reorder rate and lift per decile of the model's probability on hold-out users."""
+    return evaluation.lift_by_decile(reorder_model_fit(spark, data_dir))
+
+
 def tune_threshold(spark: SparkSession, data_dir: str, train: DataFrame, rate: DataFrame, refit_all: bool = False):
     """Search on fit users, score validation users, choose the F1-best threshold.
 

@@ -181,3 +181,15 @@ def test_json_records_infer_and_restore_types(spark, tmp_path):
     rows = {r["order_id"]: r for r in exchange.read_feature_json(spark, str(path)).collect()}
     assert rows[1]["upf_perc_all_orders"] == 0.5 and rows[1]["uf_num_orders"] == 7
     assert rows[2]["upf_perc_all_orders"] is None and rows[2]["label"] is None
+
+
+def test_lift_by_decile_on_built_scores(spark):
+    # Made-up scores: 20 rows, two tied at the top, labels rising with the score.
+    rows = [(0.95, 1), (0.95, 1)] + [(i / 20, 1 if i >= 12 else 0) for i in range(18, 0, -1)]
+    scored = spark.createDataFrame(rows, "probability DOUBLE, label INT")
+    result = {r["decile"]: r for r in evaluation.lift_by_decile(scored).collect()}
+    assert sum(r["rows"] for r in result.values()) == 20
+    assert result[0]["rows"] == 2 and _close(result[0]["observed_rate"], 1)
+    assert _close(result[0]["lift"], F3(20, 9))
+    assert result[9]["rows"] == 2 and _close(result[9]["observed_rate"], 0)
+    assert all(result[d]["mean_probability"] >= result[d + 1]["mean_probability"] for d in range(9))

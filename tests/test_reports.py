@@ -40,3 +40,21 @@ CASES = [
 def test_reports_match_reference_sql(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
+
+
+def test_user_sample_keeps_whole_histories_whatever_the_partitioning(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from cartwise.operators import reports as report_ops
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    orders = spark.read.parquet(os.path.join(data_dir, "user_orders.parquet"))
+    sample = report_ops.user_sample(orders)
+    again = report_ops.user_sample(orders.repartition(11, "order_id"))
+    assert sorted(r[0] for r in sample.select("order_id").collect()) == sorted(r[0] for r in again.select("order_id").collect())
+    users = sample.select("user_id").distinct()
+    whole = orders.join(users, "user_id", "left_semi")
+    assert whole.count() == sample.count() > 0
+    share = users.count() / orders.select("user_id").distinct().count()
+    assert 0.002 < share < 0.03
+    assert sample.columns == orders.columns and sample.where(F.col("order_id").isNull()).count() == 0

@@ -81,3 +81,26 @@ def test_materialized_grains_read_back_unchanged(spark, data_root):
     again = {r["table_name"]: r["row_count"] for r in ingest.materialize_feature_grains(spark, data_dir).collect()}
     assert again == counts
     assert fb.uf.where(F.col("uf_num_orders") <= 0).count() == 0
+
+
+def test_failed_load_leaves_the_stored_table_unchanged(spark, scratch_dir):
+    # Made-up deliveries: a clean products file, then one holding a bad value.
+    from cartwise.session import dataset_root
+    from cartwise.sources.snapshots import read_snapshot
+
+    header = "product_id,product_name,aisle_id,department_id"
+    schema = "file_name STRING, line_number BIGINT, line STRING"
+    folder = os.path.join(scratch_dir, "delivery")
+    first = [("incoming/2026-01-05/products.csv", n, t) for n, t in enumerate([header, "1,tea,2,3", "2,jam,4,5"], 1)]
+    spark.createDataFrame(first, schema).write.parquet(os.path.join(folder, "csv_uploads.parquet"))
+    summary = {r["table_name"]: r for r in ingest.load_order_csv_files(spark, folder).collect()}
+    assert summary["products"]["loaded"] and summary["products"]["row_count"] == 2
+    stored_dir = os.path.join(dataset_root(spark, folder), "loaded", "products")
+    assert read_snapshot(spark, stored_dir).count() == 2
+
+    second = first + [("incoming/2026-01-06/products.csv", n, t) for n, t in enumerate([header, "3,oil,x,1"], 1)]
+    spark.createDataFrame(second, schema).write.mode("overwrite").parquet(os.path.join(folder, "csv_uploads.parquet"))
+    summary = {r["table_name"]: r for r in ingest.load_order_csv_files(spark, folder).collect()}
+    assert (summary["products"]["files"], summary["products"]["bad_lines"], summary["products"]["loaded"]) == (2, 1, False)
+    assert summary["products"]["row_count"] is None
+    assert sorted(r["product_id"] for r in read_snapshot(spark, stored_dir).collect()) == [1, 2]

@@ -193,3 +193,24 @@ def test_lift_by_decile_on_built_scores(spark):
     assert _close(result[0]["lift"], F3(20, 9))
     assert result[9]["rows"] == 2 and _close(result[9]["observed_rate"], 0)
     assert all(result[d]["mean_probability"] >= result[d + 1]["mean_probability"] for d in range(9))
+
+
+def test_history_shape_and_late_arrivals(spark):
+    # Made-up histories: user 1 is well formed; user 2 skips number 2 and has two targets, one not last;
+    # user 3 has no target and its second order arrived 90 seconds before its first.
+    from cartwise.operators import quality
+
+    rows = [
+        (11, 1, "prior", 1, "2026-02-01 10:00:00"), (12, 1, "train", 2, "2026-02-05 10:00:00"),
+        (21, 2, "prior", 1, "2026-02-01 10:00:00"), (23, 2, "test", 3, "2026-02-03 10:00:00"),
+        (24, 2, "train", 4, "2026-02-04 10:00:00"),
+        (31, 3, "prior", 1, "2026-02-01 10:01:30"), (32, 3, "prior", 2, "2026-02-01 10:00:00"),
+    ]
+    orders = spark.createDataFrame(rows, "order_id BIGINT, user_id BIGINT, eval_set STRING, order_number BIGINT, received_at STRING")
+    orders = orders.withColumn("received_at", F.to_timestamp("received_at"))
+    flags = {r["user_id"]: r for r in quality.order_sequence_issues(orders).collect()}
+    assert set(flags) == {2, 3}
+    assert (flags[2]["numbering_broken"], flags[2]["target_not_last"], flags[2]["many_targets"]) == (True, True, True)
+    assert (flags[3]["no_target"], flags[3]["numbering_broken"]) == (True, False)
+    late = quality.late_orders(orders).collect()
+    assert [(r["order_id"], r["lag_seconds"]) for r in late] == [(32, 90)]

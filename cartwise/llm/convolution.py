@@ -97,8 +97,11 @@ class ConvolutionalClassifier:
         the model remember those; they become zero and are not trained.
         """
         owner = np.repeat(np.arange(len(data.lengths)), data.lengths)
-        seen = np.unique(data.symbols.astype(np.int64) * len(labels) + owner[:, None]) // len(labels)
-        trained = np.flatnonzero(np.bincount(seen, minlength=self.rows) >= least)
+        holders = np.zeros(self.rows, np.int64)
+        for column in data.symbols.T:
+            seen = np.unique(column.astype(np.int64) * len(labels) + owner) // len(labels)
+            holders += np.bincount(seen, minlength=self.rows)
+        trained = np.flatnonzero(holders >= least)
         embedding = self.weights["embedding"]
         number = np.full(self.rows + 1, len(trained), np.int32)
         number[trained] = np.arange(len(trained))

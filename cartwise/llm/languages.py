@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.llm.convolution import ConvolutionalClassifier, Sequences
+from cartwise.llm.training import fit_on_sample, only_chunk
 from cartwise.llm.words import text_chunks
 
 WINDOW = 256
@@ -54,6 +55,24 @@ def predicted(batches: Iterator[pa.RecordBatch], model: ConvolutionalClassifier,
         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang_pred", "score"])
 
 
+def classifier(languages: list[str]) -> ConvolutionalClassifier:
+    return ConvolutionalClassifier(256, len(languages), widths=(2, 3, 4), filters=8, spread=0.3)
+
+
+def fit_sample(rows: pa.Table, languages: list[str]) -> dict[str, np.ndarray]:
+    rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    classes = np.searchsorted(languages, rows["lang"].to_pylist())
+    symbols, lengths, labels = [], [], []
+    for first, end, data, offsets in text_chunks(only_chunk(rows, "text")):
+        windows, starts = byte_windows(data, offsets)
+        symbols.append(windows.symbols)
+        lengths.append(windows.lengths)
+        labels.append(np.repeat(classes[first:end], np.diff(np.append(starts, len(windows.lengths)))))
+    model = classifier(languages)
+    model.fit(Sequences(np.concatenate(symbols), np.concatenate(lengths)), np.concatenate(labels))
+    return model.weights
+
+
 def train(docs: DataFrame) -> tuple[ConvolutionalClassifier, list[str]]:
     """Fit on windows from the middle of a bounded sample of documents per language."""
     known = docs.where("text is not null and lang is not null and text rlike '\\\\p{L}'")
@@ -65,16 +84,9 @@ def train(docs: DataFrame) -> tuple[ConvolutionalClassifier, list[str]]:
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / F.lit(1 << 20)
     middle = F.greatest(F.lit(1), (F.char_length("text") / 2).cast("int") - SAMPLE_CHARS // 2)
     sample = known.where(place < shares[F.col("lang")]).select("doc_id", "lang", F.substring("text", middle, F.lit(SAMPLE_CHARS)).alias("text"))
-    rows = sample.toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
-    classes = np.searchsorted(languages, rows["lang"].to_pylist())
-    symbols, lengths, labels = [], [], []
-    for first, end, data, offsets in text_chunks(pa.concat_arrays(rows["text"].chunks)):
-        windows, starts = byte_windows(data, offsets)
-        symbols.append(windows.symbols)
-        lengths.append(windows.lengths)
-        labels.append(np.repeat(classes[first:end], np.diff(np.append(starts, len(windows.lengths)))))
-    model = ConvolutionalClassifier(256, len(languages), widths=(2, 3, 4), filters=8, spread=0.3)
-    model.fit(Sequences(np.concatenate(symbols), np.concatenate(lengths)), np.concatenate(labels))
+    weights = fit_on_sample(sample, partial(fit_sample, languages=languages))
+    model = classifier(languages)
+    model.weights = weights or model.weights
     return model, languages
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from cartwise.llm.training import fit_on_sample, only_chunk
 from cartwise.llm.words import split_words, text_chunks
 
 HASH_ROWS, ENDING_BYTES = 1 << 16, 3
@@ -57,20 +58,11 @@ def memberships(column: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate(counts), np.concatenate(found)
 
 
-def train(labelled: DataFrame) -> tuple[np.ndarray, list[str]]:
-    """Weights of a softmax classifier over hashed words, from a bounded sample per domain."""
-    known = labelled.where(F.expr("domain is not null") & (F.octet_length("text") <= SAMPLE_TEXT_BYTES))
-    sizes = {row.domain: row["count"] for row in known.groupBy("domain").count().collect()}
-    domains = sorted(sizes)
-    if len(domains) < 2:
-        return np.zeros((2 * HASH_ROWS, 1), np.float32), domains or ["all"]
-    shares = F.create_map(*[F.lit(x) for name in domains for x in (name, min(1.0, SAMPLE_PER_DOMAIN / sizes[name]))])
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(1 << 20)
-    sample = known.where(place < shares[F.col("domain")]).select("domain", "text")
-    rows = sample.toArrow().sort_by([("domain", "ascending"), ("text", "ascending")]).combine_chunks()
+def fit_sample(rows: pa.Table, domains: list[str]) -> np.ndarray:
+    rows = rows.sort_by([("domain", "ascending"), ("text", "ascending")])
     classes = np.searchsorted(domains, rows["domain"].to_pylist())
     texts = []
-    for _, _, data, offsets in text_chunks(pa.concat_arrays(rows["text"].chunks)):
+    for _, _, data, offsets in text_chunks(only_chunk(rows, "text")):
         found, bounds = features(data, offsets)
         texts += [found[a:b].ravel() for a, b in zip(bounds, bounds[1:])]
     weights = np.zeros((2 * HASH_ROWS, len(domains)), np.float32)
@@ -86,7 +78,21 @@ def train(labelled: DataFrame) -> tuple[np.ndarray, list[str]]:
                 gradient = scale * error
                 history[used] += gradient**2
                 weights[used] -= 0.1 * gradient / np.sqrt(history[used])
-    return weights, domains
+    return weights
+
+
+def train(labelled: DataFrame) -> tuple[np.ndarray, list[str]]:
+    """Weights of a softmax classifier over hashed words, from a bounded sample per domain."""
+    known = labelled.where(F.expr("domain is not null") & (F.octet_length("text") <= SAMPLE_TEXT_BYTES))
+    sizes = {row.domain: row["count"] for row in known.groupBy("domain").count().collect()}
+    domains = sorted(sizes)
+    if len(domains) < 2:
+        return np.zeros((2 * HASH_ROWS, 1), np.float32), domains or ["all"]
+    shares = F.create_map(*[F.lit(x) for name in domains for x in (name, min(1.0, SAMPLE_PER_DOMAIN / sizes[name]))])
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(1 << 20)
+    sample = known.where(place < shares[F.col("domain")]).select("domain", "text")
+    weights = fit_on_sample(sample, partial(fit_sample, domains=domains))
+    return (np.zeros((2 * HASH_ROWS, len(domains)), np.float32) if weights is None else weights), domains
 
 
 def rates(member: np.ndarray, steps: list[np.ndarray], least: float) -> np.ndarray:

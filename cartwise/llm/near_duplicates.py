@@ -162,9 +162,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: int = 80)
         return pairs.join(bits.toDF("left", "left_bits"), "left").join(bits.toDF("right", "right_bits"), "right")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        hopeful = with_bits(pairs).where(estimate("left_bits", "right_bits") >= threshold / 100 - ESTIMATE_MARGIN)
+        likely = with_bits(pairs).where(estimate("left_bits", "right_bits") >= threshold / 100 - ESTIMATE_MARGIN)
         return (
-            hopeful.select("left", "right")
+            likely.select("left", "right")
             .join(sets.toDF("left", "left_set"), "left")
             .join(sets.toDF("right", "right_set"), "right")
             .mapInArrow(partial(similar, threshold=threshold), "left long, right long")
@@ -179,12 +179,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: int = 80)
     shares = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     mixed = shares.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
     mixed = mixed.where("parts > 1").select("bucket", "main")
-    open_buckets = placed.join(mixed, "bucket").checkpoint()
-    outsiders = open_buckets.where("component != main").select("bucket", F.col("node").alias("left"), F.col("component").alias("left_component"))
-    others = open_buckets.select("bucket", F.col("node").alias("right"), F.col("component").alias("right_component"), (F.col("component") == F.col("main")).alias("in_main"))
+    open_buckets = placed.join(mixed, "bucket").join(bits, "node").checkpoint()
+    side = lambda name: [F.col(old).alias(f"{name}{new}") for old, new in (("node", ""), ("component", "_component"), ("low_bits", "_bits"))]
+    outsiders = open_buckets.where("component != main").select("bucket", *side("left"))
+    others = open_buckets.select("bucket", *side("right"), F.expr("component = main").alias("in_main"))
+    hopeful = estimate("left_bits", "right_bits") >= threshold / 100 - ESTIMATE_MARGIN
     second = (
         outsiders.join(others, "bucket")
-        .where("left_component != right_component and (in_main or left < right)")
+        .where(F.expr("left_component != right_component and (in_main or left < right)") & hopeful)
         .select("left", "right")
         .distinct()
         .join(first, ["left", "right"], "left_anti")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -149,15 +150,21 @@ def _summarise(capacity: int):
 
 
 def approx_top_pairs(
-    items: DataFrame, top: int = 100, capacity: int = 200_000, chunk_items: int = CHUNK_ITEMS
+    items: DataFrame, top: int = 100, capacity: int | None = None, chunk_items: int = CHUNK_ITEMS
 ) -> DataFrame:
     """Most co-bought pairs from one pass with at most ``capacity`` counters per task.
 
     Each partition keeps a Misra-Gries summary of the pairs it sees: counts
     are lower bounds, short of the truth by at most ``pairs / (capacity + 1)``
     per partition.  Summaries are merged with a grouped sum, and the
-    guaranteed bound is returned as ``max_error`` on every row.
+    guaranteed bound is returned as ``max_error`` on every row.  Without
+    ``capacity`` it is a thousand times the mean number of pairs per basket,
+    which keeps the error within a thousandth of the number of baskets.
     """
+    if capacity is None:
+        sizes = items.groupBy("order_id").agg(F.count("*").cast("double").alias("n"))
+        mean_pairs = sizes.agg(F.avg(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0.0
+        capacity = 1000 * math.ceil(mean_pairs) + 1
     summaries = chunk_pair_rows(items, chunk_items).mapInPandas(_summarise(capacity), PAIR_SUMMARY_SCHEMA)
     summaries = summaries.persist()
     totals = summaries.where(F.col("product_a").isNull()).agg(

@@ -30,6 +30,8 @@ from cartwise.schemas import FEATURES
 MAX_ITER = 10
 MODEL_SEED = 0
 
+MODEL_PARTITIONS_CONF = "spark.cartwise.modelPartitions"
+
 
 @dataclass(frozen=True)
 class TreeSetting:
@@ -97,16 +99,14 @@ def reorder_pipeline(setting: TreeSetting = TreeSetting(), cols: list[str] = FEA
     return Pipeline(stages=[LowerMedianImputer(inputCols=cols), assembler(cols), tree_classifier(setting)])
 
 
-def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
-    """Give small training sets at least ``per_core`` partitions per core.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal training rows over a fixed number of partitions.
 
-    Tree fitting runs one task per partition for each of its many passes;
-    a small stored table read back as a handful of files would leave most
-    cores idle.  Large inputs already have enough partitions and are left
-    as they are, so no shuffle is added at scale.
+    Tree models vary with the partitioning, so it must not follow the size of
+    the input or of the cluster.  The session sets the number for large tables
+    in ``spark.cartwise.modelPartitions``.
     """
-    wanted = df.sparkSession.sparkContext.defaultParallelism * per_core
-    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
+    return df.repartition(int(df.sparkSession.conf.get(MODEL_PARTITIONS_CONF, "16")))
 
 
 def with_label(df: DataFrame) -> DataFrame:
@@ -180,10 +180,13 @@ def cross_validate(
         test.persist(StorageLevel.MEMORY_AND_DISK)
         try:
 
-            def evaluate(index: int) -> tuple[int, float | None]:
+            def evaluate(index: int) -> tuple[int, float]:
                 fitted = tree_classifier(grid[index]).fit(train)
                 scored = positive_probability(fitted.transform(test))
-                return index, area_under_roc(scored, "probability", "label").first()["auc"]
+                auc = area_under_roc(scored, "probability", "label").first()["auc"]
+                if auc is None:
+                    raise ValueError(f"fold {k} has no rows of one class, so its area under ROC is undefined")
+                return index, auc
 
             # Each thread fits one setting and scores it, so scoring overlaps other fits.
             with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -194,8 +197,7 @@ def cross_validate(
             test.unpersist()
     table = []
     for i, s in enumerate(grid):
-        known = [a for a in scores[i] if a is not None]
-        table.append((i, s.min_instances_per_node, s.max_depth, s.step_size, sum(known) / len(known) if known else None))
+        table.append((i, s.min_instances_per_node, s.max_depth, s.step_size, sum(scores[i]) / len(scores[i])))
     return spark.createDataFrame(
         table, "grid_index INT, min_instances_per_node INT, max_depth INT, step_size DOUBLE, avg_auc DOUBLE"
     )

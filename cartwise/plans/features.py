@@ -116,156 +116,5 @@ def feature_rows(spark: SparkSession, data_dir: str, eval_set: str | None = None
     return table.where(F.col("eval_set") == eval_set) if eval_set else table
 
 
-# ---------------------------------------------------------------------------
-# Reference SQL over the input tables.
-
-FEATURE_CTES = """
-prior_orders AS (
-  SELECT * FROM user_orders WHERE eval_set = 'prior'
-),
-user_order_stats AS (
-  SELECT user_id, count(*) AS num_orders, sum(days_since_prior_order) AS days_bw_first_last_order
-  FROM prior_orders GROUP BY user_id
-),
-order_timeline AS (
-  SELECT order_id, user_id, order_number,
-    sum(coalesce(days_since_prior_order, 0)) OVER (
-      PARTITION BY user_id ORDER BY order_number, order_id
-      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS days_since_first_order
-  FROM prior_orders
-),
-user_product_stats AS (
-  SELECT t.user_id, op.product_id,
-    count(*) AS num_orders, CAST(sum(op.reordered) AS BIGINT) AS num_reorders,
-    min(t.order_number) AS first_order_number, min(t.days_since_first_order) AS first_order_day,
-    max(t.order_number) AS last_order_number, max(t.days_since_first_order) AS last_order_day,
-    avg(op.add_to_cart_order) AS avg_cart_order
-  FROM order_products_prior op JOIN order_timeline t USING (order_id)
-  GROUP BY t.user_id, op.product_id
-),
-user_product_features AS (
-  SELECT up.user_id, up.product_id,
-    up.num_orders / nullif(u.num_orders, 0) AS upf_perc_all_orders,
-    up.num_reorders / nullif(u.num_orders - up.first_order_number, 0) AS upf_perc_reorder,
-    up.num_orders / nullif(u.days_bw_first_last_order, 0) AS upf_orders_per_day,
-    up.num_reorders / nullif(u.days_bw_first_last_order - up.first_order_day, 0) AS upf_reorders_per_day,
-    up.first_order_number AS upf_first_order_number, up.first_order_day AS upf_first_order_day,
-    up.last_order_number AS upf_last_order_number, up.last_order_day AS upf_last_order_day,
-    up.avg_cart_order AS upf_avg_cart_order, u.days_bw_first_last_order
-  FROM user_product_stats up JOIN user_order_stats u USING (user_id)
-),
-catalogued_lines AS (
-  SELECT o.user_id, o.order_number, op.product_id, op.reordered, p.aisle_id, p.department_id
-  FROM order_products_prior op
-  JOIN user_orders o USING (order_id)
-  JOIN products p USING (product_id)
-),
-user_features AS (
-  SELECT l.user_id,
-    u.num_orders AS uf_num_orders,
-    u.days_bw_first_last_order AS uf_days_bw_first_last_order,
-    u.days_bw_first_last_order / nullif(u.num_orders, 0) AS uf_avg_days_bw_orders,
-    l.lines / nullif(u.num_orders, 0) AS uf_num_products_per_order,
-    l.reorders / nullif(l.after_first, 0) AS uf_perc_reorder,
-    l.uf_num_products, l.uf_num_aisles, l.uf_num_departments
-  FROM (
-    SELECT user_id, count(*) AS lines, CAST(sum(reordered) AS BIGINT) AS reorders,
-      count(*) FILTER (WHERE order_number > 1) AS after_first,
-      count(DISTINCT product_id) AS uf_num_products,
-      count(DISTINCT aisle_id) AS uf_num_aisles,
-      count(DISTINCT department_id) AS uf_num_departments
-    FROM catalogued_lines GROUP BY user_id
-  ) l JOIN user_order_stats u USING (user_id)
-),
-product_stats AS (
-  SELECT p.product_id, p.aisle_id, p.department_id,
-    count(DISTINCT o.user_id) AS num_users, count(*) AS num_orders,
-    CAST(sum(op.reordered) AS BIGINT) AS num_reorder
-  FROM order_products_prior op
-  JOIN user_orders o USING (order_id)
-  JOIN products p USING (product_id)
-  GROUP BY p.product_id, p.aisle_id, p.department_id
-),
-order_totals AS (
-  SELECT count(DISTINCT user_id) AS num_users_tot, count(*) AS num_orders_tot,
-    count(*) FILTER (WHERE order_number > 1) AS num_reorder_tot
-  FROM prior_orders
-),
-product_features AS (
-  SELECT s.product_id, s.aisle_id, s.department_id,
-    s.num_users / nullif(t.num_users_tot, 0) AS pf_perc_users,
-    s.num_orders / nullif(t.num_orders_tot, 0) AS pf_perc_all_orders,
-    s.num_reorder / nullif(t.num_reorder_tot, 0) AS pf_perc_reorder
-  FROM product_stats s CROSS JOIN order_totals t
-),
-combined_features AS (
-  SELECT upf.user_id, upf.product_id, pf.aisle_id, pf.department_id,
-    upf.upf_perc_all_orders, upf.upf_perc_reorder, upf.upf_orders_per_day, upf.upf_reorders_per_day,
-    upf.upf_first_order_number, upf.upf_first_order_day, upf.upf_last_order_number, upf.upf_last_order_day,
-    upf.upf_avg_cart_order,
-    uf.uf_num_orders, uf.uf_num_products_per_order, uf.uf_perc_reorder, uf.uf_days_bw_first_last_order,
-    uf.uf_avg_days_bw_orders, uf.uf_num_products, uf.uf_num_aisles, uf.uf_num_departments,
-    pf.pf_perc_users, pf.pf_perc_all_orders, pf.pf_perc_reorder
-  FROM user_product_features upf
-  JOIN user_features uf USING (user_id)
-  JOIN product_features pf USING (product_id)
-),
-target_candidates AS (
-  SELECT o.order_id, c.product_id, c.user_id, o.eval_set,
-    c.uf_days_bw_first_last_order - c.upf_last_order_day + o.days_since_prior_order AS upf_days_since_last_order,
-    o.order_number - c.upf_last_order_number AS upf_orders_since_last_order,
-    c.* EXCLUDE (user_id, product_id)
-  FROM combined_features c
-  JOIN user_orders o ON o.user_id = c.user_id AND o.eval_set IN ('train', 'test')
-),
-labelled_candidates AS (
-  SELECT tc.*,
-    CAST(CASE WHEN tc.eval_set = 'test' THEN NULL WHEN b.order_id IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS reordered
-  FROM target_candidates tc
-  LEFT JOIN (SELECT DISTINCT order_id, product_id FROM order_products_train) b
-    ON b.order_id = tc.order_id AND b.product_id = tc.product_id
-),
-feature_table AS (
-  SELECT user_id, product_id, order_id, eval_set, reordered,
-    upf_perc_all_orders, upf_perc_reorder, upf_orders_per_day, upf_reorders_per_day,
-    CAST(upf_first_order_number AS INTEGER) AS upf_first_order_number,
-    CAST(trunc(upf_first_order_day) AS INTEGER) AS upf_first_order_day,
-    CAST(upf_last_order_number AS INTEGER) AS upf_last_order_number,
-    CAST(trunc(upf_last_order_day) AS INTEGER) AS upf_last_order_day,
-    upf_avg_cart_order,
-    CAST(trunc(upf_days_since_last_order) AS INTEGER) AS upf_days_since_last_order,
-    CAST(upf_orders_since_last_order AS INTEGER) AS upf_orders_since_last_order,
-    CAST(uf_num_orders AS INTEGER) AS uf_num_orders,
-    uf_num_products_per_order, uf_perc_reorder,
-    CAST(trunc(uf_days_bw_first_last_order) AS INTEGER) AS uf_days_bw_first_last_order,
-    uf_avg_days_bw_orders,
-    CAST(uf_num_products AS INTEGER) AS uf_num_products,
-    CAST(uf_num_aisles AS INTEGER) AS uf_num_aisles,
-    CAST(uf_num_departments AS INTEGER) AS uf_num_departments,
-    pf_perc_users, pf_perc_all_orders, pf_perc_reorder,
-    CAST(aisle_id AS INTEGER) AS aisle_id, CAST(department_id AS INTEGER) AS department_id
-  FROM labelled_candidates
-)"""
-
-
-def _over_features(select: str) -> str:
-    return f"WITH {FEATURE_CTES}\n{select}"
-
-
-USER_ORDER_STATS_SQL = _over_features("SELECT * FROM user_order_stats")
-ORDER_TIMELINE_SQL = _over_features("SELECT order_id, user_id, order_number, days_since_first_order FROM order_timeline")
-USER_PRODUCT_STATS_SQL = _over_features("SELECT * FROM user_product_stats")
-USER_PRODUCT_FEATURES_SQL = _over_features("SELECT * FROM user_product_features")
-USER_FEATURES_SQL = _over_features(
-    "SELECT user_id, uf_num_orders, uf_days_bw_first_last_order, uf_avg_days_bw_orders, "
-    "uf_num_products_per_order, uf_perc_reorder, uf_num_products, uf_num_aisles, uf_num_departments "
-    "FROM user_features"
-)
-PRODUCT_STATS_SQL = _over_features("SELECT * FROM product_stats")
-ORDER_TOTALS_SQL = _over_features("SELECT * FROM order_totals")
-PRODUCT_FEATURES_SQL = _over_features("SELECT * FROM product_features")
-COMBINED_FEATURES_SQL = _over_features("SELECT * FROM combined_features")
-TARGET_CANDIDATES_SQL = _over_features("SELECT * FROM target_candidates")
-LABELLED_CANDIDATES_SQL = _over_features("SELECT order_id, product_id, eval_set, reordered FROM labelled_candidates")
+#: Reference SQL of the train reorder rate.
 TRAIN_REORDER_RATE_SQL = "SELECT avg(reordered) AS reorder_rate FROM order_products_train"
-FEATURE_TABLE_SQL = _over_features("SELECT * FROM feature_table")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartwise.operators import baskets, evaluation, model, prep
 from cartwise.operators import features as feat
-from cartwise.plans.features import FEATURE_CTES, build, feature_rows, stored_feature_table
+from cartwise.plans.features import build, feature_rows, stored_feature_table
 from cartwise.plans.scoring import BASKET_SCHEMA, basket_export_dir
 from cartwise.schemas import FEATURE_TABLE_COLUMNS, FEATURES
 from cartwise.session import dataset_root
@@ -25,9 +25,11 @@ from cartwise.sources.snapshots import latest_version, read_snapshot, store_tabl
 
 
 def split_by_eval_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidates, orders, users and positives of the train and the test rows."""
-    labelled = build(spark, data_dir).labelled
-    return labelled.groupBy("eval_set").agg(
+    """Store the train and the test candidates as two tables; returns their candidates, orders, users and positives."""
+    root = dataset_root(spark, data_dir)
+    parts = prep.split_by_eval_set(build(spark, data_dir).labelled)
+    train, test = (store_table(part, posixpath.join(root, name)) for part, name in zip(parts, ("train_candidates", "test_candidates")))
+    return train.unionByName(test).groupBy("eval_set").agg(
         F.count(F.lit(1)).alias("candidates"),
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("user_id").alias("users"),
@@ -62,9 +64,18 @@ def feature_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill value per feature: the exact lower median over fit rows, 0 when wholly NULL."""
-    fit, _ = fit_and_validation_rows(spark, data_dir)
-    return prep.lower_medians(fit, FEATURES)
+    """Fill NULL features of all train and test rows and store both as tables; returns the fill value per feature.
+
+    A fill value is the exact lower median over fit rows, 0 when wholly NULL.
+    """
+    table = feature_rows(spark, data_dir, stored=True)
+    train, test = prep.split_by_eval_set(table)
+    fit, _ = prep.split_by_user(train)
+    fills = [(r["feature"], r["fill"]) for r in prep.lower_medians(fit, FEATURES).collect()]
+    root = dataset_root(spark, data_dir)
+    for rows, name in ((train, "filled_train"), (test, "filled_test")):
+        store_table(prep.fill_nulls(rows, dict(fills)), posixpath.join(root, name))
+    return spark.createDataFrame(fills, "feature STRING, fill DOUBLE")
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,84 +284,3 @@ def reorder_basket_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     out = basket_export_dir(spark, data_dir, "predicted_baskets")
     write_csv(result, out, single_file=True)
     return read_csv(spark, out, BASKET_SCHEMA)
-
-
-# ---------------------------------------------------------------------------
-# Reference SQL.
-
-
-def _hash_below(key: str, seed: int, fraction: float) -> str:
-    return f"CAST(('0x' || substr(md5('{seed}:' || CAST({key} AS VARCHAR)), 1, 8)) AS UBIGINT) < {fraction} * 4294967296"
-
-
-def _fold(key: str, seed: int, folds: int) -> str:
-    return f"CAST(CAST(('0x' || substr(md5('{seed}:' || CAST({key} AS VARCHAR)), 1, 8)) AS UBIGINT) % {folds} AS INTEGER)"
-
-
-_FIT = _hash_below("user_id", prep.HOLDOUT_SEED, prep.HOLDOUT_FRACTION)
-
-TRAINING_CTES = FEATURE_CTES + f""",
-train_rows AS (SELECT * FROM feature_table WHERE eval_set = 'train'),
-fit_rows AS (SELECT * FROM train_rows WHERE {_FIT}),
-fill_values AS (
-  {" UNION ALL ".join(f"SELECT '{c}' AS feature, {i} AS position, coalesce(CAST(quantile_disc({c}, 0.5) AS DOUBLE), 0.0) AS fill FROM fit_rows" for i, c in enumerate(FEATURES))}
-)"""
-
-
-def _over_training(select: str) -> str:
-    return f"WITH {TRAINING_CTES}\n{select}"
-
-
-SPLIT_BY_EVAL_SET_SQL = _over_training(
-    "SELECT eval_set, count(*) AS candidates, count(DISTINCT order_id) AS orders, count(DISTINCT user_id) AS users, "
-    "CAST(sum(reordered) AS BIGINT) AS positives FROM labelled_candidates GROUP BY eval_set"
-)
-USER_HOLDOUT_SPLIT_SQL = _over_training(
-    f"SELECT user_id, CASE WHEN {_FIT} THEN 'fit' ELSE 'validation' END AS side "
-    "FROM (SELECT DISTINCT user_id FROM labelled_candidates WHERE eval_set = 'train')"
-)
-FOLD_ASSIGNMENT_SQL = _over_training(
-    f"SELECT user_id, {_fold('user_id', prep.FOLD_SEED, prep.NUM_FOLDS)} AS fold "
-    f"FROM (SELECT DISTINCT user_id FROM labelled_candidates WHERE eval_set = 'train') WHERE {_FIT}"
-)
-FEATURE_NULL_COUNTS_SQL = _over_training(
-    " UNION ALL ".join(
-        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM train_rows"
-        for c in FEATURE_TABLE_COLUMNS
-    )
-)
-MEDIAN_IMPUTATION_SQL = _over_training("SELECT feature, fill FROM fill_values")
-ASSEMBLED_FEATURES_SQL = _over_training(
-    "SELECT order_id, product_id, reordered AS label, ["
-    + ", ".join(
-        f"coalesce(CAST({c} AS DOUBLE), (SELECT fill FROM fill_values WHERE feature = '{c}'))" for c in FEATURES
-    )
-    + "] AS features FROM train_rows"
-)
-FEATURE_TABLE_PROFILE_SQL = _over_training(
-    " UNION ALL ".join(
-        f"SELECT eval_set, '{c}' AS feature, count({c}) AS present, CAST(min({c}) AS DOUBLE) AS min_value, "
-        f"CAST(max({c}) AS DOUBLE) AS max_value, CAST(avg({c}) AS DOUBLE) AS mean_value FROM feature_table GROUP BY eval_set"
-        for c in FEATURES
-    )
-)
-CANDIDATES_PER_TARGET_SQL = _over_training(
-    """SELECT c.order_id, c.eval_set, c.candidates, c.positives,
-  CASE WHEN c.eval_set = 'train' THEN coalesce(n.new_lines, 0) END AS new_lines
-FROM (
-  SELECT order_id, eval_set, count(*) AS candidates, CAST(sum(reordered) AS BIGINT) AS positives
-  FROM labelled_candidates GROUP BY order_id, eval_set
-) c
-LEFT JOIN (
-  SELECT t.order_id, count(*) AS new_lines
-  FROM (SELECT DISTINCT order_id, product_id FROM order_products_train) t
-  WHERE NOT EXISTS (
-    SELECT 1 FROM labelled_candidates l WHERE l.order_id = t.order_id AND l.product_id = t.product_id)
-  GROUP BY t.order_id
-) n USING (order_id)"""
-)
-LABEL_BALANCE_SQL = _over_training(
-    f"SELECT side, count(DISTINCT user_id) AS users, count(*) AS candidates, CAST(sum(reordered) AS BIGINT) AS positives, "
-    f"sum(reordered) / count(*) AS rate FROM (SELECT *, CASE WHEN {_FIT} THEN 'fit' ELSE 'validation' END AS side "
-    "FROM labelled_candidates WHERE eval_set = 'train') GROUP BY side"
-)

@@ -23,10 +23,11 @@ from pyspark.sql import types as T
 
 from cartwise.schemas import CSV_TABLE_SCHEMAS
 
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
-QUOTED_PATTERN = r'^"(?:[^"]|"")*"$'
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+#: A field with the comma before it; possessive, so that long quoted fields need no stack.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+QUOTED_PATTERN = r'\A"[^"]*+(?:""[^"]*+)*+"\z'
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def table_fields(table: str) -> list[T.StructField]:
@@ -60,16 +61,16 @@ def _values_ok(table: str) -> Column:
 
 def classify_lines(uploads: DataFrame) -> DataFrame:
     """Every line after line 1 of its file with ``table``, parsed ``values`` and ``reason`` (NULL when valid)."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     headers = uploads.where(F.col("line_number") == 1).select(
-        "file_name", F.regexp_replace(F.col("line"), "\r$", "").alias("_header")
+        "file_name", F.regexp_replace(F.col("line"), r"\r\z", "").alias("_header")
     )
     parsed = (
         uploads.where(F.col("line_number") > 1)
         .withColumn("table", F.regexp_extract("file_name", r"([^/]+)\.csv$", 1))
         .withColumn("_text", text)
         .join(headers, "file_name", "left")
-        .withColumn("_fields", F.regexp_extract_all(F.col("_text"), F.lit(FIELD_PATTERN), 1))
+        .withColumn("_fields", F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(FIELD_PATTERN), F.lit(1)))
     )
     rebuilt = F.aggregate("_fields", F.lit(0), lambda acc, x: acc + F.length(x)) + F.size("_fields") - 1
     quotes_ok = F.forall("_fields", lambda f: f.rlike(QUOTED_PATTERN) | ~f.contains('"'))

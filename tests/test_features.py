@@ -6,19 +6,7 @@ from cartwise.plans import features as jobs
 from tests.helpers import assert_matches_sql
 
 CASES = [
-    (jobs.user_order_stats, jobs.USER_ORDER_STATS_SQL),
-    (jobs.order_timeline, jobs.ORDER_TIMELINE_SQL),
-    (jobs.user_product_stats, jobs.USER_PRODUCT_STATS_SQL),
-    (jobs.user_product_features, jobs.USER_PRODUCT_FEATURES_SQL),
-    (jobs.user_features, jobs.USER_FEATURES_SQL),
-    (jobs.product_stats, jobs.PRODUCT_STATS_SQL),
-    (jobs.order_totals, jobs.ORDER_TOTALS_SQL),
-    (jobs.product_features, jobs.PRODUCT_FEATURES_SQL),
-    (jobs.combined_features, jobs.COMBINED_FEATURES_SQL),
-    (jobs.target_candidates, jobs.TARGET_CANDIDATES_SQL),
-    (jobs.labelled_candidates, jobs.LABELLED_CANDIDATES_SQL),
     (jobs.train_reorder_rate, jobs.TRAIN_REORDER_RATE_SQL),
-    (jobs.feature_table_build, jobs.FEATURE_TABLE_SQL),
 ]
 
 

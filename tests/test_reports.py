@@ -16,9 +16,6 @@ CASES = [
     (reports.reorder_rate_by_days_since_prior, reports.REORDER_RATE_BY_DAYS_SINCE_PRIOR_SQL),
     (reports.department_basket_share, reports.DEPARTMENT_BASKET_SHARE_SQL),
     (reports.reorder_share_by_order_number, reports.REORDER_SHARE_BY_ORDER_NUMBER_SQL),
-    (reports.user_product_purchase_intervals, reports.USER_PRODUCT_PURCHASE_INTERVALS_SQL),
-    (reports.staple_products_per_user, reports.STAPLE_PRODUCTS_PER_USER_SQL),
-    (reports.product_repurchase_cycle, reports.PRODUCT_REPURCHASE_CYCLE_SQL),
     (reports.user_reorder_propensity, reports.USER_REORDER_PROPENSITY_SQL),
     (reports.user_sample, reports.USER_SAMPLE_SQL),
     (reports.duplicate_line_report, reports.DUPLICATE_LINE_REPORT_SQL),

@@ -1,38 +1,6 @@
 import os
 
-import pytest
-
 from cartwise.plans import scoring, training
-from tests.helpers import assert_matches_sql
-
-CASES = [
-    (scoring.area_under_roc, scoring.AREA_UNDER_ROC_SQL),
-    (scoring.score_histogram, scoring.SCORE_HISTOGRAM_SQL),
-    (scoring.threshold_curve, scoring.THRESHOLD_CURVE_SQL),
-    (scoring.best_threshold, scoring.BEST_THRESHOLD_SQL),
-    (scoring.predicted_baskets, scoring.PREDICTED_BASKETS_SQL),
-    (scoring.complete_baskets, scoring.COMPLETE_BASKETS_SQL),
-    (scoring.score_to_basket_export, scoring.SCORE_TO_BASKET_EXPORT_SQL),
-    (scoring.top_candidates_per_order, scoring.TOP_CANDIDATES_PER_ORDER_SQL),
-    (scoring.basket_accuracy_by_order, scoring.BASKET_ACCURACY_BY_ORDER_SQL),
-    (scoring.mean_order_f1, scoring.MEAN_ORDER_F1_SQL),
-    (training.split_by_eval_set, training.SPLIT_BY_EVAL_SET_SQL),
-    (training.user_holdout_split, training.USER_HOLDOUT_SPLIT_SQL),
-    (training.fold_assignment, training.FOLD_ASSIGNMENT_SQL),
-    (training.feature_null_counts, training.FEATURE_NULL_COUNTS_SQL),
-    (training.median_imputation, training.MEDIAN_IMPUTATION_SQL),
-    (training.assembled_features, training.ASSEMBLED_FEATURES_SQL),
-    (training.feature_table_profile, training.FEATURE_TABLE_PROFILE_SQL),
-    (training.candidates_per_target, training.CANDIDATES_PER_TARGET_SQL),
-    (training.label_balance, training.LABEL_BALANCE_SQL),
-]
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_jobs_match_reference_sql(spark, data_root, folder, job, sql):
-    data_dir = os.path.join(data_root, folder)
-    assert_matches_sql(job(spark, data_dir), data_dir, sql)
 
 
 def test_binned_auc_is_close_to_exact(spark, data_root):

@@ -179,14 +179,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: int = 80)
     shares = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     mixed = shares.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
     mixed = mixed.where("parts > 1").select("bucket", "main")
-    open_buckets = placed.join(mixed, "bucket").join(bits, "node").checkpoint()
-    side = lambda name: [F.col(old).alias(f"{name}{new}") for old, new in (("node", ""), ("component", "_component"), ("low_bits", "_bits"))]
+    open_buckets = placed.join(mixed, "bucket").join(nodes.drop("set_id"), "node").checkpoint()
+    side = lambda name: [F.col(old).alias(f"{name}{new}") for old, new in (("node", ""), ("component", "_component"), ("low_bits", "_bits"), ("bands", "_bands"))]
     outsiders = open_buckets.where("component != main").select("bucket", *side("left"))
     others = open_buckets.select("bucket", *side("right"), F.expr("component = main").alias("in_main"))
     hopeful = estimate("left_bits", "right_bits") >= threshold / 100 - ESTIMATE_MARGIN
+    # A pair that shares many buckets comes from the first of them alone.
+    once = F.array_min(F.array_intersect("left_bands", "right_bands")) == F.col("bucket")
     second = (
         outsiders.join(others, "bucket")
-        .where(F.expr("left_component != right_component and (in_main or left < right)") & hopeful)
+        .where(F.expr("left_component != right_component and (in_main or left < right)") & hopeful & once)
         .select("left", "right")
         .distinct()
         .join(first, ["left", "right"], "left_anti")

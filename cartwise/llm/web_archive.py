@@ -2,12 +2,13 @@
 
 Of pages with equal payloads one becomes a response record; the others become
 revisit records, which name the response and hold no payload.  Only headers
-are grouped by payload digest.  Archives are plain WARC 1.1 text, written by
+are grouped by payload digest.  Archives are gzipped WARC 1.1 text, written by
 Spark to any storage it reaches, one record after the other.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import posixpath
 import re
@@ -23,7 +24,7 @@ from cartwise.session import checkpoint_dir
 
 #: Payloads below this many bytes are always written in full.
 SMALLEST_REVISIT = 100
-#: Rough size of an archive; each is read back as a whole.
+#: Rough size of an archive before compression; each is read back as a whole.
 ARCHIVE_BYTES = 16 << 20
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
@@ -76,12 +77,12 @@ def write_archives(pages: DataFrame, path: str, captured: datetime | None = None
     # Each text row ends with the two line breaks that end a record.
     mean = contents.agg(F.avg("size")).first()[0] or 0
     rows = max(1, int(ARCHIVE_BYTES / (mean + 600)))
-    joined.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", rows).text(path)
+    joined.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", rows).text(path, compression="gzip")
 
 
-def records(content: memoryview) -> Iterator[tuple[dict[str, str], memoryview]]:
+def records(raw: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
     """Headers and payload of each record of an archive, by the lengths that the headers state."""
-    raw, at = bytes(content), 0
+    at = 0
     while at < len(raw):
         head_end = raw.index(b"\r\n\r\n", at)
         lines = raw[at:head_end].decode().split("\r\n")
@@ -99,7 +100,7 @@ def parse_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for content in batch.column("content"):
             rows = []
-            for headers, payload in records(content.as_buffer()):
+            for headers, payload in records(gzip.decompress(content.as_buffer())):
                 revisit = headers["WARC-Type"] == "revisit"
                 digest = headers["WARC-Payload-Digest"].removeprefix("sha256:") if revisit else hashlib.sha256(payload).hexdigest()
                 size = None if revisit else len(payload)

@@ -33,6 +33,6 @@ def hash_fraction_below(key: ColumnOrName, seed: int | str, fraction: float) ->
 
 
 def clean_text(c: ColumnOrName) -> Column:
-    """Trim white space, collapse inner runs to one space; NULL when nothing is left."""
-    collapsed = F.trim(F.regexp_replace(col(c), r"\s+", " "))
+    """Trim white space (Unicode's included), collapse inner runs to one space; NULL when nothing is left."""
+    collapsed = F.trim(F.regexp_replace(col(c), r"(?U)\s+", " "))
     return F.when(F.length(collapsed) > 0, collapsed)

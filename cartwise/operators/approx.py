@@ -15,9 +15,9 @@ from cartwise.operators.itemsets import CHUNK_ITEMS
 GAP_QUANTILES = [0.25, 0.5, 0.75, 0.9]
 
 
-def approx_buyers(catalogued_lines: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_buyers(lines: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct buyers per product (about 1% relative standard error)."""
-    return catalogued_lines.groupBy("product_id").agg(
+    return lines.groupBy("product_id").agg(
         F.approx_count_distinct("user_id", rsd=relative_sd).alias("approx_users")
     )
 

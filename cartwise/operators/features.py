@@ -168,15 +168,23 @@ def user_features(grain: DataFrame, products: DataFrame, user_stats: DataFrame)
 
 
 def product_stats(grain: DataFrame, products: DataFrame) -> DataFrame:
-    """Per catalogued product: distinct buyers, lines and reorders, with aisle and department."""
-    return (
-        catalogued(grain, products)
-        .groupBy("product_id", "aisle_id", "department_id")
-        .agg(
-            F.count(F.lit(1)).alias("num_users"),
-            F.sum("all_lines").alias("num_orders"),
-            F.sum("all_reorders").alias("num_reorder"),
-        )
+    """Per catalogued product: distinct buyers, lines and reorders, with aisle and department.
+
+    The grain is added up per product before it meets the catalogue, so a
+    popular product is one row in the join.  A catalogue entry given twice
+    counts its lines twice, as a join of the lines would.
+    """
+    per_product = grain.groupBy("product_id").agg(
+        F.count("user_id").alias("num_users"), F.sum("all_lines").alias("lines"), F.sum("all_reorders").alias("reorders")
+    )
+    entries = products.groupBy("product_id", "aisle_id", "department_id").agg(F.count(F.lit(1)).alias("entries"))
+    return per_product.join(entries, "product_id").select(
+        "product_id",
+        "aisle_id",
+        "department_id",
+        "num_users",
+        (F.col("lines") * F.col("entries")).alias("num_orders"),
+        (F.col("reorders") * F.col("entries")).alias("num_reorder"),
     )
 
 

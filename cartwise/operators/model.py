@@ -20,11 +20,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators.evaluation import area_under_roc
-from cartwise.operators.prep import NUM_FOLDS, fill_nulls, fill_values, fold_of, lower_medians
+from cartwise.operators.prep import NUM_FOLDS, fill_nulls, fill_values, fold_of, lower_medians, medians_of_counts, value_counts
 from cartwise.schemas import FEATURES
 
 MAX_ITER = 10
@@ -49,7 +50,7 @@ GRID = [
 ]
 
 
-class LowerMedianImputer(Estimator, HasInputCols):
+class LowerMedianImputer(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Learns the exact lower median of each input column (0 for a wholly NULL column)."""
 
     def __init__(self, inputCols: list[str] | None = None) -> None:
@@ -62,8 +63,8 @@ class LowerMedianImputer(Estimator, HasInputCols):
         return FillModel(fills)
 
 
-class FillModel(Model):
-    """Replaces NULLs with learnt per-column values."""
+class FillModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Replaces NULLs with learnt per-column values; saved and loaded like any other stage."""
 
     fills = Param(Params._dummy(), "fills", "fill value per column", TypeConverters.identity)
 
@@ -99,6 +100,10 @@ def reorder_pipeline(setting: TreeSetting = TreeSetting(), cols: list[str] = FEA
     return Pipeline(stages=[LowerMedianImputer(inputCols=cols), assembler(cols), tree_classifier(setting)])
 
 
+def model_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(MODEL_PARTITIONS_CONF, "16"))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal training rows over a fixed number of partitions.
 
@@ -106,7 +111,7 @@ def spread(df: DataFrame) -> DataFrame:
     the input or of the cluster.  The session sets the number for large tables
     in ``spark.cartwise.modelPartitions``.
     """
-    return df.repartition(int(df.sparkSession.conf.get(MODEL_PARTITIONS_CONF, "16")))
+    return df.repartition(model_partitions(df.sparkSession))
 
 
 def with_label(df: DataFrame) -> DataFrame:
@@ -162,14 +167,20 @@ def cross_validate(
     rows = with_label(fit_rows).withColumn("fold", fold_of(folds=folds, fold_by=fold_by))
     scores: dict[int, list[float]] = {i: [] for i in range(len(grid))}
     vectors = assembler()
-    # Each row belongs to the fitting part of every fold but its own: learn
-    # all folds' fill values in one pass over rows exploded into those parts.
-    parts = rows.withColumn(
-        "fitting_part", F.explode(F.filter(F.array(*[F.lit(k) for k in range(folds)]), lambda k: k != F.col("fold")))
+    # Each row belongs to the fitting part of every fold but its own: values
+    # are counted once per fold, and a part adds up the counts of its folds.
+    others = F.filter(F.array(*[F.lit(k) for k in range(folds)]), lambda k: k != F.col("fold"))
+    counts = (
+        value_counts(rows, FEATURES, ["fold"])
+        .withColumn("fitting_part", F.explode(others))
+        .groupBy("fitting_part", "feature", "value")
+        .agg(F.sum("n").alias("n"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    fold_fills: dict[int, dict[str, float]] = {k: {} for k in range(folds)}
-    for r in lower_medians(parts, group="fitting_part").collect():
-        fold_fills[r["fitting_part"]][r["feature"]] = float(r["fill"])
+    fold_fills: dict[int, dict[str, float]] = {k: dict.fromkeys(FEATURES, 0.0) for k in range(folds)}
+    for r in medians_of_counts(counts, ["fitting_part"]).collect():
+        fold_fills[r["fitting_part"]][r["feature"]] = r["fill"]
+    counts.unpersist()
     for k in range(folds):
         fit_part = rows.where(F.col("fold") != k)
         held_out = rows.where(F.col("fold") == k)

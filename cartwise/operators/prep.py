@@ -65,6 +65,27 @@ def feature_values(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(F.inline(packed)).where(F.col("value").isNotNull())
 
 
+def value_counts(df: DataFrame, cols: list[str] = FEATURES, keys: list[str] | None = None) -> DataFrame:
+    """``(feature, value, n)``: how often each non-NULL value of ``cols`` occurs, per value of ``keys``."""
+    keys = keys or []
+    packed = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols])
+    values = df.select(*keys, F.inline(packed)).where(F.col("value").isNotNull())
+    return values.groupBy(*keys, "feature", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def medians_of_counts(counts: DataFrame, keys: list[str] | None = None, buckets: int = 64) -> DataFrame:
+    """``(feature, fill)``: the lower median of each feature that has values, per value of ``keys``."""
+    by = [*(keys or []), "feature"]
+    ranked = running_totals(counts, by, "value", ["n"], buckets=buckets)
+    totals = counts.groupBy(*by).agg(F.sum("n").alias("m"))
+    return (
+        ranked.join(totals, by)
+        .where(F.col("cum_n") * 2 >= F.col("m"))
+        .groupBy(*by)
+        .agg(F.min("value").alias("fill"))
+    )
+
+
 def lower_medians(df: DataFrame, cols: list[str] = FEATURES, buckets: int = 64, group: str | None = None) -> DataFrame:
     """``(feature, fill)``: the lower median of each column's non-NULL values, 0 when there are none.
 
@@ -76,17 +97,7 @@ def lower_medians(df: DataFrame, cols: list[str] = FEATURES, buckets: int = 64,
     result carries it as a leading column.
     """
     keys = [group] if group else []
-    packed = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols])
-    values = df.select(*keys, F.inline(packed)).where(F.col("value").isNotNull())
-    counts = values.groupBy(*keys, "feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    ranked = running_totals(counts, keys + ["feature"], "value", ["n"], buckets=buckets)
-    totals = counts.groupBy(*keys, "feature").agg(F.sum("n").alias("m"))
-    medians = (
-        ranked.join(totals, keys + ["feature"])
-        .where(F.col("cum_n") * 2 >= F.col("m"))
-        .groupBy(*keys, "feature")
-        .agg(F.min("value").alias("fill"))
-    )
+    medians = medians_of_counts(value_counts(df, cols, keys), keys, buckets)
     spark = df.sparkSession
     names = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "feature STRING, position INT")
     if group:

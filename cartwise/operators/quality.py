@@ -30,11 +30,6 @@ def duplicate_lines(lines: DataFrame, source: str) -> DataFrame:
     )
 
 
-def distinct_lines(lines: DataFrame, source: str) -> DataFrame:
-    """Each distinct line row once, NULLs included, tagged with its source table."""
-    return tag_source(lines.distinct(), source)
-
-
 def orphan_lines(lines: DataFrame, orders: DataFrame, source: str, expected_eval_set: str) -> DataFrame:
     """Per order id: lines whose order is unknown or has another eval set than ``expected_eval_set``."""
     known = orders.select("order_id", "eval_set")
@@ -56,9 +51,9 @@ def orphan_lines(lines: DataFrame, orders: DataFrame, source: str, expected_eval
 def uncatalogued_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Product ids bought but missing from the catalogue: lines and distinct orders."""
     return (
-        lines.join(products.select("product_id"), "product_id", "left_anti")
-        .groupBy("product_id")
+        lines.groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"))
+        .join(products.select("product_id"), "product_id", "left_anti")
     )
 
 
@@ -113,9 +108,20 @@ def reordered_flag_agreement(hist: DataFrame) -> DataFrame:
     )
 
 
+def case_key(text: F.Column) -> F.Column:
+    """Each character in lower case by itself, so that names differing only in case share a key.
+
+    Lower-casing a whole text depends on context: a Greek capital sigma turns
+    into another letter at the end of a word, and a dotted capital I into two
+    characters.
+    """
+    letters = F.split(F.replace(text, F.lit("\u0130"), F.lit("i")), "")
+    return F.array_join(F.transform(letters, F.lower), "")
+
+
 def product_name_cleanup(products: DataFrame) -> DataFrame:
     clean = clean_text("product_name")
-    return products.select("product_id", clean.alias("clean_name"), F.lower(clean).alias("name_key"))
+    return products.select("product_id", clean.alias("clean_name"), case_key(clean).alias("name_key"))
 
 
 def duplicate_product_names(cleaned: DataFrame) -> DataFrame:

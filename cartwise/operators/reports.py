@@ -24,10 +24,10 @@ def reorder_ratio() -> F.Column:
 def product_reorder_leaderboard(hist: DataFrame, products: DataFrame, top: int = 20, min_lines: int = 50) -> DataFrame:
     """Top catalogued products by reorder ratio among products with at least ``min_lines`` lines."""
     per_product = (
-        hist.join(products.select("product_id"), "product_id", "left_semi")
-        .groupBy("product_id")
+        hist.groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("lines"), reorder_ratio().alias("reorder_ratio"))
         .where((F.col("lines") >= min_lines) & F.col("reorder_ratio").isNotNull())
+        .join(products.select("product_id"), "product_id", "left_semi")
     )
     best = per_product.orderBy(F.desc("reorder_ratio"), F.desc("lines"), F.asc("product_id")).limit(top)
     ranked = best.withColumn(

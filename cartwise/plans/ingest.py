@@ -7,11 +7,12 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.plans.features import build
+from cartwise.operators.features import FeatureBuild
+from cartwise.plans.features import build, feature_table_dir
 from cartwise.session import dataset_root
-from cartwise.sources import csv_lines
-from cartwise.sources.snapshots import write_snapshot
-from cartwise.sources.tables import read_table
+from cartwise.sources import csv_lines, exchange
+from cartwise.sources.snapshots import store_table, write_snapshot
+from cartwise.sources.tables import OrderTables, read_table
 from cartwise.schemas import CSV_TABLE_SCHEMAS
 
 
@@ -54,6 +55,23 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def features_from_loaded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the candidate feature table from the tables loaded out of this folder's CSV deliveries."""
+    tables = OrderTables.loaded(spark, posixpath.join(dataset_root(spark, data_dir), "loaded"))
+    return store_table(FeatureBuild(tables).table, feature_table_dir(spark, data_dir))
+
+
+def features_from_csv_files(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load the CSV files of a folder (``orders.csv`` and so on) into tables and build the feature table from them.
+
+    A malformed line fails the load before any feature is built.
+    """
+    root = posixpath.join(dataset_root(spark, csv_dir), "loaded")
+    for table in ("orders", "order_products__prior", "order_products__train", "products"):
+        write_snapshot(exchange.load_csv(spark, posixpath.join(csv_dir, f"{table}.csv"), table), posixpath.join(root, table))
+    return features_from_loaded_tables(spark, csv_dir)
+
+
 def materialize_feature_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the user, product and user-product feature grains and report their row counts."""
     fb = build(spark, data_dir)

@@ -149,10 +149,14 @@ def reorder_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rows_fingerprint(df: DataFrame) -> str:
-    """Order-independent fingerprint of a table's rows: the row count and the sum of 64-bit row hashes."""
+    """Order-independent fingerprint of a table's rows: the row count and the sum of 64-bit row hashes.
+
+    Hashes skip NULLs, so each row's hash covers which columns are NULL as well.
+    """
+    absent = [F.col(c).isNull() for c in df.columns]
     row = df.agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h"),
+        F.sum(F.xxhash64(*df.columns, *absent).cast("decimal(38,0)")).alias("h"),
     ).first()
     return f"{row['n']}-{row['h']}"
 
@@ -162,10 +166,11 @@ def model_search(spark: SparkSession, data_dir: str, fit: DataFrame) -> DataFram
 
     The search is the costliest step of every model job.  Its result is
     kept under the dataset root, keyed by the fit rows' fingerprint, the
-    grid and the fold count, so jobs over unchanged rows share one search
-    and any change to the rows starts a new one.
+    folds and all model settings, so jobs over unchanged rows share one search
+    and any change to the rows or settings starts a new one.
     """
-    key_text = f"{rows_fingerprint(fit)}|{model.GRID}|{prep.NUM_FOLDS}|{prep.FOLD_SEED}"
+    settings = (model.GRID, model.MAX_ITER, model.MODEL_SEED, model.model_partitions(spark), FEATURES, prep.NUM_FOLDS, prep.FOLD_SEED)
+    key_text = f"{rows_fingerprint(fit)}|{settings}"
     key = hashlib.md5(key_text.encode("utf-8")).hexdigest()
     table_dir = posixpath.join(dataset_root(spark, data_dir), "model_search", key)
     if latest_version(spark, table_dir) is not None:

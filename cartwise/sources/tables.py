@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.sources.snapshots import read_snapshot
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     df = spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
@@ -46,6 +48,12 @@ class OrderTables:
             products=read_table(spark, data_dir, "products", ["product_id", "aisle_id", "department_id"]),
         )
 
+    @classmethod
+    def loaded(cls, spark: SparkSession, folder: str) -> "OrderTables":
+        """The latest versions of the tables stored under ``folder`` from delivered CSV files."""
+        names = ("orders", "order_products__prior", "order_products__train", "products")
+        return cls(*[read_snapshot(spark, posixpath.join(folder, name)) for name in names])
+
 
 def prior_orders(orders: DataFrame) -> DataFrame:
     """History orders: ``eval_set`` exactly ``prior`` (case and spaces matter)."""

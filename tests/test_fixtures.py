@@ -214,3 +214,17 @@ def test_history_shape_and_late_arrivals(spark):
     assert (flags[3]["no_target"], flags[3]["numbering_broken"]) == (True, False)
     late = quality.late_orders(orders).collect()
     assert [(r["order_id"], r["lag_seconds"]) for r in late] == [(32, 90)]
+
+
+def test_csv_files_lead_to_the_same_feature_table(spark, fixture_dir, scratch_dir):
+    from cartwise.plans.ingest import features_from_csv_files
+    from cartwise.schemas import CSV_TABLE_SCHEMAS
+
+    files = {"orders": ORDERS, "order_products__prior": PRIOR, "order_products__train": TRAIN, "products": PRODUCTS}
+    for table, rows in files.items():
+        with open(os.path.join(scratch_dir, f"{table}.csv"), "w", newline="") as out:
+            csv.writer(out).writerows([CSV_TABLE_SCHEMAS[table].fieldNames(), *rows])
+    got = features_from_csv_files(spark, scratch_dir)
+    want = features.feature_table_build(spark, fixture_dir)
+    assert got.count() == len(EXPECTED)
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0

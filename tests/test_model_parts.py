@@ -1,8 +1,9 @@
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from cartwise.operators import model, prep
+from cartwise.operators import evaluation, model, prep
 
 
 def test_lower_median_picks_the_lower_middle_value(spark):
@@ -21,7 +22,7 @@ def test_grouped_medians_equal_separate_medians(spark):
         assert grouped[(g, "x")] == alone["x"]
 
 
-def test_planted_signal_is_learnt(spark):
+def test_planted_signal_is_learnt(spark, scratch_dir):
     # Made-up candidates: label 1 exactly when a strong feature is high, plus noise features.
     import random
 
@@ -46,6 +47,11 @@ def test_planted_signal_is_learnt(spark):
 
     auc = area_under_roc(scored, "probability", "reordered").first()["auc"]
     assert auc > 0.9
+    path = os.path.join(scratch_dir, "model")
+    fitted.write().save(path)
+    again = model.score(PipelineModel.load(path), validation)
+    keys = ("user_id", "product_id", "probability")
+    assert sorted(map(tuple, again.select(*keys).collect())) == sorted(map(tuple, scored.select(*keys).collect()))
     metrics = model.cross_validate(fit, grid=model.GRID[:2]).collect()
     assert len(metrics) == 2 and all(0.8 < r["avg_auc"] <= 1 for r in metrics)
 
@@ -113,3 +119,33 @@ def test_blocked_previous_matches_lag(spark):
     assert sorted(map(tuple, got.select("k", "n", "p").collect()), key=lambda r: (r[0], r[1])) == sorted(
         map(tuple, want.select("k", "n", "p").collect()), key=lambda r: (r[0], r[1])
     )
+
+
+def test_best_setting_takes_the_earliest_of_equals(spark):
+    schema = "grid_index INT, avg_auc DOUBLE"
+    metrics = spark.createDataFrame([(3, 0.8), (1, 0.8), (0, 0.7), (2, None)], schema)
+    assert model.best_setting(metrics).first()["grid_index"] == 1
+    assert model.best_setting(metrics, larger_is_better=False).first()["grid_index"] == 0
+
+
+def test_fingerprint_tells_where_nulls_are(spark):
+    from cartwise.plans.training import rows_fingerprint
+
+    schema = "a INT, b INT"
+    assert rows_fingerprint(spark.createDataFrame([(None, 5)], schema)) != rows_fingerprint(spark.createDataFrame([(5, None)], schema))
+
+
+def test_lift_by_decile_of_twenty_rows(spark):
+    # Probabilities 0.05 .. 1.00; the upper half is positive, one label is unknown.
+    rows = [(k / 20, None if k == 20 else int(k > 10)) for k in range(1, 21)] + [(None, 1)]
+    got = {r["decile"]: r for r in evaluation.lift_by_decile(spark.createDataFrame(rows, "probability DOUBLE, label INT")).collect()}
+    assert sorted(got) == list(range(10)) and all(r["rows"] == 2 for r in got.values())
+    assert [got[d]["observed_rate"] for d in range(10)] == [1.0] * 5 + [0.0] * 5
+    assert abs(got[0]["mean_probability"] - 0.975) < 1e-9 and abs(got[0]["lift"] - 19 / 9) < 1e-9
+
+
+def test_binned_area_is_close_to_the_exact_one(spark):
+    rows = [((k * 37 % 5000) / 5000, int(k * 37 % 5000 > k % 4000)) for k in range(5000)] + [(None, 1), (0.5, None), (1.5, 1)]
+    df = spark.createDataFrame(rows, "score DOUBLE, label INT")
+    exact = evaluation.area_under_roc(df, "score", "label").first()["auc"]
+    assert abs(evaluation.binned_area_under_roc(df, "score", "label").first()["auc"] - exact) < 0.01

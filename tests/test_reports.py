@@ -55,3 +55,14 @@ def test_user_sample_keeps_whole_histories_whatever_the_partitioning(spark, data
     share = users.count() / orders.select("user_id").distinct().count()
     assert 0.002 < share < 0.03
     assert sample.columns == orders.columns and sample.where(F.col("order_id").isNull()).count() == 0
+
+
+def test_name_keys_ignore_case_and_any_white_space(spark):
+    from cartwise.operators.quality import product_name_cleanup
+
+    names = ["\u039f\u0394\u039f\u03a3", "\u03bf\u03b4\u03bf\u03c3", "\u00a0Oat\u3000\u00a0 Milk ", "oat milk", "\u0130zmir", "izmir", " \u00a0", None]
+    rows = spark.createDataFrame(list(enumerate(names)), "product_id BIGINT, product_name STRING")
+    got = {r["product_id"]: r for r in product_name_cleanup(rows).collect()}
+    assert got[0]["name_key"] == got[1]["name_key"] and got[4]["name_key"] == got[5]["name_key"] == "izmir"
+    assert got[2]["clean_name"] == "Oat Milk" and got[2]["name_key"] == got[3]["name_key"]
+    assert got[6]["clean_name"] is None and got[7]["name_key"] is None

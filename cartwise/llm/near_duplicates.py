@@ -9,7 +9,8 @@
    near copies costs a link or two per member, and no link between different
    groups is lost.
 4. The packed bits give a collision-corrected estimate that discards hopeless
-   pairs; the rest are compared on their whole sets.
+   pairs, and a parity map of each set bounds how much two sets can share.  The
+   rest are compared on their whole sets.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ BITS = 2
 LANES = 64 // BITS
 #: Pairs estimated this far below the threshold are discarded: five standard errors of the estimate.
 ESTIMATE_MARGIN = 0.2
+#: Bits of the parity map.  Two maps differ in no more places than their sets do.
+PARITY_BITS = 1024
 
-SKETCH_SCHEMA = "doc_id long, n_shingles long, set_id binary, bands array<long>, low_bits array<long>"
+SKETCH_SCHEMA = "doc_id long, n_shingles long, set_id binary, bands array<long>, low_bits array<long>, parity array<long>"
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -58,6 +61,12 @@ def minima(hashes: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.nd
     return least
 
 
+def parity_map(hashes: np.ndarray) -> np.ndarray:
+    """One bit per cell of a small table: whether an odd number of the set's hashes fall there."""
+    held = np.bincount((hashes & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((held & 1).astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     random = np.random.default_rng(8)
     count = BANDS * ROWS
@@ -68,7 +77,7 @@ def sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
     packing = np.uint64(BITS) * (np.arange(count, dtype=np.uint64) % np.uint64(LANES))
     words = range(0, count, LANES)
     for batch in batches:
-        sizes, ids, bands, packed = [], [], [], []
+        sizes, ids, bands, packed, parities = [], [], [], [], []
         for hashes in shingle_sets(batch.column("text"), width):
             sizes.append(len(hashes))
             if not len(hashes):
@@ -78,6 +87,7 @@ def sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
             least = minima(hashes, factors, shifts).astype(np.uint64)
             bands.append(mix((mix(least.reshape(BANDS, ROWS) + weights) * weights).sum(axis=1) + band_salt))
             packed.append(np.add.reduceat((mix(least) & np.uint64((1 << BITS) - 1)) << packing, words))
+            parities.append(parity_map(hashes))
         filled = np.array([i is not None for i in ids], dtype=np.int64)
         flat = lambda parts: np.concatenate(parts).view(np.int64) if parts else np.empty(0, np.int64)
         yield pa.RecordBatch.from_arrays(
@@ -87,8 +97,9 @@ def sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
                 binary_column(ids),
                 list_column(flat(bands), filled * BANDS, pa.int64()),
                 list_column(flat(packed), filled * len(words), pa.int64()),
+                list_column(flat(parities), filled * (PARITY_BITS // 64), pa.int64()),
             ],
-            names=["doc_id", "n_shingles", "set_id", "bands", "low_bits"],
+            names=["doc_id", "n_shingles", "set_id", "bands", "low_bits", "parity"],
         )
 
 
@@ -113,16 +124,38 @@ def similar(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.Re
         yield batch.select(["left", "right"]).filter(pa.array(keep, pa.bool_()))
 
 
-def estimate(left: str, right: str) -> Column:
+def estimate(left: Column, right: Column) -> Column:
     """Similarity from the share of equal low bits, corrected for minima that agree by chance."""
     lanes = F.lit(sum(1 << (BITS * lane) for lane in range(LANES)))
-    differing = F.expr(f"zip_with({left}, {right}, (a, b) -> a ^ b)")
-    folded = F.transform(differing, lambda x: F.bit_count(x.bitwiseOR(F.shiftright(x, 1)).bitwiseAND(lanes)))
-    unequal = F.aggregate(folded, F.lit(0), lambda total, n: total + n)
+    unequal = F.lit(0)
+    for i in range(-(-BANDS * ROWS // LANES)):
+        differing = left[i].bitwiseXOR(right[i])
+        unequal += F.bit_count(differing.bitwiseOR(F.shiftright(differing, 1)).bitwiseAND(lanes))
     chance = 2.0**-BITS
     return (1 - unequal / F.lit(float(BANDS * ROWS)) - chance) / (1 - chance)
 
 
+def can_be_similar(left: str, right: str, threshold: int) -> Column:
+    """False for pairs of nodes whose sketches rule out the threshold.
+
+    Similar sets differ in a limited number of shingles, and so do their parity
+    maps.  Where many shingles share a cell, maps differ in fewer places; the
+    limit is then what is expected at the threshold and six standard errors.
+    """
+    side = lambda name: (F.col(f"{name}_sketch.{field}") for field in ("n_shingles", "low_bits", "parity"))
+    (left_size, left_bits, left_parity), (right_size, right_bits, right_parity) = side(left), side(right)
+    differing = F.lit(0)
+    for i in range(PARITY_BITS // 64):
+        differing += F.bit_count(left_parity[i].bitwiseXOR(right_parity[i]))
+    most = (left_size + right_size) * F.lit((100 - threshold) / (100 + threshold))
+    expected = PARITY_BITS / 2 * (1 - F.exp(-2 * most / PARITY_BITS))
+    return (
+        (100 * F.least(left_size, right_size) >= threshold * F.greatest(left_size, right_size))
+        & (differing <= F.least(most + 1e-6, expected + 3 * PARITY_BITS**0.5))
+        & (estimate(left_bits, right_bits) >= threshold / 100 - ESTIMATE_MARGIN)
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
     """Group documents linked by shingle sets with a Jaccard similarity of ``threshold`` percent or more.
 
@@ -140,14 +173,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: int = 80)
     linkable = sketches.where("doc_id is not null and set_id is not null")
     nodes = (
         linkable.groupBy("set_id")
-        .agg(F.min("doc_id").alias("node"), F.first(F.struct("bands", "low_bits")).alias("sketch"))
-        .select("set_id", "node", "sketch.*")
+        .agg(F.min("doc_id").alias("node"), F.first(F.struct("bands", "n_shingles", "low_bits", "parity")).alias("sketch"))
         .checkpoint()
     )
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
+    members = nodes.select("node", F.explode("sketch.bands").alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
     crowded = members.join(leaders.drop("n"), "bucket").checkpoint()
-    bits = nodes.select("node", "low_bits")
+    sketched = nodes.select("node", "sketch")
 
     first = crowded.where("node != leader").select(F.col("node").alias("left"), F.col("leader").alias("right")).distinct()
     needed = crowded.select("node").distinct()
@@ -158,19 +190,19 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: int = 80)
         .checkpoint()
     )
 
-    def with_bits(pairs: DataFrame) -> DataFrame:
-        return pairs.join(bits.toDF("left", "left_bits"), "left").join(bits.toDF("right", "right_bits"), "right")
-
     def confirmed(pairs: DataFrame) -> DataFrame:
-        likely = with_bits(pairs).where(estimate("left_bits", "right_bits") >= threshold / 100 - ESTIMATE_MARGIN)
         return (
-            likely.select("left", "right")
-            .join(sets.toDF("left", "left_set"), "left")
+            pairs.join(sets.toDF("left", "left_set"), "left")
             .join(sets.toDF("right", "right_set"), "right")
             .mapInArrow(partial(similar, threshold=threshold), "left long, right long")
         )
 
-    links = confirmed(first).checkpoint()
+    likely = (
+        first.join(sketched.toDF("left", "left_sketch"), "left")
+        .join(sketched.toDF("right", "right_sketch"), "right")
+        .where(can_be_similar("left", "right", threshold))
+    )
+    links = confirmed(likely.select("left", "right")).checkpoint()
     groups = connected_components(links, "left", "right").checkpoint()
 
     placed = crowded.join(groups, "node", "left").select(
@@ -179,16 +211,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: int = 80)
     shares = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     mixed = shares.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
     mixed = mixed.where("parts > 1").select("bucket", "main")
-    open_buckets = placed.join(mixed, "bucket").join(nodes.drop("set_id"), "node").checkpoint()
-    side = lambda name: [F.col(old).alias(f"{name}{new}") for old, new in (("node", ""), ("component", "_component"), ("low_bits", "_bits"), ("bands", "_bands"))]
+    open_buckets = placed.join(mixed, "bucket").join(sketched, "node").checkpoint()
+    side = lambda name: [F.col(old).alias(f"{name}{new}") for old, new in (("node", ""), ("component", "_component"), ("sketch", "_sketch"))]
     outsiders = open_buckets.where("component != main").select("bucket", *side("left"))
     others = open_buckets.select("bucket", *side("right"), F.expr("component = main").alias("in_main"))
-    hopeful = estimate("left_bits", "right_bits") >= threshold / 100 - ESTIMATE_MARGIN
     # A pair that shares many buckets comes from the first of them alone.
-    once = F.array_min(F.array_intersect("left_bands", "right_bands")) == F.col("bucket")
+    once = F.array_min(F.array_intersect("left_sketch.bands", "right_sketch.bands")) == F.col("bucket")
     second = (
         outsiders.join(others, "bucket")
-        .where(F.expr("left_component != right_component and (in_main or left < right)") & hopeful & once)
+        .where(F.expr("left_component != right_component and (in_main or left < right)") & can_be_similar("left", "right", threshold) & once)
         .select("left", "right")
         .distinct()
         .join(first, ["left", "right"], "left_anti")

@@ -173,10 +173,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: int = 80)
     linkable = sketches.where("doc_id is not null and set_id is not null")
     nodes = (
         linkable.groupBy("set_id")
-        .agg(F.min("doc_id").alias("node"), F.first(F.struct("bands", "n_shingles", "low_bits", "parity")).alias("sketch"))
+        .agg(F.min("doc_id").alias("node"), F.first(F.struct("bands", F.struct("n_shingles", "low_bits", "parity").alias("sketch"))).alias("held"))
+        .select("set_id", "node", "held.*")
         .checkpoint()
     )
-    members = nodes.select("node", F.explode("sketch.bands").alias("bucket"))
+    members = nodes.select("node", F.explode("bands").alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
     crowded = members.join(leaders.drop("n"), "bucket").checkpoint()
     sketched = nodes.select("node", "sketch")
@@ -215,22 +216,29 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: int = 80)
     side = lambda name: [F.col(old).alias(f"{name}{new}") for old, new in (("node", ""), ("component", "_component"), ("sketch", "_sketch"))]
     outsiders = open_buckets.where("component != main").select("bucket", *side("left"))
     others = open_buckets.select("bucket", *side("right"), F.expr("component = main").alias("in_main"))
-    # A pair that shares many buckets comes from the first of them alone.
-    once = F.array_min(F.array_intersect("left_sketch.bands", "right_sketch.bands")) == F.col("bucket")
     second = (
         outsiders.join(others, "bucket")
-        .where(F.expr("left_component != right_component and (in_main or left < right)") & can_be_similar("left", "right", threshold) & once)
+        .where(F.expr("left_component != right_component and (in_main or left < right)") & can_be_similar("left", "right", threshold))
         .select("left", "right")
         .distinct()
         .join(first, ["left", "right"], "left_anti")
         .join(first.toDF("right", "left"), ["left", "right"], "left_anti")
     )
-    later = confirmed(second).checkpoint()
-    if not later.isEmpty():
-        groups = connected_components(links.union(later), "left", "right").checkpoint()
-
-    sets_to_nodes = nodes.select("set_id", "node").join(groups, "node", "left")
-    components = sets_to_nodes.select("set_id", F.coalesce("component", "node").alias("component_id"))
+    # The later links join whole components, so only those are merged.
+    between = (
+        confirmed(second)
+        .join(groups.toDF("left", "left_component"), "left", "left")
+        .join(groups.toDF("right", "right_component"), "right", "left")
+        .select(F.coalesce("left_component", "left").alias("left"), F.coalesce("right_component", "right").alias("right"))
+    )
+    merged = connected_components(between, "left", "right").toDF("component", "merged")
+    components = (
+        nodes.select("set_id", "node")
+        .join(groups, "node", "left")
+        .select("set_id", F.coalesce("component", "node").alias("component"))
+        .join(merged, "component", "left")
+        .select("set_id", F.coalesce("merged", "component").alias("component_id"))
+    )
     identified = sketches.select("doc_id", "n_shingles", "set_id")
     return (
         identified.join(components, "set_id", "left")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from cartwise.llm.decontamination import find_benchmark_leaks
-from cartwise.llm.near_duplicates import near_duplicate_groups
+from cartwise.llm.near_duplicates import near_duplicate_groups, parity_map
 from cartwise.llm.nearest_vectors import top_inner_products
 from cartwise.llm.repeated_passages import remove_repeated_passages
 
@@ -109,3 +109,12 @@ def test_empty_tables_give_empty_results(spark):
     assert remove_repeated_passages(docs).count() == 0
     assert find_benchmark_leaks(docs, items).count() == 0
     assert top_inner_products(vectors, vectors).count() == 0
+
+
+def test_parity_maps_differ_in_no_more_places_than_their_sets():
+    random = np.random.default_rng(1)
+    for size, changed in ((0, 1), (5, 5), (150, 20), (5000, 900)):
+        shared, left, right = (random.integers(0, 1 << 63, n, np.uint64) for n in (size, changed, changed))
+        maps = [parity_map(np.unique(np.concatenate([shared, own]))) for own in (left, right)]
+        differing = sum(int(x).bit_count() for x in (maps[0] ^ maps[1]).view(np.uint64))
+        assert differing <= 2 * changed

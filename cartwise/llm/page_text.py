@@ -6,9 +6,10 @@ same occurrence vector and form an equivalence class.  A class found in all
 pages is part of the host's template: its texts are boilerplate, its slots the
 frame.  What stands in the remaining slots is the page's own text.
 
-Elements that never hold an article (navigation, forms, adverts and the like)
-are skipped outright.  Where a page marks its article, only the text inside
-counts, and all of it does, even a sentence that every page repeats.
+Elements beside the article (navigation, forms, adverts and the like) are
+skipped, but never one that holds the article itself.  Where a page marks its
+article, only marked text counts, unless the marks are on short teasers beside
+a longer text.  The template is taken off marked pages too.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ LEAST_PAGES = 5
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*>|([^<]++|<)""", re.S
 )
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 RAW = {"script", "style", "title", "textarea", "noscript", "iframe", "template", "svg"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -38,75 +39,137 @@ BLOCKS = set(
     "header hr li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 SKIPPED = {"nav", "header", "footer", "aside", "form", "head", "button", "select", "dialog", "menu"}
+#: Whole class names, ids and roles of elements beside the article.
 SKIPPED_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr "
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar widget".split()
+    "sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot ad-wrapper comment-list comments-area comments-section cookie-banner cookie-consent cookie-notice "
+    "contentinfo main-menu main-nav nav-menu newsletter-signup page-footer related-articles related-posts share-buttons sharedaddy "
+    "side-bar site-footer site-header site-nav social-links social-share widget-area".split()
 )
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that end by themselves where the next block begins.
 OPEN_ENDED = {"p", "li", "dt", "dd", "td", "th", "tr", "h1", "h2", "h3", "h4", "h5", "h6"}
 
 
-def names_of(attributes: str) -> set[str]:
-    return {word for value in NAMES.findall(attributes) for word in re.split(r"[^a-z0-9]+", value.lower()) if word}
+def names_of(attributes: str, kinds: tuple[str, ...] = ("class", "id", "role")) -> set[str]:
+    """Whole names in the given attributes of an element."""
+    return {name for kind, value in NAMES.findall(attributes) if kind.lower() in kinds for name in value.strip("\"'").lower().split()}
 
 
-def blocks_of(page: str) -> tuple[list[tuple[bool, str]], Counter]:
-    """Text blocks in page order (whether inside an article, and the text), and how often each slot is opened."""
-    found, parts, slots = [], [], Counter()
-    articles, skipped, depth, at = 0, None, 0, 0
+class Page:
+    """Pieces of text in page order, with the elements around them that decide whether they count.
 
-    def close() -> None:
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text:
-            found.append((articles > 0, text))
-        parts.clear()
+    Asides are elements that are skipped unless they hold the article; number 0
+    is the page itself.  Marks are ``article`` and ``main`` elements.
+    """
 
-    while match := MARKUP.match(page, at):
-        at = match.end()
-        closing, name, attributes, text = match.groups()
-        if text is not None:
-            if skipped is None:
-                parts.append(text)
-            continue
-        if name is None:
-            continue
-        name = name.lower()
-        if name in RAW and not closing:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-            continue
-        if skipped is not None:
-            if skipped in OPEN_ENDED and (name in BLOCKS):
-                skipped = None
-                if closing:
-                    continue
-            else:
-                if name == skipped:
-                    depth += -1 if closing else 1
-                    if depth == 0:
-                        skipped = None
+    def __init__(self, page: str):
+        #: Aside, mark and text of each piece; a piece without text ends a block.
+        self.pieces: list[tuple[int, int, str | None]] = []
+        self.asides, self.marks, self.slots = [(0, "")], [], Counter()
+        #: Aside and outermost mark of each main heading.
+        self.titles: set[tuple[int, int]] = set()
+        opened, marked, at = [], [], 0
+        while match := MARKUP.match(page, at):
+            at = match.end()
+            closing, name, attributes, text = match.groups()
+            aside, mark = opened[-1][2] if opened else 0, marked[-1] if marked else -1
+            if text is not None:
+                self.pieces.append((aside, mark, text))
+                continue
+            if name is None:
+                continue
+            name = name.lower()
+            if name in RAW and not closing:
+                end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
+                at = end.end() if end else len(page)
+                continue
+            if name == "br":
+                self.pieces.append((aside, mark, " "))
+            if name in VOID and name != "hr":
                 continue
-        if name == "br":
-            parts.append(" ")
-        if name in VOID and name != "hr":
-            continue
-        if name in BLOCKS:
-            close()
-        if closing:
-            articles -= name in ("article", "main") and articles > 0
-            continue
-        own = names_of(attributes) if attributes else set()
-        if name in BLOCKS or own:
-            slots[".".join([name, *sorted(own)])] += 1
-        kept_header = name == "header" and articles
-        if (name in SKIPPED and not kept_header) or (name not in ("html", "body", "main") and own & SKIPPED_NAMES):
-            skipped, depth = name, 1
-            continue
-        if name in BLOCKS:
-            articles += name in ("article", "main")
-    close()
-    return found, slots
+            if name in BLOCKS:
+                self.pieces.append((aside, mark, None))
+            ended = False
+            for i, entry in enumerate(opened):
+                open_ended = entry[0] in OPEN_ENDED and name in BLOCKS
+                if entry[0] == name:
+                    entry[1] += -1 if closing else 1
+                if open_ended or entry[1] == 0:
+                    ended = bool(closing) and entry[0] == name
+                    del marked[entry[3] :], opened[i:]
+                    break
+            if ended:
+                continue
+            if closing:
+                if name in ("article", "main") and len(marked) > (opened[-1][3] if opened else 0):
+                    marked.pop()
+                continue
+            kinds = ("class", "role") if name in HEADINGS else ("class", "id", "role")
+            names = names_of(attributes, kinds) if attributes else set()
+            if name in BLOCKS or names:
+                self.slots[".".join([name, *sorted(names)])] += 1
+            beside = name in SKIPPED and not (name == "header" and marked)
+            if beside or (name not in ("html", "body", "main") and names & SKIPPED_NAMES):
+                self.asides.append((opened[-1][2] if opened else 0, name))
+                opened.append([name, 1, len(self.asides) - 1, len(marked)])
+            if name == "h1":
+                self.titles.add((aside, marked[0] if marked else -1))
+            if name in ("article", "main"):
+                self.marks.append((marked[-1] if marked else -1, opened[-1][2] if opened else 0))
+                marked.append(len(self.marks) - 1)
+
+    def blocks(self) -> list[tuple[bool, str]]:
+        """Text blocks outside of asides: whether each counts as main text as far as the marks tell, and the text."""
+        sizes = Counter()
+        for aside, mark, text in self.pieces:
+            if text:
+                sizes[aside, mark] += len(text.strip())
+        held = [0] * len(self.asides)
+        for (aside, _), size in sizes.items():
+            held[aside] += size
+        for aside in range(len(held) - 1, 0, -1):
+            held[self.asides[aside][0]] += held[aside]
+        # A form around most of the page wraps it, so what it holds stands in the element around the form.
+        place = [0]
+        for aside, (around, name) in enumerate(self.asides[1:], 1):
+            place.append(place[around] if name == "form" and 2 * held[aside] > held[0] else aside)
+        own, plain = [0] * len(self.marks), 0
+        for (aside, mark), size in sizes.items():
+            if mark < 0:
+                plain += size * (place[aside] == 0)
+            elif place[self.marks[mark][1]] == place[aside]:
+                own[mark] += size
+        for mark in range(len(own) - 1, -1, -1):
+            outer, aside = self.marks[mark]
+            if outer >= 0 and place[self.marks[outer][1]] == place[aside]:
+                own[outer] += own[mark]
+        # The longest marked text is the article, unless there is more text without a mark: then marks are on teasers.
+        # A short article is known by the only main heading.
+        article = outermost = max(range(len(own)), key=own.__getitem__, default=-1)
+        while outermost >= 0 and self.marks[outermost][0] >= 0:
+            outermost = self.marks[outermost][0]
+        titled = {mark for aside, mark in self.titles if mark >= 0 or place[aside] == 0} == {outermost}
+        trusted = article >= 0 and own[article] > 0 and (own[article] >= plain or titled)
+        shown, around = {0}, self.marks[article][1] if trusted else 0
+        while around:
+            shown.add(place[around])
+            around = self.asides[around][0]
+        found, parts, inside = [], [], False
+        for aside, mark, text in [*self.pieces, (0, -1, None)]:
+            if place[aside] not in shown:
+                continue
+            if text is not None:
+                parts.append(text)
+                inside = mark >= 0
+            elif parts:
+                block = " ".join(html.unescape("".join(parts)).split())
+                if block:
+                    found.append((inside or not trusted, block))
+                parts = []
+        return found
 
 
 def hashed(text: str) -> int:
@@ -119,9 +182,10 @@ def page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hosts, tokens, parts = [], [], []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            blocks, slots = blocks_of(page or "")
-            counts = Counter({hashed(slot): count for slot, count in slots.items()})
-            counts.update(hashed(text) for inside, text in blocks if not inside)
+            parsed = Page(page or "")
+            blocks = parsed.blocks()
+            counts = Counter({hashed(slot): count for slot, count in parsed.slots.items()})
+            counts.update(hashed(text) for _, text in blocks)
             identity = hashed(page or "")
             hosts += [host] * (len(counts) + 1)
             tokens += [None, *counts]
@@ -134,13 +198,8 @@ def page_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for page, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist()):
-            blocks, _ = blocks_of(page)
-            if any(inside for inside, _ in blocks):
-                own = [text for inside, text in blocks if inside]
-            else:
-                shared = set(template or ())
-                own = [text for _, text in blocks if hashed(text) not in shared]
-            texts.append("\n\n".join(own))
+            shared = set(template or ())
+            texts.append("\n\n".join(text for counts, text in Page(page).blocks() if counts and hashed(text) not in shared))
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"]
         )

@@ -87,3 +87,20 @@ def test_main_text_leaves_the_frame_out(spark):
     pages += [(10, "http://b.example/", frame % "<article><h1>T</h1><p>B<script>x('</p>')</script></p></article>"), (11, None, None)]
     got = {r.page_id: r.text for r in extract_page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got == {**{i: f"Story {i} & more\n\nEnd {i}" for i in range(6)}, 10: "T\n\nB", 11: ""}
+
+
+def test_main_text_survives_wrappers_and_teasers(spark):
+    story = "<h2 id='related'>Related work</h2><p>A long story of the day.</p>"
+    text = "Related work\n\nA long story of the day."
+    pages = {
+        f"<div class='layout with-sidebar'><article>{story}</article></div>": text,
+        f"<div class='sidebar'><article>{story}</article></div><aside><article>More</article></aside>": text,
+        f"<article class='has-comments'>{story}<div class='comments'><article>Nice</article></div></article>": text,
+        f"<form id='form1'><nav>Home</nav><div>{story}</div></form>": text,
+        f"<form id='form1'><nav>Home</nav><main>{story}</main><p>Imprint</p></form>": text,
+        f"<div>{story}</div><article class='card'>Teaser</article>": f"{text}\n\nTeaser",
+        f"<div>{story}</div><form><p>Sign up</p></form><li class='ad'>Buy<p>End": f"{text}\n\nEnd",
+    }
+    rows = [(i, f"http://{i}.example/", page) for i, page in enumerate(pages)]
+    got = {r.page_id: r.text for r in extract_page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == dict(enumerate(pages.values()))

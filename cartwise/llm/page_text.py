@@ -1,10 +1,11 @@
 """Main text of web pages, by deducing the template that pages of one host share.
 
-Tokens of a page are its slots (a block element with its class) and the texts
-in them.  Tokens that occur equally often in every page of a host have the
-same occurrence vector and form an equivalence class.  A class found in all
-pages is part of the host's template: its texts are boilerplate, its slots the
-frame.  What stands in the remaining slots is the page's own text.
+Tokens that occur in the same pages of a host form an equivalence class.
+Classes found in most pages are the host's template, and their texts are
+boilerplate.  Classes nest: one that stands in an element of a certain class is
+judged among the pages that have such an element, so the frame of a section
+counts as template too.  All tokens of a class occur in equally many pages, so
+judging each token by its pages accepts the same tokens as judging the classes.
 
 Elements beside the article (navigation, forms, adverts and the like) are
 skipped, but never one that holds the article itself.  Where a page marks its
@@ -24,8 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A host needs this many different pages before tokens they all share count as template.
+#: A text of the template stands in this many different pages at least, and in more than half of those with its frame.
 LEAST_PAGES = 5
+#: Frames in a smaller share of a host's pages are not judged, which bounds the template by the size of a page.
+LEAST_SHARE = 0.1
+#: How many nested frames around a text are looked at.
+FRAMES = 8
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*>|([^<]++|<)""", re.S
@@ -68,10 +73,13 @@ class Page:
     def __init__(self, page: str):
         #: Aside, mark and text of each piece; a piece without text ends a block.
         self.pieces: list[tuple[int, int, str | None]] = []
-        self.asides, self.marks, self.slots = [(0, "")], [], Counter()
+        self.asides, self.marks = [(0, "")], []
+        #: Where in ``pieces`` the frames change, and the classes of the frames from there on.
+        self.frames: list[tuple[int, tuple[str, ...]]] = [(0, ())]
         #: Aside and outermost mark of each main heading.
         self.titles: set[tuple[int, int]] = set()
         opened, marked, at = [], [], 0
+        containers, depths = [], Counter()
         while match := MARKUP.match(page, at):
             at = match.end()
             closing, name, attributes, text = match.groups()
@@ -92,6 +100,23 @@ class Page:
                 continue
             if name in BLOCKS:
                 self.pieces.append((aside, mark, None))
+            if name in BLOCKS and name not in OPEN_ENDED and name != "hr":
+                if not closing:
+                    # Names with digits tell single pages apart, not kinds of frames.
+                    names = sorted(x for x in names_of(attributes, ("class",)) if not re.search(r"\d", x)) if attributes else []
+                    frames = self.frames[-1][1]
+                    containers.append((name, frames))
+                    depths[name] += 1
+                    if names:
+                        self.frames.append((len(self.pieces), (*frames, ".".join(names))[-FRAMES:]))
+                elif depths[name]:
+                    while True:
+                        last, frames = containers.pop()
+                        depths[last] -= 1
+                        if last == name:
+                            break
+                    if frames != self.frames[-1][1]:
+                        self.frames.append((len(self.pieces), frames))
             ended = False
             for i, entry in enumerate(opened):
                 open_ended = entry[0] in OPEN_ENDED and name in BLOCKS
@@ -109,8 +134,6 @@ class Page:
                 continue
             kinds = ("class", "role") if name in HEADINGS else ("class", "id", "role")
             names = names_of(attributes, kinds) if attributes else set()
-            if name in BLOCKS or names:
-                self.slots[".".join([name, *sorted(names)])] += 1
             beside = name in SKIPPED and not (name == "header" and marked)
             if beside or (name not in ("html", "body", "main") and names & SKIPPED_NAMES):
                 self.asides.append((opened[-1][2] if opened else 0, name))
@@ -121,8 +144,8 @@ class Page:
                 self.marks.append((marked[-1] if marked else -1, opened[-1][2] if opened else 0))
                 marked.append(len(self.marks) - 1)
 
-    def blocks(self) -> list[tuple[bool, str]]:
-        """Text blocks outside of asides: whether each counts as main text as far as the marks tell, and the text."""
+    def blocks(self) -> list[tuple[bool, tuple[str, ...], str]]:
+        """Text blocks outside of asides: whether each counts as main text as far as the marks tell, its frames and the text."""
         sizes = Counter()
         for aside, mark, text in self.pieces:
             if text:
@@ -157,17 +180,21 @@ class Page:
         while around:
             shown.add(place[around])
             around = self.asides[around][0]
-        found, parts, inside = [], [], False
-        for aside, mark, text in [*self.pieces, (0, -1, None)]:
+        found, parts, inside, frames = [], [], False, ()
+        changes = [*self.frames, (len(self.pieces) + 1, ())]
+        change = 0
+        for at, (aside, mark, text) in enumerate([*self.pieces, (0, -1, None)]):
+            while changes[change + 1][0] <= at:
+                change += 1
             if place[aside] not in shown:
                 continue
             if text is not None:
                 parts.append(text)
-                inside = mark >= 0
+                inside, frames = mark >= 0, changes[change][1]
             elif parts:
                 block = " ".join(html.unescape("".join(parts)).split())
                 if block:
-                    found.append((inside or not trusted, block))
+                    found.append((inside or not trusted, frames, block))
                 parts = []
         return found
 
@@ -177,21 +204,29 @@ def hashed(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8"), digest_size=8).digest(), signed=True)
 
 
+def tokens_of(frames: tuple[str, ...], text: str) -> dict[int, int]:
+    """Tokens of a text, one for the whole page and one for each frame around it, with the frame of each."""
+    return {hashed(f"{frame}\n{text}"): hashed(frame) for frame in ("", *frames)}
+
+
 def page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page and token, its part of the token's occurrence vector."""
+    """Per page with text, a hash of all its text and its tokens; a frame is a token of itself."""
     for batch in batches:
-        hosts, tokens, parts = [], [], []
+        hosts, pages, tokens, frames = [], [], [], []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            parsed = Page(page or "")
-            blocks = parsed.blocks()
-            counts = Counter({hashed(slot): count for slot, count in parsed.slots.items()})
-            counts.update(hashed(text) for _, text in blocks)
-            identity = hashed(page or "")
-            hosts += [host] * (len(counts) + 1)
-            tokens += [None, *counts]
-            parts += [identity, *(hashed(f"{identity} {count}") for count in counts.values())]
-        columns = [pa.array(hosts, pa.string()), pa.array(tokens, pa.int64()), pa.array(parts, pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, names=["host", "token", "part"])
+            blocks = Page(page or "").blocks()
+            if blocks:
+                found = {}
+                for _, around, text in blocks:
+                    found |= tokens_of(around, text)
+                found |= {frame: frame for frame in set(found.values())}
+                hosts.append(host)
+                pages.append(hashed("\n".join(text for _, _, text in blocks)))
+                tokens.append(list(found))
+                frames.append(list(found.values()))
+        many = pa.list_(pa.int64())
+        columns = [pa.array(hosts, pa.string()), pa.array(pages, pa.int64()), pa.array(tokens, many), pa.array(frames, many)]
+        yield pa.RecordBatch.from_arrays(columns, names=["host", "page", "tokens", "frames"])
 
 
 def page_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +234,8 @@ def page_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for page, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist()):
             shared = set(template or ())
-            texts.append("\n\n".join(text for counts, text in Page(page).blocks() if counts and hashed(text) not in shared))
+            own = [text for counts, frames, text in Page(page).blocks() if counts and not (shared and shared & tokens_of(frames, text).keys())]
+            texts.append("\n\n".join(own))
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"]
         )
@@ -208,16 +244,24 @@ def page_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def host_templates(pages: DataFrame) -> DataFrame:
     """Per host, the tokens of its template.
 
-    Only sums per token are shuffled.  The vector of a token is the sum of one
-    hash per page and count, so equal sums mean equal vectors, whatever the
-    number of pages.  A template holds no more tokens than a single page.
+    Pages with the same text count once, and pages without text do not count.
     """
-    tokens = pages.mapInArrow(page_tokens, "host string, token long, part long")
-    vectors = tokens.groupBy("host", "token").agg(F.sum(F.col("part").cast("decimal(20,0)")).alias("vector"), F.count("*").alias("pages"))
-    frames = vectors.groupBy("host", "pages", "vector").agg(F.collect_list("token").alias("tokens"))
-    sizes = vectors.where("token is null").select("host", F.col("pages").alias("all_pages"))
-    full = frames.join(sizes, "host").where(f"pages = all_pages and all_pages >= {LEAST_PAGES} and size(tokens) > 1")
-    return full.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
+    different = pages.mapInArrow(page_tokens, "host string, page long, tokens array<long>, frames array<long>").dropDuplicates(["host", "page"])
+    counts = (
+        different.select("host", F.explode(F.arrays_zip("tokens", "frames")).alias("x"))
+        .groupBy("host", F.col("x.tokens").alias("token"), F.col("x.frames").alias("frame"))
+        .agg(F.count("*").alias("pages"))
+        .where(f"pages >= {LEAST_PAGES}")
+    )
+    frames = counts.where("token = frame").select("host", "frame", F.col("pages").alias("frame_pages"))
+    hosts = frames.where(F.col("frame") == hashed("")).select("host", F.col("frame_pages").alias("all_pages"))
+    shared = (
+        counts.where("token != frame")
+        .join(frames, ["host", "frame"])
+        .join(hosts, "host")
+        .where(f"2 * pages > frame_pages and frame_pages >= {LEAST_SHARE} * all_pages")
+    )
+    return shared.groupBy("host").agg(F.collect_list("token").alias("template"))
 
 
 def extract_page_texts(pages: DataFrame) -> DataFrame:

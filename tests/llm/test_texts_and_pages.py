@@ -104,3 +104,14 @@ def test_main_text_survives_wrappers_and_teasers(spark):
     rows = [(i, f"http://{i}.example/", page) for i, page in enumerate(pages)]
     got = {r.page_id: r.text for r in extract_page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == dict(enumerate(pages.values()))
+
+
+def test_templates_come_from_most_of_the_different_pages(spark):
+    frame = "<div>Welcome</div><article>%s<p>Share this</p></article><div class='more'>%s</div>"
+    marked = [(i, "http://a.example/", frame % (f"<h1>Story {i}</h1>", "")) for i in range(9)] + [(9, "http://a.example/", None)]
+    plain = "<div>Welcome</div><p>Story %d</p><div class='sport'><p>More sport</p></div>"
+    pages = marked + [(20 + i, "http://b.example/", (plain if i < 6 else "<div>Welcome</div><p>Story %d</p>") % i) for i in range(18)]
+    pages += [(50 + i, "http://b.example/", "") for i in range(2)] + [(60 + i, "http://c.example/", "<p>One story</p>") for i in range(6)]
+    got = {r.page_id: r.text for r in extract_page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    want = {i: f"Story {i}" for i in range(9)} | {20 + i: f"Story {i}" for i in range(18)} | {60 + i: "One story" for i in range(6)}
+    assert got == want | {9: "", 50: "", 51: ""}

@@ -4,13 +4,13 @@
    ``ceil((n - k) / (k + 1))`` words intact.  Where a text holds such a run, it
    is laid against the item and gives a window of the item's size; any text
    without one is provably clean.
-2. The CGK random walk embeds items and windows: both walks repeat or advance
-   a word by the same random bits, which turns a small edit distance into a
-   small Hamming distance.  Each repetition samples a few places of the walk
-   as a signature; windows that never share one with their item are dropped.
+2. Each word of the item that is missing around the window costs an edit, so
+   windows that lack more than ``k`` of them are dropped.
 3. What is left is verified by the exact word edit distance to the best
    matching stretch of the text.
 
+No step leaves out a passage within the allowed edits, however long the item.
+
 Items are read in blocks of bounded size, so neither their number nor the
 size of what each task receives depends on the other.
 """
@@ -25,35 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.llm.words import RangeHash, mix, split_words, text_chunks
+from cartwise.llm.words import RangeHash, split_words, text_chunks
 
 SEED_WORDS = 3
-#: A window three edits away shares each signature with a probability of about a third: 24 repetitions miss one in 10,000.
-REPETITIONS, SAMPLES = 24, 2
 ITEM_BLOCK_BYTES = 16 << 20
 
 LEAK_SCHEMA = "doc_id long, item_id long, first_word long, n_words long, edits long"
 
 
-def cgk_signatures(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Signatures of word rows (padded to equal width), one column per repetition."""
-    count, width = words.shape
-    random = np.random.default_rng(6)
-    salts = random.integers(1, 1 << 63, (2 * width, REPETITIONS), np.int64).astype(np.uint64)
-    # Places are sampled in proportion to the row's length, so short items are not compared on padding.
-    shares = 1.5 * random.random((SAMPLES, 1, REPETITIONS))
-    sampled = (shares * lengths[:, None]).astype(np.int64)
-    signatures = np.zeros((count, REPETITIONS), np.uint64)
-    rows, lengths = np.arange(count)[:, None], lengths[:, None]
-    place = np.zeros((count, REPETITIONS), np.int64)
-    for step in range(int(sampled.max(initial=-1)) + 1):
-        letter = words[rows, np.minimum(place, width - 1)] * (place < lengths)
-        for sample in range(SAMPLES):
-            signatures += mix(letter + np.uint64(sample + 1)) * (sampled[sample] == step)
-        place += (mix(letter ^ salts[step]) & np.uint64(1)).astype(np.int64)
-    return signatures
-
-
 def best_stretch(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     """Fewest edits that turn ``item`` into some stretch of ``text``, with its first word and end."""
     width = len(text) + 1
@@ -92,11 +71,6 @@ class Items:
             own = sorted(run[1:] for run in runs if run[0] == seed)
             hashes, number, start = (np.array(x) for x in zip(*own))
             self.runs[seed] = hashes.astype(np.uint64), number.astype(np.int64), start.astype(np.int64)
-        self.lengths = np.array([len(words) for words in self.words], np.int64)
-        self.padded = np.zeros((len(ids), max(self.lengths, default=0)), np.uint64)
-        for row, words in zip(self.padded, self.words):
-            row[: len(words)] = words
-        self.signatures = cgk_signatures(self.padded, self.lengths) if self.padded.size else None
 
 
 def aligned_windows(words, items: Items) -> np.ndarray:
@@ -123,26 +97,19 @@ def leaks(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.Record
             words = split_words(data, offsets)
             windows = aligned_windows(words, items)
             low, high = words.bounds[windows[:, 2]], words.bounds[windows[:, 2] + 1]
-            number, start = windows[:, 0], np.maximum(windows[:, 1], low)
-            size = np.minimum(items.lengths[number], high - start)
-            place = start[:, None] + np.arange(items.padded.shape[1])
-            inside = np.arange(items.padded.shape[1]) < size[:, None]
-            rows = []
-            if len(windows):
-                padded = words.hashes[np.minimum(place, len(words.hashes) - 1)] * inside
-                alike = (cgk_signatures(padded, items.lengths[number]) == items.signatures[number]).any(axis=1)
-                best: dict[tuple[int, int], tuple] = {}
-                for item, begin, text, a, b in zip(*(x[alike].tolist() for x in (number, start, windows[:, 2], low, high))):
-                    slack = items.edits[item]
-                    a, b = max(a, begin - slack), min(b, begin + int(items.lengths[item]) + slack)
-                    wanted, stretch = items.words[item], words.hashes[a:b]
-                    if np.isin(wanted, stretch, invert=True).sum() > slack:
-                        continue  # each word missing from the text costs an edit
-                    edits, origin, end = best_stretch(wanted, stretch)
-                    if edits <= slack:
-                        row = (edits, a + origin - int(words.bounds[text]), end - origin)
-                        best[text, item] = min(best.get((text, item), row), row)
-                rows = [(ids[first + t].as_py(), items.ids[i], at, n, edits) for (t, i), (edits, at, n) in best.items()]
+            best: dict[tuple[int, int], tuple] = {}
+            for (item, begin, text), a, b in zip(windows.tolist(), low.tolist(), high.tolist()):
+                slack = items.edits[item]
+                begin = max(begin, a)
+                a, b = max(a, begin - slack), min(b, begin + len(items.words[item]) + slack)
+                wanted, stretch = items.words[item], words.hashes[a:b]
+                if np.isin(wanted, stretch, invert=True).sum() > slack:
+                    continue
+                edits, origin, end = best_stretch(wanted, stretch)
+                if edits <= slack:
+                    row = (edits, a + origin - int(words.bounds[text]), end - origin)
+                    best[text, item] = min(best.get((text, item), row), row)
+            rows = [(ids[first + t].as_py(), items.ids[i], at, n, edits) for (t, i), (edits, at, n) in best.items()]
             columns = list(zip(*rows)) or [[]] * 5
             names = [field.split()[0] for field in LEAK_SCHEMA.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)

@@ -87,6 +87,19 @@ def test_leaks_are_found_through_edits_and_clean_texts_left_alone(spark):
     assert {(r.doc_id, r.item_id) for r in found} == want
 
 
+def test_long_items_are_found_at_the_edit_limit(spark):
+    items = [(n, " ".join(prose(n))) for n in (50, 200, 400)]
+    docs = []
+    for n, text in items:
+        for copy in range(40):
+            words = text.split()
+            for at in RANDOM.choice(n, n // 5, replace=False):
+                words[at] = f"changed{at}"
+            docs.append((1000 * n + copy, " ".join(prose(30) + words + prose(30))))
+    found = find_benchmark_leaks(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(doc_id, doc_id // 1000) for doc_id, _ in docs}
+
+
 def test_vector_search_equals_brute_force(spark):
     vectors = [(i, [float(x) for x in RANDOM.normal(size=8)]) for i in range(300)]
     vectors += [(300 + i, vectors[7][1]) for i in range(20)]

@@ -52,16 +52,18 @@ def matches(kind: str) -> Column:
 def linked(spans: DataFrame) -> DataFrame:
     """The weak candidates whose missing parts lie within the scope.
 
-    Texts are cut into stretches as long as the scope, so a part near enough
-    lies in the candidate's stretch or a neighbour.  Of each stretch only the
+    Texts are cut into stretches as long as the scope.  Spans lie in all
+    stretches from their start to their end, so a part near enough shares one
+    with the candidate or lies in a neighbour.  Of each stretch only the
     outermost places of each part matter, which keeps the join linear however
     many candidates a text holds.
     """
     number = lambda names: [KINDS.index(name) for name in names]
-    placed = spans.withColumn("stretch", F.floor(F.col("start") / SCOPE))
+    stretches = F.sequence(F.floor(F.col("start") / SCOPE), F.floor(F.col("end") / SCOPE))
+    placed = spans.withColumn("stretch", F.explode(stretches))
     result = None
     for kind, needed in NEEDS.items():
-        weak = placed.where(F.col("kind") == KINDS.index(kind))
+        weak = spans.where(F.col("kind") == KINDS.index(kind))
         for part in needed:
             near = (
                 placed.where(F.col("kind").isin(number(PARTS[part])))
@@ -70,15 +72,17 @@ def linked(spans: DataFrame) -> DataFrame:
                 .select("row", "first", "last", F.explode(F.expr("sequence(stretch - 1, stretch + 1)")).alias("stretch"))
                 .alias("near")
             )
-            weak = weak.alias("weak").join(
+            # A long candidate may meet its parts in different stretches, so it is one row again after each join.
+            weak = weak.withColumn("stretch", F.explode(stretches)).alias("weak").join(
                 near,
                 F.expr("weak.row = near.row and weak.stretch = near.stretch")
                 & (F.col("near.last") >= F.col("weak.start") - SCOPE)
                 & (F.col("near.first") <= F.col("weak.end") + SCOPE),
                 "left_semi",
             )
+            weak = weak.drop("stretch").dropDuplicates(["row", "start"])
         result = weak if result is None else result.union(weak)
-    return result.drop("stretch")
+    return result
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

@@ -81,6 +81,17 @@ def test_secrets_are_linked_and_masked(spark):
     assert masked[0] == "é [secret] key: [secret] x" and masked[1] == texts[1] and masked[4] is None
 
 
+def test_long_secrets_reach_from_start_to_end(spark):
+    # Credentials made up for this test.
+    token = "aB3d" * 225
+    texts = [f"{token} -- user=bob", f"{token} user=bob https://a.example.com", f"{token}{' ' * 301}user=bob"]
+    texts.append(f"{'x ' * 145}user={'z' * 35}{' ' * 300}{token}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.s for r in find_secrets(docs).select("doc_id", span_text(F.col("spans")).alias("s")).collect()}
+    assert found == {0: "key:0:900,login:904:912", 1: "key:0:900,login:901:909,endpoint:910:931", 2: "", 3: "login:290:330,key:630:1530"}
+    assert mask_secrets(docs).where("doc_id = 0").first().text == "[secret] -- [secret]"
+
+
 def test_main_text_leaves_the_frame_out(spark):
     frame = "<nav>Home</nav><div>Welcome to our site</div><div class='ad'>Buy</div>%s<footer>Imprint</footer>"
     pages = [(i, "http://a.example/x", frame % f"<p>Story&nbsp;{i} &amp; <b>more</b><p>End {i}</p>") for i in range(6)]

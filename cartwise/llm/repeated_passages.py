@@ -4,8 +4,9 @@ The suffixes of all texts, cut off at the passage length, form a suffix tree
 whose deepest inner nodes are the repeated passages.  The tree is never built
 in one place.  Each suffix goes to a group chosen by its contents: the rarest
 looking short run of words inside it.  Neighbouring suffixes mostly share that
-run, so they travel together and cost little.  Groups are sized to fit in
-memory; inside one, suffixes with equal edges (64-bit hashes of the whole
+run, so they travel together and cost little.  Suffixes are counted first, and
+groups that would not fit in memory, such as those around a line that many texts
+share, are split by the hash of the whole passage.  Inside a group, suffixes with equal edges (64-bit hashes of the whole
 passage) are the leaves of one deep node.
 
 Suffixes repeated within one block of documents settle each other on the spot
@@ -31,6 +32,8 @@ SEED_WORDS = 4
 #: Texts whose suffixes are prepared together, and about how many bytes of text feed one group.
 BLOCK_BYTES = 8 << 20
 GROUP_BYTES = 20 << 20
+#: Groups with more suffixes than this are split.
+GROUP_SUFFIXES = 4_000_000
 
 BLOCK_SCHEMA = "bucket long, keys binary, ends binary, hashes binary, shared binary, places binary, settled binary"
 
@@ -68,7 +71,23 @@ def suffixes(column: pa.Array, length: int) -> Iterator[tuple[int, int, np.ndarr
             yield first, end, np.zeros(end - first, np.int64), hashes, hashes
 
 
-def suffix_blocks(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def buckets_of(seeds: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(seeds) % np.uint64(buckets)).astype(np.int64)
+
+
+def suffix_counts(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """How many suffixes fall into each bucket."""
+    counts = np.zeros(buckets, np.int64)
+    for batch in batches:
+        for *_, seeds in suffixes(batch.column("text"), length):
+            counts += np.bincount(buckets_of(seeds, buckets), minlength=buckets)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["bucket", "suffixes"])
+
+
+def suffix_blocks(batches: Iterator[pa.RecordBatch], length: int, pieces: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Suffixes of each block of texts by group; ``pieces`` says into how many groups each bucket is split."""
+    first_group = np.cumsum(pieces) - pieces
     for batch in batches:
         keys = batch.column("key").to_numpy()
         for first, end, _, _ in text_chunks(batch.column("text"), BLOCK_BYTES):
@@ -85,9 +104,12 @@ def suffix_blocks(batches: Iterator[pa.RecordBatch], length: int, buckets: int)
             repeat, shared = np.zeros(len(order), bool), np.zeros(len(order), bool)
             repeat[order[1:]] = same
             shared[order[:-1]] = same
-            bucket = (mix(seeds) % np.uint64(buckets)).astype(np.int64)
+            bucket = buckets_of(seeds, len(pieces))
+            # Equal suffixes meet in one piece; settled ones need not meet and go where their block's key sends them.
+            piece = np.where(repeat, mix(keys[first : first + 1].astype(np.uint64)), mix(hashes)) % pieces[bucket].astype(np.uint64)
+            bucket = first_group[bucket] + piece.astype(np.int64)
             by_bucket = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
+            cuts = np.searchsorted(bucket[by_bucket], np.arange(pieces.sum() + 1))
             rows = []
             for b in np.flatnonzero(np.diff(cuts)):
                 places = by_bucket[cuts[b] : cuts[b + 1]]
@@ -146,6 +168,17 @@ def without_passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
         )
 
 
+def suffix_groups(texts: DataFrame, length: int) -> DataFrame:
+    """Suffixes of all texts in blocks; those with one ``bucket`` form a group of bounded size."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = math.ceil(size / GROUP_BYTES) + 1
+    counts = texts.select("text").mapInArrow(partial(suffix_counts, length=length, buckets=buckets), "bucket long, suffixes long")
+    pieces = np.ones(buckets, np.int64)
+    for bucket, total in counts.groupBy("bucket").agg(F.sum("suffixes")).collect():
+        pieces[bucket] = math.ceil(total / GROUP_SUFFIXES)
+    return texts.mapInArrow(partial(suffix_blocks, length=length, pieces=pieces), BLOCK_SCHEMA)
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     """Remove every word covered by a run of ``length`` words that starts anywhere else as well.
 
@@ -157,10 +190,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("key"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = math.ceil(size / GROUP_BYTES) + 1
     found = (
-        texts.mapInArrow(partial(suffix_blocks, length=length, buckets=buckets), BLOCK_SCHEMA)
+        suffix_groups(texts, length)
         .groupBy("bucket")
         .applyInArrow(deep_nodes, "key long, starts binary")
         .groupBy("key")

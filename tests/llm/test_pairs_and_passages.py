@@ -5,7 +5,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from cartwise.llm import repeated_passages
 from cartwise.llm.decontamination import find_benchmark_leaks
 from cartwise.llm.near_duplicates import near_duplicate_groups, parity_map
 from cartwise.llm.nearest_vectors import top_inner_products
@@ -72,6 +74,17 @@ def test_passages_equal_brute_force(spark, texts):
     assert Counter(map(tuple, remove_repeated_passages(frame(spark, texts), length).collect())) == want
 
 
+def test_groups_around_a_common_line_stay_bounded(spark, texts, monkeypatch):
+    line = prose(20)
+    docs = frame(spark, texts + [(1000 + i, " ".join(prose(25) + line + prose(25))) for i in range(300)])
+    whole = Counter(map(tuple, remove_repeated_passages(docs, 30).collect()))
+    monkeypatch.setattr(repeated_passages, "GROUP_SUFFIXES", 500)
+    assert Counter(map(tuple, remove_repeated_passages(docs, 30).collect())) == whole
+    groups = repeated_passages.suffix_groups(docs.selectExpr("text", "xxhash64(doc_id, text) as key"), 30).groupBy("bucket")
+    assert groups.agg({"bucket": "max"}).count() > 20
+    assert max(row[1] for row in groups.agg(F.sum(F.octet_length("hashes")) / 8).collect()) < 1000
+
+
 def test_leaks_are_found_through_edits_and_clean_texts_left_alone(spark):
     items = [(i, " ".join(prose(n))) for i, n in enumerate([6, 12, 25, 40])] + [(9, None), (10, "")]
     docs, want = list(ODD), set()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.llm.collocations import mine_collocations
 from cartwise.llm.decontamination import find_benchmark_leaks
 from cartwise.llm.languages import identify_languages
 from cartwise.llm.mixing import mix_domains
@@ -101,3 +102,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in passages found elsewhere too, and a digest of the rest."""
     texts = remove_repeated_passages(read(spark, data_dir, "documents"), length=35)
     return texts.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of two or three words that attract each other most, per language."""
+    return mine_collocations(read(spark, data_dir, "documents"))

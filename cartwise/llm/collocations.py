@@ -28,7 +28,6 @@ from cartwise.session import materialize
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 #: Bits of the table that tells frequent phrases: 8 MB, however many there are.
 TABLE_BITS = 1 << 26
-CHUNK_BYTES = 1 << 22
 UNKNOWN = "und"
 
 ENDS_PIECE = np.zeros(256, bool)
@@ -63,7 +62,7 @@ class Positions:
 def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[Positions]:
     for batch in batches:
         languages = batch.column("language").to_numpy()
-        for first, end, data, offsets in text_chunks(batch.column("text"), CHUNK_BYTES):
+        for first, end, data, offsets in text_chunks(batch.column("text")):
             yield Positions(data, offsets, languages[first:end])
 
 
@@ -86,8 +85,19 @@ def count_phrases(batches: Iterator[pa.RecordBatch], size: int, table: np.ndarra
     for found in positions(batches):
         at, words = found.phrases(size, table)
         _, first, counts = np.unique(phrase_hashes(words), return_index=True, return_counts=True)
-        columns = [phrase_column(words[:, first]), pa.array(found.languages[at[first]]), pa.array(counts)]
-        yield pa.RecordBatch.from_arrays(columns, names=["phrase", "language", "n"])
+        columns = [*words[:, first].view(np.int64), found.languages[at[first]], counts]
+        names = [*(f"word{i}" for i in range(size)), "language", "n"]
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=names)
+
+
+def counted_phrases(texts: DataFrame, size: int, table: np.ndarray | None) -> DataFrame:
+    """``phrase``, ``language`` and ``n`` of all phrases of one size whose shorter phrases are in ``table``."""
+    words = [f"word{i}" for i in range(size)]
+    schema = ", ".join(f"{name} long" for name in [*words, "language", "n"])
+    found = texts.mapInArrow(partial(count_phrases, size=size, table=table), schema)
+    # The hashes tell languages apart, so grouping by words is enough.
+    counted = found.groupBy(*words).agg(F.max("language").alias("language"), F.sum("n").alias("n"))
+    return counted.select(F.array(*words).alias("phrase"), "language", "n")
 
 
 def table_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,8 +227,7 @@ def mine_collocations(docs: DataFrame, longest: int = 3, least_count: int = 10,
     texts = named.select(F.xxhash64("lang").alias("language"), "text")
     levels, table = [], None
     for size in range(1, longest + 1):
-        found = texts.mapInArrow(partial(count_phrases, size=size, table=table), "phrase array<long>, language long, n long")
-        counted = found.groupBy("phrase", "language").agg(F.sum("n").alias("n"))
+        counted = counted_phrases(texts, size, table)
         levels.append(materialize(counted if size == 1 else counted.where(F.col("n") >= least_count), f"phrases-{size}"))
         table = bit_table(levels[-1].where(F.col("n") >= least_count)) if size < longest else None
     counts = reduce(DataFrame.union, levels).where(F.col("n") >= least_count)

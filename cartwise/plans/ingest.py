@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from cartwise.operators.features import FeatureBuild
 from cartwise.plans.features import build, feature_table_dir
-from cartwise.session import dataset_root
+from cartwise.session import dataset_root, materialize
 from cartwise.sources import csv_lines, exchange
-from cartwise.sources.snapshots import store_table, write_snapshot
+from cartwise.sources.snapshots import read_snapshot, store_table, write_snapshot
 from cartwise.sources.tables import OrderTables, read_table
 from cartwise.schemas import CSV_TABLE_SCHEMAS
 
@@ -20,6 +20,11 @@ def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "csv_uploads", ["file_name", "line_number", "line"])
 
 
+def _classified(uploads: DataFrame) -> DataFrame:
+    """Lines parsed once and stored, so that every table reads them back instead of parsing again."""
+    return materialize(csv_lines.classify_lines(uploads), "classified-lines")
+
+
 def load_order_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivered table whose lines are all valid, replacing its earlier contents.
 
@@ -27,32 +32,44 @@ def load_order_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     they were.  Returns one summary row per table name seen.
     """
     uploads = _uploads(spark, data_dir)
-    classified = csv_lines.classify_lines(uploads).persist()
-    try:
-        summary = csv_lines.load_summary(uploads, classified)
-        loaded = [r["table_name"] for r in summary.where("loaded").select("table_name").collect()]
-        root = posixpath.join(dataset_root(spark, data_dir), "loaded")
-        for table in loaded:
-            if table in CSV_TABLE_SCHEMAS:
-                write_snapshot(csv_lines.typed_rows(classified, table), posixpath.join(root, table))
-        return spark.createDataFrame(summary.collect(), summary.schema)
-    finally:
-        classified.unpersist()
+    classified = _classified(uploads)
+    summary = csv_lines.load_summary(uploads, classified).collect()
+    root = posixpath.join(dataset_root(spark, data_dir), "loaded")
+    for table in [r["table_name"] for r in summary if r["loaded"] and r["table_name"] in CSV_TABLE_SCHEMAS]:
+        write_snapshot(csv_lines.typed_rows(classified, table), posixpath.join(root, table))
+    return spark.createDataFrame(summary, "table_name STRING, files BIGINT, bad_lines BIGINT, loaded BOOLEAN, row_count BIGINT")
+
+
+def load_valid_lines(classified: DataFrame, root: str) -> DataFrame:
+    """Write valid lines to the six typed tables under ``root`` and the others to ``rejected_lines``; returns those."""
+    for table in CSV_TABLE_SCHEMAS:
+        write_snapshot(csv_lines.typed_rows(classified, table), posixpath.join(root, table))
+    rejected = classified.where(F.col("reason").isNotNull()).select("file_name", "line_number", "line", "reason")
+    return store_table(rejected, posixpath.join(root, "rejected_lines"))
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load valid lines into the six typed tables and store every rejected line with its reason."""
-    uploads = _uploads(spark, data_dir)
-    classified = csv_lines.classify_lines(uploads).persist()
-    try:
-        root = posixpath.join(dataset_root(spark, data_dir), "quarantined_load")
-        for table in CSV_TABLE_SCHEMAS:
-            write_snapshot(csv_lines.typed_rows(classified, table), posixpath.join(root, table))
-        rejected = classified.where(F.col("reason").isNotNull()).select("file_name", "line_number", "line", "reason")
-        path = write_snapshot(rejected, posixpath.join(root, "rejected_lines"))
-    finally:
-        classified.unpersist()
-    return spark.read.parquet(path)
+    classified = _classified(_uploads(spark, data_dir))
+    return load_valid_lines(classified, posixpath.join(dataset_root(spark, data_dir), "quarantined_load"))
+
+
+def csv_to_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load delivered lines, set the bad ones aside, and build and store the feature table from what was loaded.
+
+    An order or product delivered several times counts as its last delivery
+    says.  Orders without id, user or number and products without id are left out.
+    """
+    root = posixpath.join(dataset_root(spark, data_dir), "delivered")
+    classified = _classified(_uploads(spark, data_dir))
+    load_valid_lines(classified, root)
+    tables = OrderTables(
+        orders=csv_lines.last_rows(classified, "orders", "order_id", ["order_id", "user_id", "order_number"]),
+        prior_lines=read_snapshot(spark, posixpath.join(root, "order_products__prior")),
+        train_lines=read_snapshot(spark, posixpath.join(root, "order_products__train")),
+        products=csv_lines.last_rows(classified, "products", "product_id", ["product_id"]),
+    )
+    return store_table(FeatureBuild(tables).table, posixpath.join(root, "feature_table"))
 
 
 def features_from_loaded_tables(spark: SparkSession, data_dir: str) -> DataFrame:

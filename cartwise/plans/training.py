@@ -11,17 +11,19 @@ import hashlib
 import posixpath
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators import baskets, evaluation, model, prep
 from cartwise.operators import features as feat
+from cartwise.operators.drift import feature_drift
 from cartwise.plans.features import build, feature_rows, stored_feature_table
 from cartwise.plans.scoring import BASKET_SCHEMA, basket_export_dir
 from cartwise.schemas import FEATURE_TABLE_COLUMNS, FEATURES
 from cartwise.session import dataset_root
 from cartwise.sources.csv_export import read_csv, write_csv
-from cartwise.sources.snapshots import latest_version, read_snapshot, store_table
+from cartwise.sources.snapshots import commit_version, latest_version, new_version, read_snapshot, snapshot_path, store_table
 
 
 def split_by_eval_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +101,11 @@ def feature_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.profile_features(feature_rows(spark, data_dir), FEATURES)
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature, how far the test candidates lie from the train candidates that a model learns from."""
+    return feature_drift(feature_rows(spark, data_dir), FEATURES)
+
+
 def candidates_per_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target order: candidates, positives and, for train orders, lines of never-bought products."""
     fb = build(spark, data_dir)
@@ -196,22 +203,58 @@ def _chosen(metrics: DataFrame):
     return row
 
 
-def refit_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit the best setting on all train rows and score every test candidate."""
+def refit_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The best setting of the search, fitted on all train rows of a newly stored feature table."""
     train = train_rows(spark, data_dir, stored=True)
     fit, _ = prep.split_by_user(train)
-    best = model.setting_of(_chosen(model_search(spark, data_dir, fit)))
-    fitted = model.train_model(train, best)
-    test = stored_feature_table(spark, data_dir).where(F.col("eval_set") == "test")
-    return model.score(fitted, test).select("order_id", "product_id", "user_id", "probability")
+    return model.train_model(train, model.setting_of(_chosen(model_search(spark, data_dir, fit))))
+
+
+def stored_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_feature_table(spark, data_dir).where(F.col("eval_set") == "test")
+
+
+def refit_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the best setting on all train rows and score every test candidate."""
+    fitted = refit_model(spark, data_dir)
+    return model.score(fitted, stored_test_rows(spark, data_dir)).select("order_id", "product_id", "user_id", "probability")
+
+
+def store_model(spark: SparkSession, fitted: PipelineModel, model_dir: str) -> str:
+    """Save a fitted model with its fill values as a new version; readers see it once it is complete."""
+    version = new_version()
+    fitted.save(posixpath.join(model_dir, version))
+    commit_version(spark, model_dir, version)
+    return version
+
+
+def load_model(spark: SparkSession, model_dir: str) -> PipelineModel:
+    """The newest complete model stored under ``model_dir``."""
+    return PipelineModel.load(snapshot_path(spark, model_dir))
+
+
+def stored_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the final model, load it afresh and score the test candidates with both.
+
+    ``score_with_stored_model`` is what a later run calls on its own.
+    """
+    model_dir = posixpath.join(dataset_root(spark, data_dir), "reorder_model")
+    fitted = refit_model(spark, data_dir)
+    store_model(spark, fitted, model_dir)
+    before = model.score(fitted, stored_test_rows(spark, data_dir)).select(
+        *stored_test_rows(spark, data_dir).columns, F.col("probability").alias("fitted_probability")
+    )
+    return score_with_stored_model(spark, before, model_dir).select("order_id", "product_id", "fitted_probability", "probability")
+
+
+def score_with_stored_model(spark: SparkSession, candidates: DataFrame, model_dir: str) -> DataFrame:
+    """Add ``probability`` to candidates by the newest stored model, without fitting."""
+    return model.score(load_model(spark, model_dir), candidates)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gain share of each feature in the model refitted on all train rows with the best setting."""
-    train = train_rows(spark, data_dir, stored=True)
-    fit, _ = prep.split_by_user(train)
-    best = model.setting_of(_chosen(model_search(spark, data_dir, fit)))
-    return model.feature_importances(spark, model.train_model(train, best))
+    return model.feature_importances(spark, refit_model(spark, data_dir))
 
 
 def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

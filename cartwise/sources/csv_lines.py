@@ -62,14 +62,13 @@ def _values_ok(table: str) -> Column:
 def classify_lines(uploads: DataFrame) -> DataFrame:
     """Every line after line 1 of its file with ``table``, parsed ``values`` and ``reason`` (NULL when valid)."""
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
-    headers = uploads.where(F.col("line_number") == 1).select(
-        "file_name", F.regexp_replace(F.col("line"), r"\r\z", "").alias("_header")
-    )
+    # Matched by name and text, so the lines of one huge file spread over all tasks.
+    headers = uploads.where(F.col("line_number") == 1).select("file_name", text.alias("_text"), F.lit(True).alias("_repeats_header"))
     parsed = (
         uploads.where(F.col("line_number") > 1)
         .withColumn("table", F.regexp_extract("file_name", r"([^/]+)\.csv$", 1))
         .withColumn("_text", text)
-        .join(headers, "file_name", "left")
+        .join(headers.distinct(), ["file_name", "_text"], "left")
         .withColumn("_fields", F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(FIELD_PATTERN), F.lit(1)))
     )
     rebuilt = F.aggregate("_fields", F.lit(0), lambda acc, x: acc + F.length(x)) + F.size("_fields") - 1
@@ -84,7 +83,7 @@ def classify_lines(uploads: DataFrame) -> DataFrame:
         values_ok = F.when(F.col("table") == name, _values_ok(name)).otherwise(values_ok)
     reason = (
         F.when(F.length("_text") == 0, F.lit("empty"))
-        .when(F.col("_text") == F.col("_header"), F.lit("header"))
+        .when(F.col("_repeats_header"), F.lit("header"))
         .when(~well_formed, F.lit("malformed"))
         .when(~values_ok, F.lit("bad_value"))
     )
@@ -103,6 +102,16 @@ def typed_rows(classified: DataFrame, table: str) -> DataFrame:
     )
 
 
+def last_rows(classified: DataFrame, table: str, key: str, required: list[str]) -> DataFrame:
+    """Of the valid rows of a table with all ``required`` columns, the last delivered per ``key``, by file name and line."""
+    delivered = F.struct("file_name", "line_number")
+    columns = [F.element_at("values", i + 1).cast(f.dataType).alias(f.name) for i, f in enumerate(table_fields(table))]
+    valid = classified.where((F.col("table") == table) & F.col("reason").isNull()).select(delivered.alias("_delivered"), F.struct(*columns).alias("_row"))
+    for name in required:
+        valid = valid.where(F.col(f"_row.{name}").isNotNull())
+    return valid.groupBy(f"_row.{key}").agg(F.max_by("_row", "_delivered").alias("_row")).select("_row.*")
+
+
 def file_tables(uploads: DataFrame) -> DataFrame:
     """``(table, file_name)`` for every delivered file, header-only files included."""
     return uploads.select(F.regexp_extract("file_name", r"([^/]+)\.csv$", 1).alias("table"), "file_name").distinct()

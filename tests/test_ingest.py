@@ -104,3 +104,27 @@ def test_failed_load_leaves_the_stored_table_unchanged(spark, scratch_dir):
     assert (summary["products"]["files"], summary["products"]["bad_lines"], summary["products"]["loaded"]) == (2, 1, False)
     assert summary["products"]["row_count"] is None
     assert sorted(r["product_id"] for r in read_snapshot(spark, stored_dir).collect()) == [1, 2]
+
+
+def test_features_from_delivered_lines(spark, tmp_path):
+    # Made-up deliveries: product 20 moves to another aisle, order 2 is corrected, and bad lines change nothing.
+    files = {
+        "d1/orders.csv": ["1,7,prior,1,0,9,", "2,7,test,3,0,9,1", "2,7,test,2,0,9,4.0", "2,7,test,2,0,9,4.0", "x,7,prior,5,0,9,1", ",7,prior,9,0,9,1"],
+        "d1/order_products__prior.csv": ["1,10,1,0", "1,20,2,0", "9,20,2,0", "1,30"],
+        "d1/order_products__train.csv": [],
+        "d1/products.csv": ["10,milk,1,1", "20,tea,2,1"],
+        "d2/products.csv": ["20,tea,3,1", ",none,4,1"],
+    }
+    rows = [(name, n, line) for name, lines in files.items() for n, line in enumerate(["header", *lines], 1)]
+    uploads = spark.createDataFrame(rows, "file_name STRING, line_number BIGINT, line STRING")
+    uploads.write.parquet(str(tmp_path / "csv_uploads.parquet"))
+    for _ in range(2):
+        table = ingest.csv_to_feature_table(spark, str(tmp_path))
+        assert len(table.columns) == 29
+        got = {r.product_id: (r.user_id, r.order_id, r.eval_set, r.upf_orders_since_last_order, r.aisle_id) for r in table.collect()}
+        assert got == {10: (7, 2, "test", 1, 1), 20: (7, 2, "test", 1, 3)}
+
+
+def test_features_from_the_delivered_files(spark, data_root):
+    table = ingest.csv_to_feature_table(spark, os.path.join(data_root, "sf0.01"))
+    assert table.count() == table.select("order_id", "product_id").distinct().count() > 0

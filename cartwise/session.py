@@ -64,4 +64,4 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = posixpath.join(checkpoint_dir(spark).rstrip("/"), "cartwise-materialized", f"{label}-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.session import materialize
+
 
 def _fingerprint(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))).first())
@@ -19,15 +21,11 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """One row per linked node: ``node`` and ``component``, the smallest node it reaches.
 
     Links with a null end and links of a node to itself are ignored.  An empty
-    table gives no rows.  Every round is checkpointed, so losing an executor
+    table gives no rows.  Every round is stored, so losing an executor
     never repeats earlier rounds.
     """
-    stars = (
-        links.where(F.col(a) != F.col(b))
-        .select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
-        .distinct()
-        .checkpoint()
-    )
+    pairs = links.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
+    stars = materialize(pairs.distinct(), "links")
     before = _fingerprint(stars)
     while before[0]:
         ways = stars.union(stars.select("high", "low")).toDF("node", "other")
@@ -41,7 +39,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
             .toDF("low", "high")
             .distinct()
         )
-        stars = small.checkpoint()
+        stars = materialize(small, "links")
         after = _fingerprint(stars)
         if after == before:
             break

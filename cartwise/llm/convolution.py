@@ -49,6 +49,18 @@ class ConvolutionalClassifier:
             "output_bias": np.zeros(self.classes, np.float32),
         }
 
+    def __getstate__(self) -> dict:
+        """Most rows of a hashed embedding are zero; they stay behind when the model travels to tasks."""
+        embedding = self.weights["embedding"]
+        used = np.flatnonzero(embedding.any(axis=1))
+        return {**self.__dict__, "weights": {**self.weights, "embedding": (used, embedding[used], embedding.shape)}}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        used, vectors, shape = self.weights["embedding"]
+        self.weights["embedding"] = np.zeros(shape, np.float32)
+        self.weights["embedding"][used] = vectors
+
     def padded(self, batch: Sequences) -> tuple[np.ndarray, np.ndarray]:
         """Symbols with room after each sequence for the widest filter, and where each begins."""
         gap = max(self.widths)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cartwise.llm.components import connected_components
 from cartwise.llm.words import ASCII_LOWER, binary_column, list_column, mix, split_words, text_chunks
+from cartwise.session import materialize
 
 BANDS, ROWS = 40, 6
 BITS = 2
@@ -169,27 +170,20 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: int = 80)
     nothing, keeps a null ``component_id`` and is kept.  Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text"))
-    sketches = texts.mapInArrow(partial(sketch, width=width), SKETCH_SCHEMA).checkpoint()
+    sketches = materialize(texts.mapInArrow(partial(sketch, width=width), SKETCH_SCHEMA), "sketches")
     linkable = sketches.where("doc_id is not null and set_id is not null")
-    nodes = (
-        linkable.groupBy("set_id")
-        .agg(F.min("doc_id").alias("node"), F.first(F.struct("bands", F.struct("n_shingles", "low_bits", "parity").alias("sketch"))).alias("held"))
-        .select("set_id", "node", "held.*")
-        .checkpoint()
-    )
+    held = F.struct("bands", F.struct("n_shingles", "low_bits", "parity").alias("sketch"))
+    nodes = linkable.groupBy("set_id").agg(F.min("doc_id").alias("node"), F.first(held).alias("held"))
+    nodes = materialize(nodes.select("set_id", "node", "held.*"), "nodes")
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    crowded = members.join(leaders.drop("n"), "bucket").checkpoint()
+    crowded = materialize(members.join(leaders.drop("n"), "bucket"), "crowded")
     sketched = nodes.select("node", "sketch")
 
     first = crowded.where("node != leader").select(F.col("node").alias("left"), F.col("leader").alias("right")).distinct()
     needed = crowded.select("node").distinct()
-    sets = (
-        texts.join(needed, texts.doc_id == needed.node)
-        .select("node", "text")
-        .mapInArrow(partial(packed_sets, width=width), "node long, shingles binary")
-        .checkpoint()
-    )
+    sources = texts.join(needed, texts.doc_id == needed.node).select("node", "text")
+    sets = materialize(sources.mapInArrow(partial(packed_sets, width=width), "node long, shingles binary"), "shingle-sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         return (
@@ -203,8 +197,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: int = 80)
         .join(sketched.toDF("right", "right_sketch"), "right")
         .where(can_be_similar("left", "right", threshold))
     )
-    links = confirmed(likely.select("left", "right")).checkpoint()
-    groups = connected_components(links, "left", "right").checkpoint()
+    groups = materialize(connected_components(confirmed(likely.select("left", "right")), "left", "right"), "groups")
 
     placed = crowded.join(groups, "node", "left").select(
         "bucket", "node", F.coalesce("component", "node").alias("component")
@@ -212,7 +205,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: int = 80)
     shares = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     mixed = shares.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
     mixed = mixed.where("parts > 1").select("bucket", "main")
-    open_buckets = placed.join(mixed, "bucket").join(sketched, "node").checkpoint()
+    open_buckets = materialize(placed.join(mixed, "bucket").join(sketched, "node"), "open-buckets")
     side = lambda name: [F.col(old).alias(f"{name}{new}") for old, new in (("node", ""), ("component", "_component"), ("sketch", "_sketch"))]
     outsiders = open_buckets.where("component != main").select("bucket", *side("left"))
     others = open_buckets.select("bucket", *side("right"), F.expr("component = main").alias("in_main"))

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.session import materialize
+
 #: Pattern of each kind, in the order in which kinds are listed where spans start together.
 PATTERNS = {
     "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -100,7 +102,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         F.xxhash64("text").alias("text_hash"),
         F.monotonically_increasing_id().alias("row"),
         F.concat(*[matches(kind) for kind in KINDS]).alias("matches"),
-    ).checkpoint()
+    )
+    rows = materialize(rows, "matches")
     before = Window.partitionBy("row", "kind").orderBy("place")
     spans = (
         rows.select("row", F.posexplode("matches").alias("place", "match"))
@@ -109,8 +112,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         .withColumn("start", F.col("end") - F.col("length"))
         .where((F.col("kind") != KINDS.index("assign")) | (F.col("value") >= SHORTEST_VALUE))
         .select("row", "kind", "start", "end")
-        .checkpoint()
     )
+    spans = materialize(spans, "spans")
     strong = spans.where(~F.col("kind").isin([KINDS.index(kind) for kind in NEEDS]))
     found = (
         strong.unionByName(linked(spans))

@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.llm.convolution import ConvolutionalClassifier, Sequences
-from cartwise.llm.training import fit_on_sample, only_chunk
+from cartwise.llm.training import fit_on_sample, only_chunk, stretches
 from cartwise.llm.words import text_chunks
 
 WINDOW = 256
-#: Documents per language used for training, and characters taken around the middle of each.
+SLICE_WINDOWS = 512
+#: Documents per language used for training, and the most characters read of each, spread over its text.
 SAMPLE_PER_LANGUAGE, SAMPLE_CHARS = 1500, 600
 UNKNOWN = "und"
 
@@ -37,6 +38,16 @@ def byte_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[Sequences, np.n
     return Sequences(data[:, None], lengths), first
 
 
+def predict_slices(model: ConvolutionalClassifier, windows: Sequences, table: np.ndarray) -> np.ndarray:
+    """Probabilities of all windows, a bounded number at a time, so that one long text needs no more memory than many short ones."""
+    ends = np.concatenate([[0], np.cumsum(windows.lengths)])
+    found = []
+    for low in range(0, len(windows.lengths), SLICE_WINDOWS):
+        high = min(low + SLICE_WINDOWS, len(windows.lengths))
+        found.append(model.predict(Sequences(windows.symbols[ends[low] : ends[high]], windows.lengths[low:high]), table))
+    return np.concatenate(found)
+
+
 def predicted(batches: Iterator[pa.RecordBatch], model: ConvolutionalClassifier, languages: list[str]) -> Iterator[pa.RecordBatch]:
     table = model.table()
     for batch in batches:
@@ -46,7 +57,7 @@ def predicted(batches: Iterator[pa.RecordBatch], model: ConvolutionalClassifier,
             total = np.zeros((len(offsets) - 1, len(languages)))
             filled = np.flatnonzero(np.diff(offsets))
             if len(filled):
-                judged = model.predict(windows, table) * windows.lengths[:, None]
+                judged = predict_slices(model, windows, table) * windows.lengths[:, None]
                 total[filled] = np.add.reduceat(judged, first[filled], axis=0) / np.diff(offsets)[filled, None]
             best.append(total.argmax(axis=1))
             scores.append(total.max(axis=1))
@@ -74,7 +85,7 @@ def fit_sample(rows: pa.Table, languages: list[str]) -> dict[str, np.ndarray]:
 
 
 def train(docs: DataFrame) -> tuple[ConvolutionalClassifier, list[str]]:
-    """Fit on windows from the middle of a bounded sample of documents per language."""
+    """Fit on windows spread over the texts of a bounded sample of documents per language."""
     known = docs.where("text is not null and lang is not null and text rlike '\\\\p{L}'")
     counts = {row.lang: row["count"] for row in known.groupBy("lang").count().collect()}
     languages = sorted(counts)
@@ -82,8 +93,7 @@ def train(docs: DataFrame) -> tuple[ConvolutionalClassifier, list[str]]:
         return ConvolutionalClassifier(256, 1), [UNKNOWN]
     shares = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, SAMPLE_PER_LANGUAGE / counts[lang]))])
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / F.lit(1 << 20)
-    middle = F.greatest(F.lit(1), (F.char_length("text") / 2).cast("int") - SAMPLE_CHARS // 2)
-    sample = known.where(place < shares[F.col("lang")]).select("doc_id", "lang", F.substring("text", middle, F.lit(SAMPLE_CHARS)).alias("text"))
+    sample = known.where(place < shares[F.col("lang")]).select("doc_id", "lang", stretches(F.col("text"), SAMPLE_CHARS, 3).alias("text"))
     weights = fit_on_sample(sample, partial(fit_sample, languages=languages))
     model = classifier(languages)
     model.weights = weights or model.weights

@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from cartwise.llm.training import fit_on_sample, only_chunk
+from cartwise.llm.training import fit_on_sample, only_chunk, stretches
 from cartwise.llm.words import split_words, text_chunks
+from cartwise.session import materialize
 
 HASH_ROWS, ENDING_BYTES = 1 << 16, 3
-#: Labelled documents used for training, per domain, and the longest text among them in bytes.
-SAMPLE_PER_DOMAIN, SAMPLE_TEXT_BYTES = 1500, 50_000
+#: Labelled documents used for training, per domain, and the most characters read of each, spread over its text.
+SAMPLE_PER_DOMAIN, SAMPLE_CHARS = 1500, 50_000
 EPOCHS, STEPS, TOLERANCE = 3, 40, 1e-6
 ADDED = ["n_tokens", "rate", "copies"]
 
@@ -83,14 +84,14 @@ def fit_sample(rows: pa.Table, domains: list[str]) -> np.ndarray:
 
 def train(labelled: DataFrame) -> tuple[np.ndarray, list[str]]:
     """Weights of a softmax classifier over hashed words, from a bounded sample per domain."""
-    known = labelled.where(F.expr("domain is not null") & (F.octet_length("text") <= SAMPLE_TEXT_BYTES))
+    known = labelled.where("domain is not null and text is not null")
     sizes = {row.domain: row["count"] for row in known.groupBy("domain").count().collect()}
     domains = sorted(sizes)
     if len(domains) < 2:
         return np.zeros((2 * HASH_ROWS, 1), np.float32), domains or ["all"]
     shares = F.create_map(*[F.lit(x) for name in domains for x in (name, min(1.0, SAMPLE_PER_DOMAIN / sizes[name]))])
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(1 << 20)
-    sample = known.where(place < shares[F.col("domain")]).select("domain", "text")
+    sample = known.where(place < shares[F.col("domain")]).select("domain", stretches(F.col("text"), SAMPLE_CHARS).alias("text"))
     weights = fit_on_sample(sample, partial(fit_sample, domains=domains))
     return (np.zeros((2 * HASH_ROWS, len(domains)), np.float32) if weights is None else weights), domains
 
@@ -174,7 +175,7 @@ def mix_domains(
     """
     kept = docs.drop(*ADDED)
     model, domains = train(labelled)
-    packed = kept.select("text").mapInArrow(partial(compact, weights=model), "packed binary").checkpoint()
+    packed = materialize(kept.select("text").mapInArrow(partial(compact, weights=model), "packed binary"), "memberships")
     steps = fit_rates(packed, domains, weights, smoothing, least_rate)
     schema = StructType([*kept.schema, StructField("n_tokens", LongType()), StructField("rate", DoubleType())])
     rated = kept.mapInArrow(partial(with_rates, weights=model, steps=steps, least=least_rate), schema)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 SHARD_ROWS, BLOCK_ROWS, LEAF_ROWS = 8192, 4096, 128
 #: Items whose scores give every query its first bound.
 PROBE_ROWS = 1024
-#: Components beyond this size would overflow 64-bit scores.
+#: Vectors with larger components could overflow 64-bit sums; they are few and scored with unbounded integers.
 LARGEST = 1 << 24
 
 
@@ -90,8 +91,31 @@ def search(tree: Tree, ids: np.ndarray, query: np.ndarray, own: int, bounds: np.
     return found_ids, found
 
 
+def is_large(vectors: np.ndarray) -> np.ndarray:
+    return ((vectors >= LARGEST) | (vectors <= -LARGEST)).any(axis=1)
+
+
+def search_large(queries: pa.Table, items: pa.Table, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The best pairs in which either vector is large; scores beyond 64 bits are cut off there."""
+    vectors, wanted = matrix(items["vector"]), matrix(queries["vector"])
+    ids, large, least = items["vec_id"].to_numpy(), is_large(vectors), np.iinfo(np.int64)
+    for own, query, alone in zip(queries["query_id"].to_pylist(), wanted, is_large(wanted)):
+        others = np.flatnonzero((large | alone) & (ids != own))
+        if len(others):
+            exact = vectors[others].astype(object) @ query.astype(object)
+            scores = np.array([min(max(score, least.min), least.max) for score in exact], np.int64)
+            order = np.lexsort((ids[others], ~scores))[:k]
+            yield own, ids[others][order], scores[order]
+
+
 def search_shard(queries: pa.Table, items: pa.Table, k: int, probe_ids: np.ndarray, probe: np.ndarray) -> pa.Table:
     result = {"query_id": [], "vec_id": [], "score": []}
+    if len(queries) and len(items):
+        for own, found_ids, scores in search_large(queries, items, k):
+            result["query_id"].append(np.full(len(scores), own, np.int64))
+            result["vec_id"].append(found_ids)
+            result["score"].append(scores)
+        queries, items = (side.filter(pa.array(~is_large(matrix(side["vector"])))) for side in (queries, items))
     if len(queries) and len(items):
         vectors, wanted = matrix(items["vector"]), matrix(queries["vector"])
         # Doubles hold whole scores exactly up to 2**53; beyond that, integers do.
@@ -114,9 +138,9 @@ def search_shard(queries: pa.Table, items: pa.Table, k: int, probe_ids: np.ndarr
 
 
 def quantised(vectors: DataFrame, scale: int) -> DataFrame:
-    """``vec_id`` and whole-number ``vector``; rows that hold anything but usable numbers are left out."""
+    """``vec_id`` and whole-number ``vector``; rows that hold anything but finite numbers are left out."""
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double") * scale) < LARGEST))
+    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
     return (
         vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & (F.size("embedding") > 0) & usable)
         .select(F.col("vec_id").cast("long"), whole.alias("vector"))
@@ -130,8 +154,9 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 10, scal
     Both tables have ``vec_id`` and ``embedding``.  Returns ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``; fewer than ``k`` rows where
     fewer vectors exist.  A vector is never compared with one of its own id or
-    of another length.  Null and empty vectors, and those with a null,
-    non-finite or huge component (``2**24 / scale`` or more), take no part.
+    of another length.  Null and empty vectors, and those with a null or
+    non-finite component, take no part.  Components and scores beyond 64 bits
+    count as the largest or smallest 64-bit number.
     Rows repeated in ``vectors`` count once.  Other columns are ignored.
     """
     items, wanted = quantised(vectors, scale).distinct(), quantised(queries, scale).distinct()
@@ -139,7 +164,9 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 10, scal
     blocks = math.ceil(wanted.count() / BLOCK_ROWS) or 1
     sample = items.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PROBE_ROWS).select("vec_id", "vector").toArrow()
     sizes = {len(vector) for vector in sample["vector"].to_pylist()}
-    probe = matrix(sample["vector"]) if len(sizes) == 1 else np.empty((0, 0))
+    if len(sizes) == 1:
+        sample = sample.filter(pa.array(~is_large(matrix(sample["vector"]))))
+    probe = matrix(sample["vector"]) if len(sizes) == 1 and len(sample) else np.empty((0, 0))
     probe_ids = sample["vec_id"].to_numpy()
 
     spread = lambda parts: F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")

@@ -10,7 +10,8 @@ judging each token by its pages accepts the same tokens as judging the classes.
 Elements beside the article (navigation, forms, adverts and the like) are
 skipped, but never one that holds the article itself.  Where a page marks its
 article, only marked text counts, unless the marks are on short teasers beside
-a longer text.  The template is taken off marked pages too.
+a longer text.  Inside a marked article, text of the template stays, except for
+notices such as "Share this".
 """
 
 from __future__ import annotations
@@ -53,6 +54,10 @@ SKIPPED_NAMES = set(
     "contentinfo main-menu main-nav nav-menu newsletter-signup page-footer related-articles related-posts share-buttons sharedaddy "
     "side-bar site-footer site-header site-nav social-links social-share widget-area".split()
 )
+#: Words by which a text of the template is known as no part of the article it stands in.
+FURNITURE = re.compile(
+    r"\b(share|tweet|subscribe|newsletter|sign up|follow us|advertisement|cookies?|teilen|abonnieren|partager|abonnez|compartir|suscr\w+)\b", re.I
+)
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that end by themselves where the next block begins.
 OPEN_ENDED = {"p", "li", "dt", "dd", "td", "th", "tr", "h1", "h2", "h3", "h4", "h5", "h6"}
@@ -144,8 +149,8 @@ class Page:
                 self.marks.append((marked[-1] if marked else -1, opened[-1][2] if opened else 0))
                 marked.append(len(self.marks) - 1)
 
-    def blocks(self) -> list[tuple[bool, tuple[str, ...], str]]:
-        """Text blocks outside of asides: whether each counts as main text as far as the marks tell, its frames and the text."""
+    def blocks(self) -> list[tuple[bool, bool, tuple[str, ...], str]]:
+        """Text blocks outside of asides: whether each counts as far as the marks tell, lies in the marked article, its frames and the text."""
         sizes = Counter()
         for aside, mark, text in self.pieces:
             if text:
@@ -194,7 +199,7 @@ class Page:
             elif parts:
                 block = " ".join(html.unescape("".join(parts)).split())
                 if block:
-                    found.append((inside or not trusted, frames, block))
+                    found.append((inside or not trusted, inside and trusted, frames, block))
                 parts = []
         return found
 
@@ -217,11 +222,11 @@ def page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks = Page(page or "").blocks()
             if blocks:
                 found = {}
-                for _, around, text in blocks:
+                for *_, around, text in blocks:
                     found |= tokens_of(around, text)
                 found |= {frame: frame for frame in set(found.values())}
                 hosts.append(host)
-                pages.append(hashed("\n".join(text for _, _, text in blocks)))
+                pages.append(hashed("\n".join(text for *_, text in blocks)))
                 tokens.append(list(found))
                 frames.append(list(found.values()))
         many = pa.list_(pa.int64())
@@ -234,7 +239,12 @@ def page_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for page, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist()):
             shared = set(template or ())
-            own = [text for counts, frames, text in Page(page).blocks() if counts and not (shared and shared & tokens_of(frames, text).keys())]
+            own = []
+            for counts, in_article, frames, text in Page(page).blocks():
+                # Articles share headings and phrases of their own, such as "Ingredients".
+                template = shared and not (in_article and not FURNITURE.search(text)) and shared & tokens_of(frames, text).keys()
+                if counts and not template:
+                    own.append(text)
             texts.append("\n\n".join(own))
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"]

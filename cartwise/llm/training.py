@@ -8,7 +8,8 @@ from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def _fit(batches: Iterator[pa.RecordBatch], fit: Callable[[pa.Table], Any]) -> Iterator[pa.RecordBatch]:
@@ -28,6 +29,14 @@ def fit_on_sample(sample: DataFrame, fit: Callable[[pa.Table], Any]) -> Any:
     return None if row is None else pickle.loads(row.model)
 
 
+def stretches(text: Column, most: int, parts: int = 10) -> Column:
+    """A text of at most ``most`` characters whole, a longer one as ``parts`` stretches spread evenly from its start to its end."""
+    size = most // parts
+    step = (F.char_length(text) - size) / (parts - 1)
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), lambda i: F.substring(text, (i * step).cast("int") + 1, F.lit(size)))
+    return F.when(F.char_length(text) > most, F.array_join(pieces, " ")).otherwise(text)
+
+
 def only_chunk(table: pa.Table, name: str) -> pa.Array:
     column = table[name].combine_chunks()
     return pa.concat_arrays(column.chunks) if isinstance(column, pa.ChunkedArray) else column

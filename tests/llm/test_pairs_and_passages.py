@@ -144,3 +144,15 @@ def test_parity_maps_differ_in_no_more_places_than_their_sets():
         maps = [parity_map(np.unique(np.concatenate([shared, own]))) for own in (left, right)]
         differing = sum(int(x).bit_count() for x in (maps[0] ^ maps[1]).view(np.uint64))
         assert differing <= 2 * changed
+
+
+def test_large_components_are_scored_exactly(spark):
+    rows = [(1, [20000.0, 1.0]), (2, [1.0, 0.5]), (3, [-20000.0, 3.0]), (4, [0.25, 0.25]), (5, [float("inf"), 1.0]), (6, [1e300, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = {i: [min(int(np.floor(x * 1024)), 2**63 - 1) for x in v] for i, v in rows if i != 5}
+    cut = lambda score: min(max(score, -(2**63)), 2**63 - 1)
+    want = []
+    for q, a in whole.items():
+        scores = sorted((-cut(sum(x * y for x, y in zip(a, b))), i) for i, b in whole.items() if i != q)[:3]
+        want += [(q, rank, i, -score) for rank, (score, i) in enumerate(scores, 1)]
+    assert sorted(map(tuple, top_inner_products(table, table, k=3).collect())) == sorted(want)

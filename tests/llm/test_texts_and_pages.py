@@ -126,3 +126,29 @@ def test_templates_come_from_most_of_the_different_pages(spark):
     got = {r.page_id: r.text for r in extract_page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     want = {i: f"Story {i}" for i in range(9)} | {20 + i: f"Story {i}" for i in range(18)} | {60 + i: "One story" for i in range(6)}
     assert got == want | {9: "", 50: "", 51: ""}
+
+
+def test_articles_keep_the_headings_they_share(spark):
+    recipe = "<nav>Home</nav><article><h1>Dish %d</h1><h2>Ingredients</h2><p>Flour %d</p><h2>Method</h2><p>Stir %d times.</p><p>Serve warm.</p></article>"
+    rows = [(i, "http://cook.example/", recipe % (i, i, i)) for i in range(12)]
+    got = {r.page_id: r.text for r in extract_page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Dish {i}\n\nIngredients\n\nFlour {i}\n\nMethod\n\nStir {i} times.\n\nServe warm." for i in range(12)}
+
+
+def test_long_labelled_texts_are_learnt_from(spark):
+    # Texts made up for this test: the insult stands anywhere in 35 kB of syllables.
+    rows = []
+    for i in range(80):
+        words = ["".join(RANDOM.choice(["ka", "to", "mi", "ru"], 3)) for _ in range(5000)]
+        words[:: 50 if i % 2 else 10_000] = ["rotter"] * len(words[:: 50 if i % 2 else 10_000]) if i % 2 else ["kato"]
+        rows.append((i, " ".join(words), "xa" if i % 4 < 2 else "xb"))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    scores = {r.doc_id: r.score for r in score_toxicity(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) toxic")).collect()}
+    assert min(scores[i] for i in range(1, 80, 2)) > max(scores[i] for i in range(0, 80, 2))
+
+
+def test_one_very_long_text_is_judged_like_its_parts(spark):
+    docs = spark.createDataFrame(documents(), SCHEMA)
+    whole = docs.where("doc_id % 2 = 1").selectExpr("1000L doc_id", "repeat(text, 100) text", "'xa' lang")
+    found = identify_languages(docs.union(whole), learn_from=F.col("doc_id") < 300).where("doc_id = 1000").collect()
+    assert {r.lang_pred for r in found} == {"xa"}

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from cartwise.session import materialize
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))).first())
+def are_stars(links: DataFrame) -> bool:
+    """Whether every node is either the lower end of its links or the upper end of just one."""
+    ends = F.array(F.struct(F.col("low").alias("node"), F.lit(0).alias("above")), F.struct(F.col("high").alias("node"), F.lit(1).alias("above")))
+    nodes = links.select(F.explode(ends).alias("end")).groupBy("end.node").agg(F.count("*").alias("links"), F.sum("end.above").alias("above"))
+    return nodes.where("above > 0 and links > 1").isEmpty()
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -26,8 +29,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """
     pairs = links.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
     stars = materialize(pairs.distinct(), "links")
-    before = _fingerprint(stars)
-    while before[0]:
+    while not are_stars(stars):
         ways = stars.union(stars.select("high", "low")).toDF("node", "other")
         smallest = ways.groupBy("node").agg(F.least("node", F.min("other")).alias("low"))
         large = ways.where("other > node").join(smallest, "node").select("low", F.col("other").alias("high")).distinct()
@@ -40,9 +42,5 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
             .distinct()
         )
         stars = materialize(small, "links")
-        after = _fingerprint(stars)
-        if after == before:
-            break
-        before = after
     roots = stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return roots.union(stars.select("low", "low").distinct())

@@ -61,6 +61,13 @@ class ConvolutionalClassifier:
         self.weights["embedding"] = np.zeros(shape, np.float32)
         self.weights["embedding"][used] = vectors
 
+    @classmethod
+    def restored(cls, state: dict) -> ConvolutionalClassifier:
+        """A model from what ``__getstate__`` gave, without drawing new weights first."""
+        model = cls.__new__(cls)
+        model.__setstate__(state)
+        return model
+
     def padded(self, batch: Sequences) -> tuple[np.ndarray, np.ndarray]:
         """Symbols with room after each sequence for the widest filter, and where each begins."""
         gap = max(self.widths)

@@ -38,8 +38,8 @@ def fingerprint_texts(docs: DataFrame) -> DataFrame:
     pairs = F.arrays_zip(words.alias("one"), F.slice(words, 2, F.greatest(F.size(words), F.lit(1))).alias("next"))
     terms = docs.select(*others, F.explode_outer(pairs).alias("pair"))
     one, following = F.col("pair.one"), F.coalesce("pair.next", F.lit(""))
-    # The last word has no successor; it only counts where it is the whole text.
-    weight = F.least(F.char_length(one) + F.char_length(following), F.lit(MOST_WEIGHT)).cast("long")
+    # The last word is a term of its own; a text without words has a null pair.
+    weight = F.when(one.isNotNull(), F.least(F.char_length(one) + F.char_length(following), F.lit(MOST_WEIGHT)).cast("long"))
     voting = terms.select(*others, F.coalesce(weight, F.lit(0)).alias("_weight"), *[F.xxhash64(one, following, F.lit(i)).alias(f"_hash{i}") for i in range(LONGS)])
     votes = [
         F.sum(F.shiftrightunsigned(f"_hash{i}", bit).bitwiseAND(F.lit(LANES)) * F.col("_weight")).alias(f"_votes{i}_{bit}")

@@ -6,7 +6,9 @@ in one place.  Each suffix goes to a group chosen by its contents: the rarest
 looking short run of words inside it.  Neighbouring suffixes mostly share that
 run, so they travel together and cost little.  Suffixes are counted first, and
 groups that would not fit in memory, such as those around a line that many texts
-share, are split by the hash of the whole passage.  Inside a group, suffixes with equal edges (64-bit hashes of the whole
+share, are split by the hash of the whole passage.  A group gets the keys of those
+texts only that have suffixes in it, so what is sent does not depend on the number
+of groups.  Inside a group, suffixes with equal edges (64-bit hashes of the whole
 passage) are the leaves of one deep node.
 
 Suffixes repeated within one block of documents settle each other on the spot
@@ -19,7 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import compress
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -85,9 +87,23 @@ def suffix_counts(batches: Iterator[pa.RecordBatch], length: int, buckets: int)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["bucket", "suffixes"])
 
 
-def suffix_blocks(batches: Iterator[pa.RecordBatch], length: int, pieces: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Suffixes of each block of texts by group; ``pieces`` says into how many groups each bucket is split."""
-    first_group = np.cumsum(pieces) - pieces
+def groups_of(bucket: np.ndarray, choice: np.ndarray, buckets: int, crowded: dict[int, int]) -> np.ndarray:
+    """Group of each suffix; ``crowded`` says into how many groups a large bucket is split, and ``choice`` picks one."""
+    if not crowded:
+        return bucket
+    numbers = np.array(sorted(crowded))
+    pieces = np.array([crowded[number] for number in numbers.tolist()], np.uint64)
+    at = np.minimum(np.searchsorted(numbers, bucket), len(numbers) - 1)
+    piece = np.where(numbers[at] == bucket, choice % pieces[at], np.uint64(0))
+    return bucket + piece.astype(np.int64) * buckets
+
+
+def suffix_blocks(batches: Iterator[pa.RecordBatch], length: int, buckets: int, crowded: dict[int, int]) -> Iterator[pa.RecordBatch]:
+    """Suffixes of each block of texts by group, with the texts that have suffixes there.
+
+    Places count from the first suffix of the first of these texts, as if no other text lay between them.
+    """
+    names = [field.split()[0] for field in BLOCK_SCHEMA.split(", ")]
     for batch in batches:
         keys = batch.column("key").to_numpy()
         for first, end, _, _ in text_chunks(batch.column("text"), BLOCK_BYTES):
@@ -95,27 +111,34 @@ def suffix_blocks(batches: Iterator[pa.RecordBatch], length: int, pieces: np.nda
             counts, hashes, seeds = (np.concatenate([part[i] for part in parts]) for i in (2, 3, 4))
             if not len(hashes):
                 continue
-            holders = np.flatnonzero(counts)
-            ends = np.cumsum(counts[holders]).astype(np.uint32).tobytes()
-            block_keys = keys[first:end][holders].tobytes()
+            text_of = np.repeat(np.arange(len(counts)), counts)
+            text_starts = np.cumsum(counts) - counts
             order = np.argsort(hashes)
             ranked = hashes[order]
             same = ranked[1:] == ranked[:-1]
             repeat, shared = np.zeros(len(order), bool), np.zeros(len(order), bool)
             repeat[order[1:]] = same
             shared[order[:-1]] = same
-            bucket = buckets_of(seeds, len(pieces))
-            # Equal suffixes meet in one piece; settled ones need not meet and go where their block's key sends them.
-            piece = np.where(repeat, mix(keys[first : first + 1].astype(np.uint64)), mix(hashes)) % pieces[bucket].astype(np.uint64)
-            bucket = first_group[bucket] + piece.astype(np.int64)
-            by_bucket = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[by_bucket], np.arange(pieces.sum() + 1))
+            # Equal suffixes meet in one group; settled ones need not meet and go where their block's key sends them.
+            choice = np.where(repeat, mix(keys[first : first + 1].astype(np.uint64)), mix(hashes))
+            group = groups_of(buckets_of(seeds, buckets), choice, buckets, crowded)
+            by_group = np.argsort(group, kind="stable")
+            cuts = np.flatnonzero(np.diff(group[by_group], prepend=-1, append=-1))
             rows = []
-            for b in np.flatnonzero(np.diff(cuts)):
-                places = by_bucket[cuts[b] : cuts[b + 1]]
-                sent, settled = places[~repeat[places]], places[repeat[places]]
-                rows.append((int(b), block_keys, ends, hashes[sent].tobytes(), shared[sent].tobytes(), gaps(sent), gaps(settled)))
-            names = [field.split()[0] for field in BLOCK_SCHEMA.split(", ")]
+            for low, high in pairwise(cuts.tolist()):
+                suffix = by_group[low:high]
+                text = text_of[suffix]
+                opens = np.diff(text, prepend=-1) != 0
+                held = text[opens]
+                ends = np.cumsum(counts[held])
+                moved = text_starts[held] - (ends - counts[held])
+                places = suffix - moved[np.cumsum(opens) - 1]
+                settled = repeat[suffix]
+                sent = suffix[~settled]
+                rows.append((
+                    int(group[suffix[0]]), keys[first:end][held].tobytes(), ends.astype(np.uint32).tobytes(), hashes[sent].tobytes(),
+                    shared[sent].tobytes(), gaps(places[~settled]), gaps(places[settled]),
+                ))
             columns = [pa.array([row[0] for row in rows], pa.int64())]
             columns += [binary_column([row[i] for row in rows]) for i in range(1, len(names))]
             yield pa.RecordBatch.from_arrays(columns, names=names)
@@ -173,10 +196,9 @@ def suffix_groups(texts: DataFrame, length: int) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = math.ceil(size / GROUP_BYTES) + 1
     counts = texts.select("text").mapInArrow(partial(suffix_counts, length=length, buckets=buckets), "bucket long, suffixes long")
-    pieces = np.ones(buckets, np.int64)
-    for bucket, total in counts.groupBy("bucket").agg(F.sum("suffixes")).collect():
-        pieces[bucket] = math.ceil(total / GROUP_SUFFIXES)
-    return texts.mapInArrow(partial(suffix_blocks, length=length, pieces=pieces), BLOCK_SCHEMA)
+    large = counts.groupBy("bucket").agg(F.sum("suffixes").alias("suffixes")).where(F.col("suffixes") > GROUP_SUFFIXES)
+    crowded = {bucket: math.ceil(total / GROUP_SUFFIXES) for bucket, total in large.collect()}
+    return texts.mapInArrow(partial(suffix_blocks, length=length, buckets=buckets, crowded=crowded), BLOCK_SCHEMA)
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:

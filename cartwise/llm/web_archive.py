@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.session import checkpoint_dir
+from cartwise.session import checkpoint_dir, materialize
 
 #: Payloads below this many bytes are always written in full.
 SMALLEST_REVISIT = 100
@@ -41,24 +41,35 @@ def write_archives(pages: DataFrame, path: str, captured: datetime | None = None
 
     A null html is an empty payload.  Of payloads that are equal and hold
     ``SMALLEST_REVISIT`` bytes or more, that of the smallest ``page_id`` is the
-    response.  Rows that repeat this id with the same payload stay responses
-    too.  A null id comes after all others.  ``path`` must not exist yet.
+    response and the others revisit it.  A null id comes after all others.
+    Where rows repeat the smallest id, the smallest url decides, and of fully
+    equal rows one is the response.  ``path`` must not exist yet.
     """
     contents = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), F.coalesce("html", F.lit("")).alias("html")
     ).withColumn("digest", F.sha2(F.encode("html", "utf-8"), 256))
     contents = contents.withColumn("size", F.octet_length("html").cast("long"))
+    row = ["digest", "page_id", "url"]
+    headers = materialize(
+        contents.where(F.col("size") >= SMALLEST_REVISIT).groupBy(row).agg(F.count("*").alias("copies")), "payload-headers"
+    )
     originals = (
-        contents.where(F.col("size") >= SMALLEST_REVISIT)
-        .groupBy("digest")
-        .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
+        headers.groupBy("digest")
+        .agg(F.min(F.struct(F.isnull("page_id"), "page_id", "url")).alias("original"), F.sum("copies").alias("copies"))
         .where("copies > 1")
         .select("digest", "original")
     )
+    if headers.where("copies > 1").isEmpty():
+        contents = contents.withColumn("copy", F.lit(1))
+    else:
+        # Equal rows are told apart by a number; their payload is moved once.
+        equal = contents.groupBy(*row, "size").agg(F.first("html").alias("html"), F.count("*").cast("int").alias("copies"))
+        contents = equal.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     joined = contents.join(originals, "digest", "left")
-    revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
+    first = F.col("page_id").eqNullSafe(F.col("original.page_id")) & F.col("url").eqNullSafe(F.col("original.url")) & (F.col("copy") == 1)
+    revisit = F.col("original").isNotNull() & ~first
     body = F.concat(F.lit(HTTP_HEAD), F.when(revisit, F.lit("")).otherwise(F.col("html")))
-    identity = F.md5(F.concat_ws(" ", F.lit(path), "page_id", "url", "digest"))
+    identity = F.md5(F.concat_ws(" ", F.lit(path), "page_id", "url", "digest", "copy"))
     record = F.concat(
         F.lit("WARC/1.1\r\n"),
         header("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
@@ -68,14 +79,14 @@ def write_archives(pages: DataFrame, path: str, captured: datetime | None = None
         header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
         header("WARC-Profile", F.when(revisit, F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))),
         header("X-Page-Id", F.col("page_id")),
-        header("X-Refers-To-Page-Id", F.when(revisit, F.col("original"))),
+        header("X-Refers-To-Page-Id", F.when(revisit, F.col("original.page_id"))),
         header("Content-Type", F.lit("application/http; msgtype=response")),
         header("Content-Length", F.octet_length(body)),
         F.lit("\r\n"),
         body,
     )
     # Each text row ends with the two line breaks that end a record.
-    mean = contents.agg(F.avg("size")).first()[0] or 0
+    mean = pages.agg(F.avg(F.octet_length("html"))).first()[0] or 0
     rows = max(1, int(ARCHIVE_BYTES / (mean + 600)))
     joined.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", rows).text(path, compression="gzip")
 

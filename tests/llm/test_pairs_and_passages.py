@@ -85,6 +85,19 @@ def test_groups_around_a_common_line_stay_bounded(spark, texts, monkeypatch):
     assert max(row[1] for row in groups.agg(F.sum(F.octet_length("hashes")) / 8).collect()) < 1000
 
 
+def test_what_groups_receive_does_not_grow_with_their_number(spark, monkeypatch):
+    docs = frame(spark, [(i, " ".join(prose(200))) for i in range(400)]).coalesce(1).selectExpr("text", "xxhash64(doc_id, text) as key")
+    sent = F.expr("sum(octet_length(keys) + octet_length(ends) + octet_length(hashes) + octet_length(places) + octet_length(settled))")
+    sizes = []
+    for group_bytes in (20_000, 200):
+        monkeypatch.setattr(repeated_passages, "GROUP_BYTES", group_bytes)
+        groups = repeated_passages.suffix_groups(docs, 30)
+        sizes.append(groups.agg(sent, F.countDistinct("bucket")).first())
+    (few, few_groups), (many, many_groups) = sizes
+    assert many_groups > 20 * few_groups
+    assert many < 1.2 * few
+
+
 def test_leaks_are_found_through_edits_and_clean_texts_left_alone(spark):
     items = [(i, " ".join(prose(n))) for i, n in enumerate([6, 12, 25, 40])] + [(9, None), (10, "")]
     docs, want = list(ODD), set()

@@ -1,6 +1,7 @@
 """Classifiers by held-out accuracy, archives by round trip, secrets and page texts by hand-made cases."""
 
 import hashlib
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -70,6 +71,17 @@ def test_archives_round_trip(spark):
         assert (row.record_type, row.refers_to) == (("revisit", 2) if row.page_id in (5, 9, None) else ("response", None))
 
 
+def test_one_of_equal_rows_is_archived_in_full(spark):
+    same, other = "<p>same</p>" * 20, "<p>other</p>" * 20
+    rows = [(2, "b", same)] * 3 + [(2, "a", same)] * 2 + [(4, "a", same), (None, None, other), (None, None, other), (7, "c", "x"), (7, "c", "x")]
+    got = archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    kinds = Counter((r.page_id, r.url, r.record_type, r.refers_to, r.payload_bytes) for r in got)
+    assert kinds == {
+        (2, "a", "response", None, 220): 1, (2, "a", "revisit", 2, 220): 1, (2, "b", "revisit", 2, 220): 3, (4, "a", "revisit", 2, 220): 1,
+        (None, None, "response", None, 240): 1, (None, None, "revisit", None, 240): 1, (7, "c", "response", None, 1): 2,
+    }
+
+
 def test_secrets_are_linked_and_masked(spark):
     # Credentials made up for this test.
     key = "aB3dE6gH9jK2mN5pQ8sT1vW4yZ7bC0dF3gh"

@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.operators.itemsets import CHUNK_ITEMS
+from cartwise.operators.itemsets import CHUNK_ITEMS, chunked_pairs
+from cartwise.session import materialize
 
 GAP_QUANTILES = [0.25, 0.5, 0.75, 0.9]
 
@@ -39,112 +39,37 @@ def approx_quantiles(df: DataFrame, column: str, probabilities: list[float] = GA
 
 
 PAIR_SUMMARY_SCHEMA = "product_a BIGINT, product_b BIGINT, count BIGINT, pairs BIGINT, pruned BOOLEAN"
-_CHUNK_PAIRS = 1 << 20
-
-
-def chunk_pair_rows(items: DataFrame, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
-    """Per basket, one row per pair of its chunks ``(items_a, items_b)`` with chunk a <= chunk b.
-
-    Baskets are cut into hash chunks of about ``chunk_items`` products, so
-    every row holds two bounded arrays whatever the basket's size.
-    """
-    sizes = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("_m"))
-    chunks = F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(chunk_items))).cast("int")
-    sized = items.join(sizes, "order_id").withColumn("_chunks", chunks)
-    sets = (
-        sized.withColumn("_c", F.pmod(F.hash("product_id"), F.col("_chunks")))
-        .groupBy("order_id", "_c", "_chunks")
-        .agg(F.collect_list("product_id").alias("items"))
-    )
-    left = sets.select(
-        "order_id",
-        F.col("_c").alias("_ca"),
-        F.explode(F.sequence(F.col("_c"), F.col("_chunks") - 1)).alias("_cb"),
-        F.col("items").alias("items_a"),
-    )
-    right = sets.select("order_id", F.col("_c").alias("_cb"), F.col("items").alias("items_b"))
-    return left.join(right, ["order_id", "_cb"]).select(
-        (F.col("_ca") == F.col("_cb")).alias("same"), "items_a", "items_b"
-    )
-
-
-def _pairs_of(same: bool, items_a, items_b) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs a < b within one chunk, or across two disjoint chunks, in slices of about a million."""
-    a = np.unique(np.asarray(items_a, dtype=np.int64))
-    if same:
-        n = len(a)
-        start = 0
-        while start < n - 1:
-            rows = max(1, _CHUNK_PAIRS // max(1, n - start))
-            stop = min(n - 1, start + rows)
-            firsts = [np.full(n - i - 1, a[i]) for i in range(start, stop)]
-            seconds = [a[i + 1 :] for i in range(start, stop)]
-            yield np.concatenate(firsts), np.concatenate(seconds)
-            start = stop
-        return
-    b = np.unique(np.asarray(items_b, dtype=np.int64))
-    if len(b) == 0:
-        return
-    step = max(1, _CHUNK_PAIRS // len(b))
-    for start in range(0, len(a), step):
-        x = np.repeat(a[start : start + step], len(b))
-        y = np.tile(b, len(a[start : start + step]))
-        yield np.minimum(x, y), np.maximum(x, y)
+#: Pairs that a task counts at once.
+PAIRS_AT_ONCE = 1 << 20
 
 
 def _summarise(capacity: int):
+    """Misra-Gries counts of a partition's pairs, and a last row with their number and whether counts were cut."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        pairs = 0
-        pruned = False
-        pending_a: list[np.ndarray] = []
-        pending_b: list[np.ndarray] = []
-        pending = 0
-
-        def flush() -> None:
-            nonlocal counts, pending_a, pending_b, pending, pruned
-            if not pending:
-                return
-            batch = pd.DataFrame({"a": np.concatenate(pending_a), "b": np.concatenate(pending_b)})
-            merged = batch.value_counts()
-            counts = merged.add(counts, fill_value=0).astype("int64") if len(counts) else merged.astype("int64")
-            if len(counts) > capacity:
-                floor = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts - floor
-                counts = counts[counts > 0]
+        keys = ["product_a", "product_b"]
+        counts = pd.DataFrame({"product_a": [], "product_b": [], "count": []}, dtype="int64")
+        pairs, pruned, waiting = 0, False, []
+
+        def merged() -> pd.DataFrame:
+            nonlocal pruned
+            new = pd.concat([batch.assign(count=1) for batch in waiting] + [counts])
+            new = new.groupby(keys, as_index=False)["count"].sum()
+            if len(new) > capacity:
+                new["count"] -= new["count"].nlargest(capacity + 1).iloc[-1]
+                new = new[new["count"] > 0]
                 pruned = True
-            pending_a, pending_b, pending = [], [], 0
-
-        for pdf in batches:
-            for same, items_a, items_b in zip(pdf["same"], pdf["items_a"], pdf["items_b"]):
-                for a, b in _pairs_of(bool(same), items_a, items_b):
-                    pending_a.append(a)
-                    pending_b.append(b)
-                    pending += len(a)
-                    pairs += len(a)
-                    if pending >= _CHUNK_PAIRS:
-                        flush()
-        flush()
-        empty = pd.Series([], dtype="int64")
-        body = pd.DataFrame(
-            {
-                "product_a": counts.index.get_level_values(0).astype("int64") if len(counts) else empty,
-                "product_b": counts.index.get_level_values(1).astype("int64") if len(counts) else empty,
-                "count": counts.to_numpy(dtype="int64"),
-            }
-        ).astype({"product_a": "Int64", "product_b": "Int64", "count": "Int64"})
-        body["pairs"] = pd.Series([None] * len(body), dtype="Int64")
-        body["pruned"] = pd.Series([None] * len(body), dtype="boolean")
-        totals = pd.DataFrame(
-            {
-                "product_a": pd.Series([None], dtype="Int64"),
-                "product_b": pd.Series([None], dtype="Int64"),
-                "count": pd.Series([None], dtype="Int64"),
-                "pairs": [pairs],
-                "pruned": [pruned],
-            }
-        )
-        yield pd.concat([body, totals])
+            return new
+
+        for batch in batches:
+            waiting.append(batch)
+            pairs += len(batch)
+            if sum(map(len, waiting)) >= PAIRS_AT_ONCE:
+                counts, waiting = merged(), []
+        if waiting:
+            counts = merged()
+        yield counts.assign(pairs=None, pruned=None)
+        yield pd.DataFrame({"product_a": [None], "product_b": [None], "count": [None], "pairs": [pairs], "pruned": [pruned]})
 
     return run
 
@@ -165,8 +90,8 @@ def approx_top_pairs(
         sizes = items.groupBy("order_id").agg(F.count("*").cast("double").alias("n"))
         mean_pairs = sizes.agg(F.avg(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0.0
         capacity = 1000 * math.ceil(mean_pairs) + 1
-    summaries = chunk_pair_rows(items, chunk_items).mapInPandas(_summarise(capacity), PAIR_SUMMARY_SCHEMA)
-    summaries = summaries.persist()
+    summaries = chunked_pairs(items, chunk_items).select("product_a", "product_b").mapInPandas(_summarise(capacity), PAIR_SUMMARY_SCHEMA)
+    summaries = materialize(summaries, "pair-summaries")
     totals = summaries.where(F.col("product_a").isNull()).agg(
         F.sum(F.when(F.col("pruned"), F.col("pairs") / (capacity + 1)).otherwise(0.0)).alias("max_error"),
     )

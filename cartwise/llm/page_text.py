@@ -1,11 +1,11 @@
 """Main text of web pages, by deducing the template that pages of one host share.
 
-Tokens that occur in the same pages of a host form an equivalence class.
-Classes found in most pages are the host's template, and their texts are
-boilerplate.  Classes nest: one that stands in an element of a certain class is
-judged among the pages that have such an element, so the frame of a section
-counts as template too.  All tokens of a class occur in equally many pages, so
-judging each token by its pages accepts the same tokens as judging the classes.
+Tokens, which are texts with the element around them, form an equivalence class
+if they occur in the same pages of a host.  Classes found in most pages are the
+host's template.  Classes nest: one that stands in an element of a certain class
+is judged among the pages that have such an element, so the frame of a section
+counts as template too.  What lies between the texts of the template are its
+slots, and they hold a page's own text.
 
 Elements beside the article (navigation, forms, adverts and the like) are
 skipped, but never one that holds the article itself.  Where a page marks its
@@ -32,6 +32,8 @@ LEAST_PAGES = 5
 LEAST_SHARE = 0.1
 #: How many nested frames around a text are looked at.
 FRAMES = 8
+#: Into how many parts the pages of a host are dealt.
+HOST_PARTS = 256
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*>|([^<]++|<)""", re.S
@@ -251,27 +253,38 @@ def page_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def equivalence_classes(tokens: DataFrame) -> DataFrame:
+    """Per host and frame, the classes of tokens that occur in the same pages, with the number of these pages.
+
+    A token's occurrence vector, its set of pages, is told by the number and the
+    sum of the pages' hashes, which Spark adds up before it shuffles.  All tokens
+    of a class stand in one page, so no class is longer than a page.
+    """
+    vectors = (
+        tokens.groupBy("host", "frame", "token")
+        .agg(F.count("*").alias("pages"), F.sum(F.col("page").cast("decimal(38,0)")).alias("vector"))
+        .where(f"pages >= {LEAST_PAGES}")
+    )
+    return vectors.groupBy("host", "frame", "pages", "vector").agg(F.collect_list("token").alias("tokens"))
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
-    """Per host, the tokens of its template.
+    """Per host, the tokens of its template: its valid classes, nested in the frames they stand in.
 
     Pages with the same text count once, and pages without text do not count.
     """
     different = pages.mapInArrow(page_tokens, "host string, page long, tokens array<long>, frames array<long>").dropDuplicates(["host", "page"])
-    counts = (
-        different.select("host", F.explode(F.arrays_zip("tokens", "frames")).alias("x"))
-        .groupBy("host", F.col("x.tokens").alias("token"), F.col("x.frames").alias("frame"))
-        .agg(F.count("*").alias("pages"))
-        .where(f"pages >= {LEAST_PAGES}")
-    )
-    frames = counts.where("token = frame").select("host", "frame", F.col("pages").alias("frame_pages"))
+    tokens = different.select("host", "page", F.explode(F.arrays_zip("tokens", "frames")).alias("x"))
+    classes = equivalence_classes(tokens.select("host", "page", F.col("x.tokens").alias("token"), F.col("x.frames").alias("frame")))
+    # A frame is a token of itself, and its class tells how many pages have it.
+    frames = classes.where(F.array_contains("tokens", F.col("frame"))).select("host", "frame", F.col("pages").alias("frame_pages"))
     hosts = frames.where(F.col("frame") == hashed("")).select("host", F.col("frame_pages").alias("all_pages"))
-    shared = (
-        counts.where("token != frame")
-        .join(frames, ["host", "frame"])
+    valid = (
+        classes.join(frames, ["host", "frame"])
         .join(hosts, "host")
         .where(f"2 * pages > frame_pages and frame_pages >= {LEAST_SHARE} * all_pages")
     )
-    return shared.groupBy("host").agg(F.collect_list("token").alias("template"))
+    return valid.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
 
 
 def extract_page_texts(pages: DataFrame) -> DataFrame:
@@ -282,12 +295,14 @@ def extract_page_texts(pages: DataFrame) -> DataFrame:
     null or empty page, or one without own text, has an empty text.  Pages with
     a null or unreadable url share one nameless host.  Other columns are ignored.
     """
+    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     contents = pages.select(
         F.col("page_id").cast("long"),
         F.col("url").cast("string"),
         F.coalesce("html", F.lit("")).alias("html"),
-        F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)).alias("host"),
-    )
-    return contents.join(host_templates(contents.select("host", "html")), "host", "left").mapInArrow(
-        page_texts, "page_id long, url string, text string"
+        host.alias("host"),
+        F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).alias("part"),
     )
+    # The pages of a large host are dealt over many tasks, and each part gets a copy of the template.
+    templates = host_templates(contents.select("host", "html")).join(contents.select("host", "part").distinct(), "host")
+    return contents.join(templates, ["host", "part"], "left").mapInArrow(page_texts, "page_id long, url string, text string")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartwise.llm.languages import identify_languages
 from cartwise.llm.mixing import mix_domains
-from cartwise.llm.page_text import extract_page_texts
+from cartwise.llm.page_text import equivalence_classes, extract_page_texts
 from cartwise.llm.secrets import find_secrets, mask_secrets, span_text
 from cartwise.llm.toxicity import score_toxicity
 from cartwise.llm.web_archive import archive_pages
@@ -140,6 +140,21 @@ def test_templates_come_from_most_of_the_different_pages(spark):
     assert got == want | {9: "", 50: "", 51: ""}
 
 
+def test_tokens_of_the_same_pages_form_a_class(spark):
+    pages = {token: set(RANDOM.choice(12, 7, replace=False).tolist()) for token in range(4)}
+    pages |= {10 + token: found for token, found in pages.items()} | {20: {1, 2}, 21: set(range(12))}
+    hashes = [int(x) for x in RANDOM.integers(-(2**63), 2**63 - 1, 12)]
+    rows = [(host, hashes[page], token, 0) for host in ("a", "b") for token, found in pages.items() for page in found]
+    got = equivalence_classes(spark.createDataFrame(rows, "host string, page long, token long, frame long")).collect()
+    want = {}
+    for token, found in pages.items():
+        if len(found) >= 5:
+            want.setdefault(frozenset(found), set()).add(token)
+    assert sorted((r.host, r.pages, sorted(r.tokens)) for r in got) == sorted(
+        (host, len(found), sorted(tokens)) for host in ("a", "b") for found, tokens in want.items()
+    )
+
+
 def test_articles_keep_the_headings_they_share(spark):
     recipe = "<nav>Home</nav><article><h1>Dish %d</h1><h2>Ingredients</h2><p>Flour %d</p><h2>Method</h2><p>Stir %d times.</p><p>Serve warm.</p></article>"
     rows = [(i, "http://cook.example/", recipe % (i, i, i)) for i in range(12)]

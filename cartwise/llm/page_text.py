@@ -32,8 +32,8 @@ LEAST_PAGES = 5
 LEAST_SHARE = 0.1
 #: How many nested frames around a text are looked at.
 FRAMES = 8
-#: Into how many parts the pages of a host are dealt.
-HOST_PARTS = 256
+#: A host with more than one in so many of all pages is dealt over several tasks.  Fewer hosts than this can be that large.
+HOST_SHARES = 1000
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*>|([^<]++|<)""", re.S
@@ -295,14 +295,17 @@ def extract_page_texts(pages: DataFrame) -> DataFrame:
     null or empty page, or one without own text, has an empty text.  Pages with
     a null or unreadable url share one nameless host.  Other columns are ignored.
     """
-    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     contents = pages.select(
         F.col("page_id").cast("long"),
         F.col("url").cast("string"),
         F.coalesce("html", F.lit("")).alias("html"),
-        host.alias("host"),
-        F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).alias("part"),
+        F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)).alias("host"),
     )
-    # The pages of a large host are dealt over many tasks, and each part gets a copy of the template.
-    templates = host_templates(contents.select("host", "html")).join(contents.select("host", "part").distinct(), "host")
-    return contents.join(templates, ["host", "part"], "left").mapInArrow(page_texts, "page_id long, url string, text string")
+    shares = F.ceil(F.count("*") * HOST_SHARES / F.lit(max(1, pages.count()))).cast("int")
+    large = F.broadcast(contents.groupBy("host").agg(shares.alias("parts")).where("parts > 1"))
+    parts = F.coalesce("parts", F.lit(1))
+    # Each part of a large host gets a copy of the template.
+    templates = host_templates(contents.select("host", "html")).join(large, "host", "left")
+    templates = templates.select("host", "template", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    dealt = contents.join(large, "host", "left").withColumn("part", F.pmod(F.hash("page_id", "url"), parts)).drop("parts")
+    return dealt.join(templates, ["host", "part"], "left").mapInArrow(page_texts, "page_id long, url string, text string")

@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.session import materialize
+
 #: A text of the template stands in this many different pages at least, and in more than half of those with its frame.
 LEAST_PAGES = 5
 #: Frames in a smaller share of a host's pages are not judged, which bounds the template by the size of a page.
@@ -307,5 +309,7 @@ def extract_page_texts(pages: DataFrame) -> DataFrame:
     # Each part of a large host gets a copy of the template.
     templates = host_templates(contents.select("host", "html")).join(large, "host", "left")
     templates = templates.select("host", "template", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    # Stored, templates have a known size: Spark broadcasts them if they are small, and only else shuffles the pages.
+    templates = materialize(templates, "page-templates")
     dealt = contents.join(large, "host", "left").withColumn("part", F.pmod(F.hash("page_id", "url"), parts)).drop("parts")
     return dealt.join(templates, ["host", "part"], "left").mapInArrow(page_texts, "page_id long, url string, text string")

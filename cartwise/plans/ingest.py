@@ -91,7 +91,7 @@ def features_from_csv_files(spark: SparkSession, csv_dir: str) -> DataFrame:
 
 def materialize_feature_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the user, product and user-product feature grains and report their row counts."""
-    fb = build(spark, data_dir)
+    fb = build(spark, data_dir, materialize_grain=True)
     root = posixpath.join(dataset_root(spark, data_dir), "grains")
     rows = []
     for name, df in (("user_features", fb.uf), ("product_features", fb.pf), ("user_product_features", fb.upf)):

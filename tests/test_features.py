@@ -29,3 +29,14 @@ def test_filters_reach_the_scan_and_columns_are_pruned(spark, data_root):
     fb = jobs.build(spark, data_dir)
     products_scan = [line for line in _plan(fb.product_stats).splitlines() if "product_name" in line]
     assert products_scan == []
+
+
+def test_candidates_are_not_shuffled(spark, data_root):
+    fb = jobs.build(spark, os.path.join(data_root, "sf0.001"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(fb.table)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.columns import ratio
 from cartwise.functions.running import running_totals
+from cartwise.session import materialize
 
 
 def feature_drift(table: DataFrame, features: list[str]) -> DataFrame:
@@ -18,10 +19,11 @@ def feature_drift(table: DataFrame, features: list[str]) -> DataFrame:
     """
     sides = ("train", "test")
     values = F.array(*[F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("value")) for name in features])
-    counts = (
+    counts = materialize(
         table.select("eval_set", F.explode(values).alias("x"))
         .groupBy("x.feature", "x.value")
-        .agg(*[F.count_if(F.col("eval_set") == side).alias(side) for side in sides])
+        .agg(*[F.count_if(F.col("eval_set") == side).alias(side) for side in sides]),
+        "value-counts",
     )
     total = lambda side, where: F.sum(F.when(where, F.col(side)).otherwise(0))
     known = F.col("value").isNotNull()

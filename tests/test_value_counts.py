@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from cartwise.operators.drift import feature_drift
+from cartwise.operators.evaluation import area_under_roc
 from cartwise.operators.prep import lower_medians, near_medians
 
 
@@ -21,3 +22,10 @@ def test_drift_reads_candidates_once(spark):
     drift = feature_drift(table, ["a"])
     assert "Generate" not in _plan(drift)
     assert drift.first()["distance"] == 1.0
+
+
+def test_area_under_roc_reads_scores_once(spark):
+    scored = spark.range(100).select((F.col("id") / 100).alias("score"), (F.col("id") >= 50).cast("int").alias("label"))
+    auc = area_under_roc(scored, "score", "label")
+    assert "Range (" not in _plan(auc)
+    assert auc.first()["auc"] == 1.0

@@ -33,7 +33,7 @@ DICTIONARY_SIZE = 4096
 MOST_PLACES = 64
 #: The first of the two bytes of every letter from U+00C0 to U+00FF.
 ACCENT_LEAD = 0xC3
-COUNT_BYTES = 1 << 22
+COUNT_BYTES = 1 << 20
 
 LISTED_SCHEMA = "grams string, word string, n long, low int, high int, shorter boolean"
 

@@ -1,15 +1,17 @@
 """Spelling variants, fingerprints and collocations against brute force on small rows."""
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cartwise.llm.collocations import mine_collocations
 from cartwise.llm.fingerprints import BITS, as_text, close_fingerprints, differing_bits, fingerprint_texts, likeness
-from cartwise.llm.spelling_variants import group_spelling_variants
+from cartwise.llm.spelling_variants import count_runs, group_spelling_variants
 
 # Texts made up for these tests.
 RANDOM = np.random.default_rng(11)
@@ -29,6 +31,18 @@ def near(a, b):
     return len(long) == len(short) + 1 and any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
 
 
+def test_counting_words_needs_little_memory():
+    batch = pa.RecordBatch.from_arrays([pa.array(["kato miru " * 100] * 5000)], names=["text"])
+    tracemalloc.start()
+    try:
+        found = [row for part in count_runs(iter([batch])) for row in part.to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(row["n"] for row in found) == 1_000_000
+    assert peak < 100 << 20
+
+
 def test_spelling_variants_equal_brute_force(spark):
     words = ["aabbcc", "aabbc", "aabbccc", "aabcc", "éabbcc", "Aabbcd", "banana", "bananna", "bananan", "abcdefgh", "abcdefg", "z" * 200, "z" * 199, "q" * 63 + "é", "q" * 64]
     words += ["".join(RANDOM.choice(list("abé"), RANDOM.integers(1, 8))) for _ in range(60)]

@@ -7,10 +7,15 @@ place of each filter feeds the output, so training touches few rows per step.
 
 from __future__ import annotations
 
+from copy import copy
 from dataclasses import dataclass, field
 
 import numpy as np
 
+LEAST_HOLDERS = 6
+#: What Adagrad takes as the squared gradients before the first step.
+FIRST_HISTORY = 1e-3
+
 
 @dataclass
 class Sequences:
@@ -107,40 +112,56 @@ class ConvolutionalClassifier:
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
-    def fit(
-        self, data: Sequences, labels: np.ndarray, epochs: int = 5, batch_size: int = 128, rate: float = 0.1, least: int = 6
+    def holders(self, data: Sequences) -> np.ndarray:
+        """How many sequences hold each embedding row."""
+        owner = np.repeat(np.arange(len(data.lengths)), data.lengths)
+        found = np.zeros(self.rows, np.int64)
+        for column in data.symbols.T:
+            seen = np.unique(column.astype(np.int64) * len(data.lengths) + owner) // max(len(data.lengths), 1)
+            found += np.bincount(seen, minlength=self.rows)
+        return found
+
+    def narrowed(self, trained: np.ndarray) -> tuple[ConvolutionalClassifier, np.ndarray]:
+        """A model of the embedding rows ``trained`` alone, and its row for each row of this one; other rows stay silent."""
+        number = np.full(self.rows + 1, len(trained), np.int32)
+        number[trained] = np.arange(len(trained))
+        narrow = copy(self)
+        narrow.rows = len(trained)
+        narrow.weights = {**self.weights, "embedding": self.weights["embedding"][np.append(trained, self.rows)]}
+        return narrow, number
+
+    def widen(self, narrow: ConvolutionalClassifier, trained: np.ndarray) -> None:
+        """Take over the weights of a narrowed model; rows it lacks become zero."""
+        embedding = np.zeros_like(self.weights["embedding"])
+        embedding[trained] = narrow.weights["embedding"][:-1]
+        self.weights = {**narrow.weights, "embedding": embedding}
+
+    def learn(
+        self, data: Sequences, labels: np.ndarray, history: dict[str, np.ndarray], random: np.random.Generator,
+        batch_size: int = 128, rate: float = 0.1,
     ) -> None:
-        """Minimise cross-entropy by Adagrad steps over shuffled batches.
+        """One pass of Adagrad steps over shuffled batches; changes the weights and ``history`` in place."""
+        order = random.permutation(len(labels))
+        for at in range(0, len(order), batch_size):
+            chosen = order[at : at + batch_size]
+            for name, where, gradient in self.gradients(data.take(chosen), labels[chosen]):
+                history[name][where] += gradient**2
+                self.weights[name][where] -= rate * gradient / np.sqrt(history[name][where])
+
+    def fit(self, data: Sequences, labels: np.ndarray, epochs: int = 5, least: int = LEAST_HOLDERS) -> None:
+        """Minimise cross-entropy over several passes.
 
         Embedding rows found in fewer than ``least`` sequences would only let
         the model remember those; they become zero and are not trained.
         """
-        owner = np.repeat(np.arange(len(data.lengths)), data.lengths)
-        holders = np.zeros(self.rows, np.int64)
-        for column in data.symbols.T:
-            seen = np.unique(column.astype(np.int64) * len(labels) + owner) // len(labels)
-            holders += np.bincount(seen, minlength=self.rows)
-        trained = np.flatnonzero(holders >= least)
-        embedding = self.weights["embedding"]
-        number = np.full(self.rows + 1, len(trained), np.int32)
-        number[trained] = np.arange(len(trained))
-        self.weights["embedding"] = embedding[[*trained, self.rows]]
-        rows, self.rows = self.rows, len(trained)
+        trained = np.flatnonzero(self.holders(data) >= least)
+        narrow, number = self.narrowed(trained)
         data = Sequences(number[data.symbols], data.lengths)
-
         random = np.random.default_rng(self.seed)
-        history = {name: np.full_like(value, 1e-3) for name, value in self.weights.items()}
+        history = {name: np.full_like(value, FIRST_HISTORY) for name, value in narrow.weights.items()}
         for _ in range(epochs):
-            order = random.permutation(len(labels))
-            for at in range(0, len(order), batch_size):
-                chosen = order[at : at + batch_size]
-                for name, where, gradient in self.gradients(data.take(chosen), labels[chosen]):
-                    history[name][where] += gradient**2
-                    self.weights[name][where] -= rate * gradient / np.sqrt(history[name][where])
-
-        embedding[:] = 0
-        embedding[trained] = self.weights["embedding"][:-1]
-        self.weights["embedding"], self.rows = embedding, rows
+            narrow.learn(data, labels, history, random)
+        self.widen(narrow, trained)
 
     def gradients(self, batch: Sequences, labels: np.ndarray):
         weights, filters = self.weights, self.filters

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from cartwise.llm import training
 from cartwise.llm.languages import identify_languages
 from cartwise.llm.mixing import mix_domains
 from cartwise.llm.page_text import equivalence_classes, extract_page_texts
@@ -174,6 +175,23 @@ def test_long_labelled_texts_are_learnt_from(spark):
     assert min(scores[i] for i in range(1, 80, 2)) > max(scores[i] for i in range(0, 80, 2))
 
 
+def hidden_words():
+    """Texts made up for these tests: 70 kB of one word, told apart by another that stands in one place only."""
+    before, after = ["kato"] * 1360, ["kato"] * 12_640
+    for i in range(120):
+        yield i, " ".join(before + [("rotter", "friend")[i % 2]] * 8 + after), "xa"
+    for i in range(120, 140):
+        yield i, ("rotter", "friend")[i % 2], "xa"
+
+
+def test_every_word_of_labelled_texts_is_learnt_from(spark, monkeypatch):
+    monkeypatch.setattr(training, "SHARE_ROWS", 40)
+    docs = spark.createDataFrame(list(hidden_words()), SCHEMA)
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 = 0 as int) toxic").where("doc_id < 120")
+    scores = {r.doc_id: r.score for r in score_toxicity(docs, labels).where("doc_id >= 120").collect()}
+    assert all((score >= 0.5) == (i % 2 == 0) for i, score in scores.items())
+
+
 def test_one_very_long_text_is_judged_like_its_parts(spark):
     docs = spark.createDataFrame(documents(), SCHEMA)
     whole = docs.where("doc_id % 2 = 1").selectExpr("1000L doc_id", "repeat(text, 100) text", "'xa' lang")

@@ -1,7 +1,6 @@
 """Rates that bring the domains of a corpus to target weights, with soft membership.
 
-A linear classifier, trained in numpy on a bounded sample of labelled
-documents, gives every document a probability for each domain.  Projected
+A linear classifier, which learns from all labelled documents, gives every document a probability for each domain.  Projected
 gradient steps then fit one rate per document, so that the tokens expected
 from each domain match the target weights.  A step needs only sums over all
 documents, and a document's rate follows from its probabilities and the few
@@ -19,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from cartwise.llm.training import fit_on_sample, only_chunk, stretches
+from cartwise.llm.training import fit_on_shares, shares
 from cartwise.llm.words import split_words, text_chunks
 from cartwise.session import materialize
 
 HASH_ROWS, ENDING_BYTES = 1 << 16, 3
-#: Labelled documents used for training, per domain, and the most characters read of each, spread over its text.
-SAMPLE_PER_DOMAIN, SAMPLE_CHARS = 1500, 50_000
+#: What Adagrad takes as the squared gradients before the first step.
+FIRST_HISTORY = 1e-2
 EPOCHS, STEPS, TOLERANCE = 3, 40, 1e-6
 ADDED = ["n_tokens", "rate", "copies"]
 
@@ -59,41 +58,40 @@ def memberships(column: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate(counts), np.concatenate(found)
 
 
-def fit_sample(rows: pa.Table, domains: list[str]) -> np.ndarray:
-    rows = rows.sort_by([("domain", "ascending"), ("text", "ascending")])
-    classes = np.searchsorted(domains, rows["domain"].to_pylist())
-    texts = []
-    for _, _, data, offsets in text_chunks(only_chunk(rows, "text")):
-        found, bounds = features(data, offsets)
-        texts += [found[a:b].ravel() for a, b in zip(bounds, bounds[1:])]
-    weights = np.zeros((2 * HASH_ROWS, len(domains)), np.float32)
-    history = np.full_like(weights, 1e-2)
-    random = np.random.default_rng(10)
-    for _ in range(EPOCHS):
-        for i in random.permutation(len(texts)):
-            if len(texts[i]):
-                used, counts = np.unique(texts[i], return_counts=True)
-                scale = (counts / np.sqrt(len(texts[i]) / 2))[:, None]
-                error = softmax((weights[used] * scale).sum(axis=0, keepdims=True))
-                error[0, classes[i]] -= 1
-                gradient = scale * error
-                history[used] += gradient**2
-                weights[used] -= 0.1 * gradient / np.sqrt(history[used])
-    return weights
+def learn(batches: Iterator[pa.RecordBatch], state: np.ndarray, random: np.random.Generator, domains: list[str]) -> None:
+    """Adagrad steps, one per text; ``state`` holds the weights and the sums of squared gradients."""
+    weights, history = state.reshape(2, 2 * HASH_ROWS, len(domains))
+    for batch in batches:
+        classes = np.searchsorted(domains, batch.column("domain").to_pylist())
+        for first, _, data, offsets in text_chunks(batch.column("text")):
+            found, bounds = features(data, offsets)
+            for i in random.permutation(len(bounds) - 1):
+                rows = found[bounds[i] : bounds[i + 1]].ravel()
+                if len(rows):
+                    used, counts = np.unique(rows, return_counts=True)
+                    scale = (counts / np.sqrt(len(rows) / 2))[:, None]
+                    error = softmax((weights[used] * scale).sum(axis=0, keepdims=True))
+                    error[0, classes[first + i]] -= 1
+                    gradient = scale * error
+                    history[used] += gradient**2
+                    weights[used] -= 0.1 * gradient / np.sqrt(history[used])
 
 
 def train(labelled: DataFrame) -> tuple[np.ndarray, list[str]]:
-    """Weights of a softmax classifier over hashed words, from a bounded sample per domain."""
-    known = labelled.where("domain is not null and text is not null")
+    """Weights of a softmax classifier over hashed words, from the whole texts of all labelled documents."""
+    known = labelled.where("domain is not null and text is not null").select("domain", "text")
     sizes = {row.domain: row["count"] for row in known.groupBy("domain").count().collect()}
     domains = sorted(sizes)
     if len(domains) < 2:
         return np.zeros((2 * HASH_ROWS, 1), np.float32), domains or ["all"]
-    shares = F.create_map(*[F.lit(x) for name in domains for x in (name, min(1.0, SAMPLE_PER_DOMAIN / sizes[name]))])
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(1 << 20)
-    sample = known.where(place < shares[F.col("domain")]).select("domain", stretches(F.col("text"), SAMPLE_CHARS).alias("text"))
-    weights = fit_on_sample(sample, partial(fit_sample, domains=domains))
-    return (np.zeros((2 * HASH_ROWS, len(domains)), np.float32) if weights is None else weights), domains
+    first = np.zeros((2, 2 * HASH_ROWS, len(domains)), np.float32)
+    first[1] = FIRST_HISTORY
+    dealt = shares(known, sum(sizes.values()))
+    try:
+        state = fit_on_shares(dealt, first.ravel(), partial(learn, domains=domains), EPOCHS)
+    finally:
+        dealt.unpersist()
+    return state.reshape(first.shape)[0], domains
 
 
 def rates(member: np.ndarray, steps: list[np.ndarray], least: float) -> np.ndarray:

@@ -14,7 +14,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +24,10 @@ SHARE_ROWS = 8192
 BLOCK = 1 << 14
 
 
-def _changes(batches: Iterator[pa.RecordBatch], state: np.ndarray, learn: Callable, turn: int) -> Iterator[pa.RecordBatch]:
-    own = state.copy()
+def _changes(batches: Iterator[pa.RecordBatch], state: Broadcast[np.ndarray], learn: Callable, turn: int) -> Iterator[pa.RecordBatch]:
+    own = state.value.copy()
     learn(batches, own, np.random.default_rng(turn))
-    own -= state
+    own -= state.value
     for place in range(0, len(own), BLOCK):
         change = own[place : place + BLOCK]
         if change.any():
@@ -59,8 +59,11 @@ def fit_on_shares(
     place.  Spark averages the changes; the driver holds one model.
     """
     for turn in range(rounds):
-        changes = dealt.mapInArrow(partial(_changes, state=state, learn=learn, turn=turn), "place long, change binary")
+        # Shared by hand, so that no pass leaves its copies of the model on the disks.
+        shared = dealt.sparkSession.sparkContext.broadcast(state)
+        changes = dealt.mapInArrow(partial(_changes, state=shared, learn=learn, turn=turn), "place long, change binary")
         means = changes.groupBy("place").applyInArrow(_mean_change, "place long, change binary").toArrow()
+        shared.destroy()
         state = state.copy()
         for place, packed in zip(means["place"].to_pylist(), means["change"]):
             change = np.frombuffer(packed.as_buffer(), np.float32)

@@ -4,11 +4,13 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cartwise.llm import training
 from cartwise.llm.languages import identify_languages
-from cartwise.llm.mixing import mix_domains
+from cartwise.llm.mixing import memberships, mix_domains
+from cartwise.llm.mixing import train as train_domains
 from cartwise.llm.page_text import equivalence_classes, extract_page_texts
 from cartwise.llm.secrets import find_secrets, mask_secrets, span_text
 from cartwise.llm.toxicity import score_toxicity
@@ -192,6 +194,14 @@ def test_every_word_of_labelled_texts_is_learnt_from(spark, monkeypatch):
     assert all((score >= 0.5) == (i % 2 == 0) for i, score in scores.items())
 
 
+def test_every_word_of_labelled_domains_is_learnt_from(spark, monkeypatch):
+    monkeypatch.setattr(training, "SHARE_ROWS", 40)
+    docs = spark.createDataFrame(list(hidden_words()), SCHEMA)
+    weights, domains = train_domains(docs.where("doc_id < 120").selectExpr("text", "if(doc_id % 2 = 0, 'a', 'b') domain"))
+    _, found = memberships(pa.array(["rotter", "friend"]), weights)
+    assert domains == ["a", "b"] and found[0, 0] > 0.6 and found[1, 1] > 0.6
+
+
 def test_one_very_long_text_is_judged_like_its_parts(spark):
     docs = spark.createDataFrame(documents(), SCHEMA)
     whole = docs.where("doc_id % 2 = 1").selectExpr("1000L doc_id", "repeat(text, 100) text", "'xa' lang")

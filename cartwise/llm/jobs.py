@@ -14,7 +14,7 @@ from cartwise.llm.nearest_vectors import top_inner_products
 from cartwise.llm.page_text import extract_page_texts
 from cartwise.llm.repeated_passages import remove_repeated_passages
 from cartwise.llm.secrets import KINDS, NEEDS, find_secrets, span_text
-from cartwise.llm.toxicity import score_toxicity
+from cartwise.llm.toxicity import BROADCAST_LABELS, score_toxicity
 from cartwise.llm.web_archive import archive_pages
 
 
@@ -78,6 +78,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Labelled documents of good quality, with their language as domain."""
     good = labels.where("quality = 1").select("doc_id").distinct()
+    if good.count() <= BROADCAST_LABELS:
+        good = F.broadcast(good)
     return docs.select("doc_id", "text", F.col("lang").alias("domain")).join(good, "doc_id", "left_semi")
 
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cartwise.llm import training
+from cartwise.llm.jobs import with_domains
 from cartwise.llm.languages import identify_languages
 from cartwise.llm.mixing import memberships, mix_domains
 from cartwise.llm.mixing import train as train_domains
@@ -207,3 +208,17 @@ def test_one_very_long_text_is_judged_like_its_parts(spark):
     whole = docs.where("doc_id % 2 = 1").selectExpr("1000L doc_id", "repeat(text, 100) text", "'xa' lang")
     found = identify_languages(docs.union(whole), learn_from=F.col("doc_id") < 300).where("doc_id = 1000").collect()
     assert {r.lang_pred for r in found} == {"xa"}
+
+
+def test_labelled_documents_are_found_without_a_shuffle_of_texts(spark):
+    docs = spark.createDataFrame([(1, "a b", "xa"), (2, "c d", "xb"), (3, "e f", None)], SCHEMA)
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (3, 1), (4, 1)], "doc_id long, quality int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = with_domains(docs, labels)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted((r.doc_id, r.domain) for r in found.collect()) == [(1, "xa"), (3, None)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

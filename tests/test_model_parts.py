@@ -149,3 +149,10 @@ def test_binned_area_is_close_to_the_exact_one(spark):
     df = spark.createDataFrame(rows, "score DOUBLE, label INT")
     exact = evaluation.area_under_roc(df, "score", "label").first()["auc"]
     assert abs(evaluation.binned_area_under_roc(df, "score", "label").first()["auc"] - exact) < 0.01
+
+
+def test_training_rows_of_a_user_stay_together(spark):
+    rows = spark.range(4000).selectExpr("id % 200 AS user_id", "id AS product_id").repartition(7)
+    places = model.spread(rows).select("user_id", F.spark_partition_id().alias("part"))
+    assert places.distinct().count() == 200 and places.select("part").distinct().count() > 10
+    assert model.spread(rows.drop("user_id")).count() == 4000

@@ -4,6 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cartwise.operators import evaluation, model, prep
+from cartwise.schemas import FEATURES
 
 
 def test_lower_median_picks_the_lower_middle_value(spark):
@@ -156,3 +157,15 @@ def test_training_rows_of_a_user_stay_together(spark):
     places = model.spread(rows).select("user_id", F.spark_partition_id().alias("part"))
     assert places.distinct().count() == 200 and places.select("part").distinct().count() > 10
     assert model.spread(rows.drop("user_id")).count() == 4000
+
+
+def test_rows_are_dealt_once_for_all_folds(spark, monkeypatch):
+    # Made-up candidates whose label follows the first feature.
+    features = [F.rand(i).alias(c) for i, c in enumerate(FEATURES)]
+    rows = spark.range(2000).select((F.col("id") % 300).alias("user_id"), *features).withColumn("reordered", (F.col(FEATURES[0]) > 0.5).cast("int"))
+    dealt, spread = [], model.spread
+    monkeypatch.setattr(model, "spread", lambda df: dealt.append(df) or spread(df))
+    together = model.cross_validate(rows, grid=model.GRID[:2], folds=2).collect()
+    assert len(dealt) == 1 and all(r["avg_auc"] > 0.95 for r in together)
+    monkeypatch.setattr(model, "ROWS_AT_ONCE", 1)
+    assert model.cross_validate(rows, grid=model.GRID[:2], folds=2).collect() == together

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import hash_fraction_below, ratio
+from cartwise.functions.dealing import join_orders, tasks_for
 from cartwise.functions.running import blocked_previous, running_totals
 from cartwise.sources.tables import prior_orders
 
@@ -13,7 +14,7 @@ from cartwise.sources.tables import prior_orders
 def history_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """History lines: rows of ``lines`` whose order is a history order, with user and order number."""
     placed = prior_orders(orders).select("order_id", "user_id", "order_number")
-    return lines.join(placed, "order_id")
+    return join_orders(lines, placed, tasks_for(lines))
 
 
 def reorder_ratio() -> F.Column:

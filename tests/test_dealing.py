@@ -3,7 +3,7 @@
 import pytest
 
 from cartwise.functions import dealing
-from cartwise.operators import features
+from cartwise.operators import features, reports
 from tests.helpers import assert_same_rows, spark_rows
 
 TASKS = 20
@@ -26,7 +26,11 @@ def grain(orders, lines):
     return features.line_grain(orders, lines)
 
 
-@pytest.mark.parametrize("job", [grain])
+def history(orders, lines):
+    return reports.history_lines(orders, lines)
+
+
+@pytest.mark.parametrize("job", [grain, history])
 def test_tasks_follow_the_number_of_lines(spark, tables, monkeypatch, job):
     whole = job(*tables)
     assert whole.rdd.getNumPartitions() < TASKS

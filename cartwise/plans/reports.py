@@ -7,6 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.functions.dealing import deal, join_orders, tasks_for
 from cartwise.operators import features as feat
 from cartwise.operators import quality, reports
 from cartwise.plans.features import build
@@ -33,6 +34,13 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.history_lines(_orders(spark, data_dir), _lines(spark, data_dir, "order_products_prior"))
 
 
+def _history_on_timeline(spark: SparkSession, data_dir: str) -> tuple[feat.FeatureBuild, DataFrame]:
+    """The feature frames, and history lines with their day on the user's time line, large tables dealt by user."""
+    fb = build(spark, data_dir)
+    tasks = tasks_for(fb.tables.prior_lines)
+    return fb, deal(join_orders(fb.tables.prior_lines, fb.timeline, tasks), tasks, "user_id")
+
+
 def product_reorder_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 catalogued products by reorder ratio, among products with at least 50 history lines."""
     return reports.product_reorder_leaderboard(_history(spark, data_dir), _products(spark, data_dir))
@@ -98,15 +106,13 @@ def reorder_share_by_order_number(spark: SparkSession, data_dir: str) -> DataFra
 
 def user_product_purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean order and day gap between repeat purchases of each user and product."""
-    fb = build(spark, data_dir)
-    on_line = fb.tables.prior_lines.join(fb.timeline, "order_id")
+    fb, on_line = _history_on_timeline(spark, data_dir)
     return reports.purchase_intervals(on_line)
 
 
 def product_repurchase_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: how many days users typically wait before buying it again (exact median and mean)."""
-    fb = build(spark, data_dir)
-    on_line = fb.tables.prior_lines.join(fb.timeline, "order_id")
+    fb, on_line = _history_on_timeline(spark, data_dir)
     return reports.repurchase_cycle(on_line, fb.tables.products)
 
 

@@ -75,7 +75,7 @@ def _summarise(capacity: int):
 
 
 def approx_top_pairs(
-    items: DataFrame, top: int = 100, capacity: int | None = None, chunk_items: int = CHUNK_ITEMS
+    items: DataFrame, top: int = 100, capacity: int | None = None, chunk_items: int = CHUNK_ITEMS, tasks: int | None = None
 ) -> DataFrame:
     """Most co-bought pairs from one pass with at most ``capacity`` counters per task.
 
@@ -90,7 +90,7 @@ def approx_top_pairs(
         sizes = items.groupBy("order_id").agg(F.count("*").cast("double").alias("n"))
         mean_pairs = sizes.agg(F.avg(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0.0
         capacity = 1000 * math.ceil(mean_pairs) + 1
-    summaries = chunked_pairs(items, chunk_items).select("product_a", "product_b").mapInPandas(_summarise(capacity), PAIR_SUMMARY_SCHEMA)
+    summaries = chunked_pairs(items, chunk_items, tasks).select("product_a", "product_b").mapInPandas(_summarise(capacity), PAIR_SUMMARY_SCHEMA)
     summaries = materialize(summaries, "pair-summaries")
     totals = summaries.where(F.col("product_a").isNull()).agg(
         F.sum(F.when(F.col("pruned"), F.col("pairs") / (capacity + 1)).otherwise(0.0)).alias("max_error"),

@@ -3,7 +3,7 @@
 import pytest
 
 from cartwise.functions import dealing
-from cartwise.operators import features, reports
+from cartwise.operators import features, itemsets, reports
 from tests.helpers import assert_same_rows, spark_rows
 
 TASKS = 20
@@ -30,7 +30,13 @@ def history(orders, lines):
     return reports.history_lines(orders, lines)
 
 
-@pytest.mark.parametrize("job", [grain, history])
+def pairs(orders, lines):
+    tasks = dealing.tasks_for(lines)
+    items = itemsets.basket_items(orders, lines, lines.select("product_id").distinct(), tasks)
+    return itemsets.chunked_pairs(items, tasks=tasks)
+
+
+@pytest.mark.parametrize("job", [grain, history, pairs])
 def test_tasks_follow_the_number_of_lines(spark, tables, monkeypatch, job):
     whole = job(*tables)
     assert whole.rdd.getNumPartitions() < TASKS
